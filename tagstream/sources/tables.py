@@ -23,6 +23,9 @@ REJECTS = "rejects"
 
 _DAY_MS = 86_400_000
 
+#: Session setting that makes an overwrite replace only the partitions written.
+_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+
 _SERVING_DDL = "hashtag string, batch_count bigint, realtime_count bigint, count bigint"
 
 
@@ -77,14 +80,20 @@ class Warehouse:
         """Remove every row of a table, keeping the table and its schema."""
         self.spark.sql(f"TRUNCATE TABLE {self.name(table)}")
 
+    def _insert(self, table: str, rows: DataFrame, dynamic: bool) -> None:
+        conf = self.spark.conf
+        before = conf.get(_OVERWRITE_MODE, "static")
+        conf.set(_OVERWRITE_MODE, "dynamic" if dynamic else "static")
+        try:
+            rows.write.insertInto(self.name(table), overwrite=True)
+        finally:
+            conf.set(_OVERWRITE_MODE, before)
+
     def _staged_insert(self, table: str, rows: DataFrame, dynamic: bool) -> None:
         staging = f"{table}__staging_{uuid.uuid4().hex[:8]}"
         rows.write.mode("overwrite").saveAsTable(self.name(staging))
         try:
-            writer = self.table(staging).write
-            if dynamic:
-                writer = writer.option("partitionOverwriteMode", "dynamic")
-            writer.insertInto(self.name(table), overwrite=True)
+            self._insert(table, self.table(staging), dynamic)
         finally:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.name(staging)}")
 
@@ -135,7 +144,7 @@ class Warehouse:
     def write_rejects(self, rejects: DataFrame, segment: str) -> None:
         """Store rejected messages under ``segment``; writing it again replaces it."""
         rows = rejects.select(*[f.name for f in REJECT.fields]).withColumn("segment", F.lit(segment))
-        rows.write.option("partitionOverwriteMode", "dynamic").insertInto(self.name(REJECTS), overwrite=True)
+        self._insert(REJECTS, rows, dynamic=True)
 
     def create_keyed_view(self, table: str, columns_ddl: str) -> None:
         """Create a further view table, e.g. windowed counts, if absent."""
