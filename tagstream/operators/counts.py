@@ -16,7 +16,11 @@ REFRESH = "30 minutes"
 #: Default number of leading tags shown and served.
 TOP_K = 20
 
-_ORDER = [F.col("count").desc(), F.col("hashtag").asc()]
+
+
+def _rank_order():
+    """Count descending, then tag ascending by code points (UTF-8 byte order)."""
+    return [F.col("count").desc(), F.col("hashtag").asc()]
 
 
 def hashtag_count(tags: DataFrame) -> DataFrame:
@@ -32,7 +36,7 @@ def hashtag_ranking(counts: DataFrame) -> DataFrame:
     row id Spark assigns, and a table with one row per partition supplies the offsets.
     No single task ever holds all tags.
     """
-    ordered = counts.select("hashtag", "count").orderBy(*_ORDER)
+    ordered = counts.select("hashtag", "count").orderBy(*_rank_order())
     ordered = ordered.withColumn("_row", F.monotonically_increasing_id())
     ordered = ordered.select(
         "hashtag",
@@ -58,9 +62,9 @@ def hashtag_top_k(counts: DataFrame, k: int = TOP_K) -> DataFrame:
     Sort plus limit plans as a per-partition top-k merged once, so only ``k`` rows per
     task move.
     """
-    top = counts.select("hashtag", "count").orderBy(*_ORDER).limit(k)
+    top = counts.select("hashtag", "count").orderBy(*_rank_order()).limit(k)
     return top.select(
-        "hashtag", "count", F.row_number().over(Window.orderBy(*_ORDER)).cast("int").alias("rank")
+        "hashtag", "count", F.row_number().over(Window.orderBy(*_rank_order())).cast("int").alias("rank")
     )
 
 
@@ -178,6 +182,6 @@ def window_top_k(window_counts: DataFrame, k: int = TOP_K) -> DataFrame:
     A rank filter over a window function lets Spark cut each window to ``k`` rows per
     task before the shuffle, so a busy window never arrives whole in one task.
     """
-    w = Window.partitionBy("window_start").orderBy(*_ORDER)
+    w = Window.partitionBy("window_start").orderBy(*_rank_order())
     ranked = window_counts.withColumn("rank", F.row_number().over(w))
     return ranked.filter(F.col("rank") <= k).withColumn("rank", F.col("rank").cast("int"))

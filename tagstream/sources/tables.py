@@ -81,7 +81,9 @@ class Warehouse:
         self.spark.sql(f"TRUNCATE TABLE {self.name(table)}")
 
     def _insert(self, table: str, rows: DataFrame, dynamic: bool) -> None:
-        conf = self.spark.conf
+        # The setting is read from the session that runs the write, which inside a
+        # streaming micro-batch is the stream's own session.
+        conf = rows.sparkSession.conf
         before = conf.get(_OVERWRITE_MODE, "static")
         conf.set(_OVERWRITE_MODE, "dynamic" if dynamic else "static")
         try:
