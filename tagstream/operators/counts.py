@@ -8,6 +8,8 @@ lands whole in one task.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagstream.sources.files import materialize
+
 #: Default period of a realtime epoch and of creation-time windows.
 PERIOD = "3 minutes"
 #: Default horizon and refresh period of the batch view.
@@ -34,10 +36,13 @@ def hashtag_ranking(counts: DataFrame) -> DataFrame:
     The ranking is distributed: a range-partitioned sort places consecutive ranks in
     consecutive partitions, each row learns its position inside its partition from the
     row id Spark assigns, and a table with one row per partition supplies the offsets.
-    No single task ever holds all tags.
+    No single task ever holds all tags. The sorted rows are checkpointed so that every
+    consumer sees the same partitioning.
     """
     ordered = counts.select("hashtag", "count").orderBy(*_rank_order())
-    ordered = ordered.withColumn("_row", F.monotonically_increasing_id())
+    # Row ids depend on which partition a row lands in, so the sorted rows are written
+    # once: partition sizes and positions are then read from the same data.
+    ordered = materialize(ordered.withColumn("_row", F.monotonically_increasing_id()))
     ordered = ordered.select(
         "hashtag",
         "count",

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagstream.schemas import MASTER_VALUE_COLUMNS, TWEET_COLUMNS
+from tagstream.sources.files import materialize
 
 #: Order of a message in the log: later log time wins, then partition, then offset.
 LOG_ORDER = ("timestamp", "partition", "offset")
@@ -45,7 +46,8 @@ def master_upsert(current: DataFrame, changes: DataFrame, order_cols=LOG_ORDER)
     the stored rows, so Spark broadcasts them when they are small (a micro-batch) and
     the stored table is scanned without a shuffle.
     """
-    latest = latest_values(changes, order_cols)
+    # The merged changes feed three joins; checkpointing them parses the changes once.
+    latest = materialize(latest_values(changes, order_cols))
     ids = latest.select("tweet_id")
     current = current.select(*TWEET_COLUMNS)
     existing = current.join(ids, "tweet_id", "left_semi")

@@ -91,3 +91,20 @@ def status_source(spark: SparkSession, path: str, streaming: bool = False, fmt:
     if streaming:
         return stream_files(spark, STATUS, path, fmt, options)
     return spark.read.schema(STATUS).options(**dict(options or {})).format(fmt).load(path)
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make sure ``DataFrame.checkpoint`` has a reliable folder under the work root."""
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(f"{work_root(spark)}/checkpoints")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Used where one intermediate result feeds several consumers whose answers must agree,
+    and to cut long lineages; unlike a cache it survives the loss of executors.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

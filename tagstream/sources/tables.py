@@ -118,24 +118,45 @@ class Warehouse:
         day from the scan.
         """
         current = self.table(MASTER)
-        latest = latest_values(changes)
+        # The merged changes are read three times below; staging them parses the log
+        # once and keeps a retry from parsing it again.
+        staged = f"{MASTER}__changes_{uuid.uuid4().hex[:8]}"
+        latest_values(changes).write.mode("overwrite").saveAsTable(self.name(staged))
+        try:
+            self._upsert_from(current, self.table(staged))
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name(staged)}")
+
+    def _upsert_from(self, current: DataFrame, latest: DataFrame) -> None:
         ids = latest.select("tweet_id")
         existing = current.join(ids, "tweet_id", "left_semi")
-        updated = apply_latest(existing.select(*TWEET_COLUMNS), latest).withColumn(
-            "created_day", created_day()
-        )
-        days = (
-            existing.select("created_day")
-            .unionByName(updated.select("created_day"))
-            .distinct()
-            .withColumnRenamed("created_day", "day")
-        )
-        in_days = current.join(days, current["created_day"].eqNullSafe(days["day"]), "left_semi")
-        untouched = in_days.join(ids, "tweet_id", "left_anti")
-        rows = untouched.select(*TWEET_COLUMNS, "created_day").unionByName(
-            updated.select(*TWEET_COLUMNS, "created_day")
-        )
-        self._staged_insert(MASTER, rows, dynamic=True)
+        merged = apply_latest(existing.select(*TWEET_COLUMNS), latest)
+        old_days = existing.select("tweet_id", F.col("created_day").alias("old_day"), F.lit(True).alias("stored"))
+        updated = merged.withColumn("created_day", created_day()).join(old_days, "tweet_id", "left")
+        # The merged rows of touched tweets are staged: they feed both the choice of days
+        # and the rewrite, and the stored table is scanned in full only once, here.
+        staged = f"{MASTER}__merged_{uuid.uuid4().hex[:8]}"
+        updated.write.mode("overwrite").saveAsTable(self.name(staged))
+        try:
+            updated = self.table(staged)
+            # Touched days are few (the span of the changes), so they are taken to the
+            # driver and become a partition filter that prunes every other day at
+            # planning time.
+            days = set()
+            for r in updated.select("created_day", "old_day", "stored").distinct().collect():
+                days.add(r.created_day)
+                if r.stored:
+                    days.add(r.old_day)
+            in_days = F.col("created_day").isin(sorted(d for d in days if d is not None))
+            if None in days:
+                in_days = in_days | F.col("created_day").isNull()
+            untouched = current.filter(in_days).join(updated.select("tweet_id"), "tweet_id", "left_anti")
+            rows = untouched.select(*TWEET_COLUMNS, "created_day").unionByName(
+                updated.select(*TWEET_COLUMNS, "created_day")
+            )
+            self._staged_insert(MASTER, rows, dynamic=True)
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name(staged)}")
 
     def upsert_view(self, table: str, counts: DataFrame, keys=("hashtag",)) -> None:
         """Write counts into a keyed view: they replace stored rows of the same key."""
