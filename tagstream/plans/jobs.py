@@ -319,8 +319,13 @@ def archive_topic_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def refresh_batch_view(wh: TB.Warehouse, as_of_ms: int, horizon: str = X.HORIZON) -> None:
-    """Recompute the batch view from the stored master table and overwrite it."""
-    wh.overwrite(TB.BATCH_VIEW, _batch_counts(wh.master(), as_of_ms, horizon))
+    """Recompute the batch view from the stored master table and overwrite it.
+
+    Only the creation days inside the horizon are read.
+    """
+    start_ms = as_of_ms - C.duration_micros(horizon) // 1000
+    rows = wh.master_created_between(start_ms, as_of_ms)
+    wh.overwrite(TB.BATCH_VIEW, C.hashtag_count(G.table_tokens(rows.select("hashtag"))))
 
 
 def batch_view_refresh(spark: SparkSession, tables_dir: str, as_of=X.CUTOFF) -> DataFrame:

@@ -79,7 +79,7 @@ def stream_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "window-stream")
     wh = TB.new_warehouse(spark, run)
     _run(SJ.stream_window_counts(_log_stream(spark, tables_dir), wh, f"{run}/checkpoints/windows", trigger=_ONCE))
-    return wh.table(SJ.WINDOW_VIEW)
+    return wh.table(SJ.WINDOW_VIEW).drop(SJ.WINDOW_PARTITION)
 
 
 def stream_sliding_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,7 +91,7 @@ def stream_sliding_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         duration=X.HORIZON, slide=X.REFRESH, view=SJ.SLIDING_VIEW, trigger=_ONCE,
     )
     _run(query)
-    return wh.table(SJ.SLIDING_VIEW)
+    return wh.table(SJ.SLIDING_VIEW).drop(SJ.WINDOW_PARTITION)
 
 
 def epoch_hashtag_counts_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:

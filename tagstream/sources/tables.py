@@ -76,6 +76,12 @@ class Warehouse:
         """The master table's seven tweet columns."""
         return self.table(MASTER).select(*TWEET_COLUMNS)
 
+    def master_created_between(self, start_ms: int, end_ms: int) -> DataFrame:
+        """Master rows created in ``[start_ms, end_ms)``; other days are pruned unread."""
+        days = F.col("created_day").between(start_ms // _DAY_MS, (end_ms - 1) // _DAY_MS)
+        created = F.col("created_date")
+        return self.table(MASTER).filter(days & (created >= start_ms) & (created < end_ms)).select(*TWEET_COLUMNS)
+
     def truncate(self, table: str) -> None:
         """Remove every row of a table, keeping the table and its schema."""
         self.spark.sql(f"TRUNCATE TABLE {self.name(table)}")
@@ -158,20 +164,36 @@ class Warehouse:
         finally:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.name(staged)}")
 
-    def upsert_view(self, table: str, counts: DataFrame, keys=("hashtag",)) -> None:
-        """Write counts into a keyed view: they replace stored rows of the same key."""
+    def upsert_view(self, table: str, counts: DataFrame, keys=("hashtag",), partition=None) -> None:
+        """Write counts into a keyed view: they replace stored rows of the same key.
+
+        With ``partition`` naming the view's partition column, only the partitions the
+        new counts touch are read and rewritten.
+        """
         current = self.table(table)
-        kept = current.join(counts.select(*keys), list(keys), "left_anti")
-        self.overwrite(table, kept.unionByName(counts.select(*current.columns)))
+        if partition is None:
+            kept = current.join(counts.select(*keys), list(keys), "left_anti")
+            self.overwrite(table, kept.unionByName(counts.select(*current.columns)))
+            return
+        # Touched partitions are few (the time span of one micro-batch).
+        touched = [r[0] for r in counts.select(partition).distinct().collect()]
+        if not touched:
+            return
+        kept = current.filter(F.col(partition).isin(touched)).join(counts.select(*keys), list(keys), "left_anti")
+        rows = kept.unionByName(counts.select(*current.columns))
+        self._staged_insert(table, rows.select(*current.columns), dynamic=True)
 
     def write_rejects(self, rejects: DataFrame, segment: str) -> None:
         """Store rejected messages under ``segment``; writing it again replaces it."""
         rows = rejects.select(*[f.name for f in REJECT.fields]).withColumn("segment", F.lit(segment))
         self._insert(REJECTS, rows, dynamic=True)
 
-    def create_keyed_view(self, table: str, columns_ddl: str) -> None:
+    def create_keyed_view(self, table: str, columns_ddl: str, partition=None) -> None:
         """Create a further view table, e.g. windowed counts, if absent."""
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({columns_ddl}) USING parquet")
+        partitioned = f" PARTITIONED BY ({partition})" if partition else ""
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({columns_ddl}) USING parquet{partitioned}")
+        if partition:
+            self.spark.sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
 
 
 def new_warehouse(spark: SparkSession, run_dir: str) -> Warehouse:

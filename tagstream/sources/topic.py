@@ -73,9 +73,10 @@ def publish_to_log(
 
     Messages are spread over the log's partitions by a hash of their bytes, so copies of
     one message share a partition. Offsets continue each partition's sequence without
-    gaps, in the order messages arrive; all messages of a publish get the publish time,
-    never earlier than the last message already logged. Writing the segment again
-    replaces it, which makes a retried publish idempotent.
+    gaps, in the order messages arrive (source task, then position in it); the input
+    must read the same way twice, as a file scan or a micro-batch does. All messages of
+    a publish get the publish time, never earlier than the last message already logged.
+    Writing the segment again replaces it, which makes a retried publish idempotent.
     """
     spark = messages.sparkSession
     # One row per partition of the log: small by construction, and taken to the driver
@@ -90,20 +91,30 @@ def publish_to_log(
         "key",
         "value",
         F.pmod(F.xxhash64("value"), F.lit(n_parts)).cast("int").alias("partition"),
+        F.spark_partition_id().alias("_task"),
         F.monotonically_increasing_id().alias("_arrival"),
     )
-    numbered = routed.withColumn(
-        "_n", F.row_number().over(Window.partitionBy("partition").orderBy("_arrival")) - 1
-    )
-    start = spark.createDataFrame(
+    # Messages are numbered inside each (source task, log partition) block, so the work
+    # spreads over every task rather than one task per log partition; a small table of
+    # block sizes then gives each block its first offset.
+    block = Window.partitionBy("_task", "partition")
+    numbered = routed.withColumn("_n", F.row_number().over(block.orderBy("_arrival")) - 1)
+    sizes = routed.groupBy("_task", "partition").agg(F.count(F.lit(1)).alias("_size"))
+    starts = spark.createDataFrame(
         [(r["partition"], r["next_offset"]) for r in known], "partition int, next_offset bigint"
     )
-    out = numbered.join(F.broadcast(start), "partition", "left").select(
+    before = Window.partitionBy("partition").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = sizes.join(F.broadcast(starts), "partition", "left").select(
+        "_task",
+        "partition",
+        (F.coalesce(F.col("next_offset"), F.lit(0)) + F.coalesce(F.sum("_size").over(before), F.lit(0))).alias("_first"),
+    )
+    out = numbered.join(blocks, ["_task", "partition"]).select(
         "key",
         "value",
         F.lit(topic).alias("topic"),
         "partition",
-        (F.coalesce(F.col("next_offset"), F.lit(0)) + F.col("_n")).alias("offset"),
+        (F.col("_first") + F.col("_n")).alias("offset"),
         publish_ts.alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )

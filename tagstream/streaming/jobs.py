@@ -23,7 +23,9 @@ from tagstream.sources import topic as TP
 #: Names of the windowed views the window-count streams keep.
 WINDOW_VIEW = "window_counts"
 SLIDING_VIEW = "sliding_counts"
-_WINDOW_DDL = "window_start timestamp, window_end timestamp, hashtag string, count bigint"
+_WINDOW_DDL = "window_start timestamp, window_end timestamp, hashtag string, count bigint, window_hour bigint"
+#: Partition column of windowed views: hours since the epoch of the window start.
+WINDOW_PARTITION = "window_hour"
 
 
 def _start(writer, checkpoint: str, trigger=None, name=None) -> StreamingQuery:
@@ -171,13 +173,20 @@ def stream_window_counts(
     """Creation-time window counts per tag, kept for every window with no lateness limit.
 
     Update mode emits the windows a micro-batch changed; they are upserted into a view
-    keyed by window and tag.
+    keyed by window and tag and partitioned by the hour of the window start, so a batch
+    rewrites only the hours it touched, not the whole history.
     """
-    wh.create_keyed_view(view, _WINDOW_DDL)
+    wh.create_keyed_view(view, _WINDOW_DDL, partition=WINDOW_PARTITION)
     counts = _windowed_counts(messages, duration, slide)
+    hour = F.floor(F.unix_seconds("window_start") / 3600).cast("bigint")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        wh.upsert_view(view, batch, keys=("window_start", "hashtag"))
+        batch.persist()
+        try:
+            rows = batch.withColumn(WINDOW_PARTITION, hour)
+            wh.upsert_view(view, rows, keys=("window_start", "hashtag"), partition=WINDOW_PARTITION)
+        finally:
+            batch.unpersist()
 
     return _start(counts.writeStream.outputMode("update").foreachBatch(store), checkpoint, trigger)
 
