@@ -1,0 +1,149 @@
+"""The library's public operations under one roof, by the names users call them.
+
+Sources and sinks, table management, transforms, counts, streaming jobs and the batch
+and serving views; each name points at the implementation in its own module.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tagstream.functions import (
+    created_epoch_millis,
+    hashtag_lower,
+    hashtag_pack,
+    hashtag_tokens,
+    retweet_text,
+)
+from tagstream.operators.counts import (
+    duration_micros,
+    hashtag_count,
+    hashtag_ranking,
+    hashtag_top_k,
+    sliding_hashtag_counts,
+    window_top_k,
+)
+from tagstream.operators.decode import master_mapping, topic_rejects, tweet_decode
+from tagstream.operators.ingest import language_filter, status_flatten, statuses_to_messages, tweet_encode
+from tagstream.operators.merge import master_upsert, serving_merge, serving_sides, view_upsert
+from tagstream.operators.reports import late_message_report, topic_positions, topic_repeat_report
+from tagstream.operators.sketches import approx_distinct_per_key, approx_hashtag_top_k
+from tagstream.operators.tags import (
+    empty_tag_filter,
+    hashtag_explode,
+    hashtag_present_filter,
+    tweet_tags,
+)
+from tagstream.sources.files import status_source
+from tagstream.sources.tables import Warehouse
+from tagstream.sources.topic import read_topic, stream_topic, topic_publish
+from tagstream.streaming.jobs import (
+    keep_resetting,
+    stream_archive,
+    stream_closed_windows,
+    stream_hashtag_counts,
+    stream_hashtag_updates,
+    stream_ingest,
+    stream_restart,
+    stream_window_counts,
+)
+
+
+def topic_subscribe(spark: SparkSession, source: str, fmt: str = "parquet", options=None) -> DataFrame:
+    """The message log as a stream of records (a Kafka topic or a file-backed log)."""
+    return stream_topic(spark, source, fmt, options)
+
+
+def tables_create(spark: SparkSession, db: str, location: str) -> Warehouse:
+    """Create the database with the master table, both views and rejects if absent."""
+    return Warehouse(spark, db, location).create()
+
+
+def tables_drop(spark: SparkSession, db: str) -> None:
+    """Drop the database and its data."""
+    spark.sql(f"DROP DATABASE IF EXISTS `{db}` CASCADE")
+
+
+def view_truncate(spark: SparkSession, table: str) -> None:
+    """Empty a stored view, keeping the table and its schema."""
+    spark.sql(f"TRUNCATE TABLE {table}")
+
+
+def epoch_hashtag_counts(df: DataFrame, period: str = "3 minutes", lateness=None) -> DataFrame:
+    """Counts per tag in epoch-aligned periods of creation time.
+
+    ``df`` holds ``hashtag`` and ``created_date``. With ``lateness`` (streams only), a
+    watermark bounds how late a row may arrive and lets closed windows be emitted once.
+    """
+    timed = df.filter(F.col("created_date").isNotNull()).withColumn("event_time", F.timestamp_millis("created_date"))
+    if lateness is not None:
+        timed = timed.withWatermark("event_time", lateness)
+    return (
+        timed.groupBy(F.window("event_time", period).alias("w"), "hashtag")
+        .agg(F.count(F.lit(1)).alias("count"))
+        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "hashtag", "count")
+    )
+
+
+def batch_view(master: DataFrame, as_of_ms: int, horizon: str = "3 hours") -> DataFrame:
+    """Tag counts over master rows created in ``[as_of - horizon, as_of)``."""
+    start = as_of_ms - duration_micros(horizon) // 1000
+    rows = master.filter((F.col("created_date") >= start) & (F.col("created_date") < as_of_ms))
+    return hashtag_count(rows.select(F.explode(hashtag_tokens("hashtag")).alias("hashtag")))
+
+
+def batch_view_history(master: DataFrame, horizon: str = "3 hours", every: str = "30 minutes") -> DataFrame:
+    """The batch view at every refresh time (``as_of``), in one pass over the master."""
+    tags = master.select("created_date", F.explode(hashtag_tokens("hashtag")).alias("hashtag"))
+    windows = sliding_hashtag_counts(tags, horizon, every)
+    return windows.select(F.col("window_end").alias("as_of"), "hashtag", "count")
+
+
+__all__ = [
+    "Warehouse",
+    "approx_distinct_per_key",
+    "approx_hashtag_top_k",
+    "batch_view",
+    "batch_view_history",
+    "created_epoch_millis",
+    "empty_tag_filter",
+    "epoch_hashtag_counts",
+    "hashtag_count",
+    "hashtag_explode",
+    "hashtag_lower",
+    "hashtag_pack",
+    "hashtag_present_filter",
+    "hashtag_ranking",
+    "hashtag_top_k",
+    "keep_resetting",
+    "language_filter",
+    "late_message_report",
+    "master_mapping",
+    "master_upsert",
+    "read_topic",
+    "retweet_text",
+    "serving_merge",
+    "serving_sides",
+    "status_flatten",
+    "status_source",
+    "statuses_to_messages",
+    "stream_archive",
+    "stream_closed_windows",
+    "stream_hashtag_counts",
+    "stream_hashtag_updates",
+    "stream_ingest",
+    "stream_restart",
+    "stream_window_counts",
+    "tables_create",
+    "tables_drop",
+    "topic_positions",
+    "topic_publish",
+    "topic_rejects",
+    "topic_repeat_report",
+    "topic_subscribe",
+    "tweet_decode",
+    "tweet_encode",
+    "tweet_tags",
+    "view_truncate",
+    "view_upsert",
+    "window_top_k",
+]

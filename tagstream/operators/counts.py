@@ -190,3 +190,31 @@ def window_top_k(window_counts: DataFrame, k: int = TOP_K) -> DataFrame:
     w = Window.partitionBy("window_start").orderBy(*_rank_order())
     ranked = window_counts.withColumn("rank", F.row_number().over(w))
     return ranked.filter(F.col("rank") <= k).withColumn("rank", F.col("rank").cast("int"))
+
+
+def hashtag_trend(window_counts: DataFrame) -> DataFrame:
+    """Each tag's count per window next to its count in the window just before.
+
+    ``previous`` is 0 when the tag did not occur in the immediately preceding window;
+    ``change`` is the difference. Rows exist where the tag occurs. Each tag's windows
+    are few (bounded by the time span, not by the tag's popularity), so grouping by tag
+    carries no skew.
+    """
+    w = Window.partitionBy("hashtag").orderBy("window_start")
+    prior = window_counts.select(
+        "window_start",
+        "window_end",
+        "hashtag",
+        "count",
+        F.lag("window_end").over(w).alias("_prev_end"),
+        F.lag("count").over(w).alias("_prev_count"),
+    )
+    previous = F.when(F.col("_prev_end") == F.col("window_start"), F.col("_prev_count")).otherwise(F.lit(0))
+    return prior.select(
+        "window_start",
+        "window_end",
+        "hashtag",
+        "count",
+        previous.cast("bigint").alias("previous"),
+        (F.col("count") - previous).cast("bigint").alias("change"),
+    )

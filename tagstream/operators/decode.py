@@ -21,12 +21,20 @@ def tweet_decode(messages: DataFrame, keep=("timestamp",)) -> DataFrame:
     return messages.select(*POSITION, *keep, data).select(*POSITION, *keep, "data.*")
 
 
-def master_mapping(messages: DataFrame) -> DataFrame:
+def master_mapping(messages: DataFrame, mapping=None) -> DataFrame:
     """Master rows taken by field name from decoded messages that carry a tweet id.
 
-    Each row keeps its position and log time, which order the upsert.
+    ``mapping`` maps master columns to message fields when their names differ; fields
+    it does not name keep their own names and other message keys are ignored. Each row
+    keeps its position and log time, which order the upsert.
     """
-    return tweet_decode(messages, keep=("timestamp",)).filter(F.col("tweet_id").isNotNull())
+    decoded = tweet_decode(messages, keep=("timestamp",))
+    if mapping:
+        fields = {column: mapping.get(column, column) for column in TWEET_COLUMNS}
+        decoded = decoded.select(
+            *POSITION, "timestamp", *[F.col(field).alias(column) for column, field in fields.items()]
+        )
+    return decoded.filter(F.col("tweet_id").isNotNull())
 
 
 def reject_reason(value="value", tweet_id="tweet_id"):

@@ -1,9 +1,9 @@
 """Operational reports over the message log."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagstream.functions import decode_tweet
+from tagstream.functions import decode_tweet, hashtag_tokens
 from tagstream.schemas import POSITION
 
 #: Lag after which a message counts as late: the realtime reset period.
@@ -77,3 +77,34 @@ def topic_repeat_report(messages: DataFrame) -> DataFrame:
     return repeated.join(values, "tweet_id").select(
         "tweet_id", "messages", "distinct_values", "first_ts", "last_ts"
     )
+
+
+def rejects_by_reason(rejects: DataFrame) -> DataFrame:
+    """Per topic, partition and reason: how many messages were set aside, and where."""
+    return rejects.groupBy("topic", "partition", "reason").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.min("offset").alias("first_offset"),
+        F.max("offset").alias("last_offset"),
+    )
+
+
+def author_top_k(messages: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` authors with the most log messages, with their tag occurrences.
+
+    Authors are decoded user ids; messages without one are left out. Ranks follow the
+    message count descending, then the user id. Partial aggregation folds an automated
+    account with a large share of all messages per task before the shuffle.
+    """
+    data = decode_tweet("value")
+    decoded = messages.select(
+        data.getField("user_id").alias("user_id"),
+        F.coalesce(F.size(hashtag_tokens(data.getField("hashtag"))), F.lit(0)).alias("tags"),
+    ).filter(F.col("user_id").isNotNull())
+    per_author = decoded.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("messages"), F.sum("tags").cast("bigint").alias("tag_occurrences")
+    )
+    order = [F.col("messages").desc(), F.col("user_id").asc()]
+    top = per_author.orderBy(*order).limit(k)
+    return top.select(
+        "user_id", "messages", "tag_occurrences", F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank")
+    )

@@ -107,6 +107,16 @@ def topic_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.topic_rejects(_topic(spark, tables_dir))
 
 
+def rejects_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per log partition and reason, how many messages the archive would set aside."""
+    return R.rejects_by_reason(D.topic_rejects(_topic(spark, tables_dir)))
+
+
+def author_top_k(spark: SparkSession, tables_dir: str, k: int = X.TOP_K) -> DataFrame:
+    """The ``k`` most active authors of the log, with their tag occurrences."""
+    return R.author_top_k(_topic(spark, tables_dir), k)
+
+
 def topic_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per log partition: size, offset and time range, and the next offset."""
     return R.topic_positions(_topic(spark, tables_dir))
@@ -173,6 +183,11 @@ def epoch_hashtag_counts(spark: SparkSession, tables_dir: str, period: str = X.P
     return C.epoch_hashtag_counts(log_tokens(spark, tables_dir, "created_date"), period)
 
 
+def hashtag_trend(spark: SparkSession, tables_dir: str, period: str = X.PERIOD) -> DataFrame:
+    """Each tag's window counts with the change from the window before."""
+    return C.hashtag_trend(epoch_hashtag_counts(spark, tables_dir, period))
+
+
 def window_top_k(spark: SparkSession, tables_dir: str, k: int = X.TOP_K, period: str = X.PERIOD) -> DataFrame:
     """The ``k`` leading tags of every creation-time window."""
     return C.window_top_k(epoch_hashtag_counts(spark, tables_dir, period), k)
