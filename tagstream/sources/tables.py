@@ -1,14 +1,16 @@
 """Stored tables: the master archive, the count views and the rejects.
 
 The tables live in one catalog database. Parquet tables cannot be updated in place and
-cannot be overwritten while they are read, so every rewrite is staged: the new rows are
-written to a staging table first, and the stored table is then overwritten from it.
+cannot be overwritten while they are read, so a rewrite whose rows read the table itself
+is staged: the new rows are written to a staging table first, and the stored table is
+then overwritten from it.
 The master table is partitioned by creation day, and an upsert rewrites only the days
 that hold touched tweets.
 """
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,8 +47,12 @@ class Warehouse:
     def name(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
 
-    def create(self) -> "Warehouse":
-        """Create the database, the master table, the views and rejects if absent."""
+    def create(self, recover: bool = True) -> "Warehouse":
+        """Create the database, the master table, the views and rejects if absent.
+
+        ``recover`` registers partitions that earlier sessions wrote at the location;
+        a brand-new warehouse has none.
+        """
         sql = self.spark.sql
         sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.location}'")
         sql(
@@ -60,9 +66,9 @@ class Warehouse:
             f"CREATE TABLE IF NOT EXISTS {self.name(REJECTS)} ({ddl(REJECT)}, segment string) "
             "USING parquet PARTITIONED BY (segment)"
         )
-        # Partitions written by earlier sessions are registered again.
-        for table in (MASTER, REJECTS):
-            sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
+        if recover:
+            for table in (MASTER, REJECTS):
+                sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
         return self
 
     def drop(self) -> None:
@@ -96,8 +102,22 @@ class Warehouse:
             rows.write.insertInto(self.name(table), overwrite=True)
         finally:
             conf.set(_OVERWRITE_MODE, before)
+        # A write from a micro-batch's session leaves this session's cached file
+        # listing of the table stale.
+        self.spark.catalog.refreshTable(self.name(table))
 
     def _staged_insert(self, table: str, rows: DataFrame, dynamic: bool) -> None:
+        """Overwrite ``table`` with ``rows``, through a staging table when they read it.
+
+        Spark refuses, before touching any data, to overwrite a table that the same
+        query reads; only then are the rows written to a staging table first.
+        """
+        try:
+            self._insert(table, rows, dynamic)
+            return
+        except AnalysisException as error:
+            if not (error.getCondition() or "").startswith("UNSUPPORTED_OVERWRITE"):
+                raise
         staging = f"{table}__staging_{uuid.uuid4().hex[:8]}"
         rows.write.mode("overwrite").saveAsTable(self.name(staging))
         try:
@@ -199,4 +219,4 @@ class Warehouse:
 def new_warehouse(spark: SparkSession, run_dir: str) -> Warehouse:
     """A fresh, empty warehouse under a run folder, with a unique database name."""
     database = f"tagstream_{uuid.uuid4().hex[:12]}"
-    return Warehouse(spark, database, f"{run_dir}/warehouse").create()
+    return Warehouse(spark, database, f"{run_dir}/warehouse").create(recover=False)
