@@ -83,8 +83,15 @@ def hashtag_present(hashtag="hashtag") -> Column:
 
 
 def hashtag_lower(hashtag="hashtag") -> Column:
-    """Locale-independent Unicode lower-casing; nothing is trimmed or normalised."""
-    return F.lower(_col(hashtag))
+    """Locale-independent Unicode lower-casing; nothing is trimmed or normalised.
+
+    Spark's plain ``lower`` follows the JVM's default locale for non-ASCII text (under a
+    Turkish locale 'I' becomes a dotless 'ı'), so the text is lower-cased under the
+    root-locale Unicode collation and then returned to byte-wise comparison, which keeps
+    composed and decomposed accents apart.
+    """
+    rooted = F.collate(_col(hashtag), "UNICODE")
+    return F.collate(F.lower(rooted), "UTF8_BINARY")
 
 
 def hashtag_pieces(hashtag="hashtag") -> Column:

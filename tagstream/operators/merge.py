@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagstream.functions import hashtag_lower
 from tagstream.schemas import MASTER_VALUE_COLUMNS, TWEET_COLUMNS
 from tagstream.sources.files import materialize
 
@@ -87,7 +88,7 @@ def serving_lookup(spark, served: DataFrame, queries) -> DataFrame:
     so the views are never collected.
     """
     asked = spark.createDataFrame([(q,) for q in queries], "query string").withColumn(
-        "hashtag", F.lower("query")
+        "hashtag", hashtag_lower("query")
     )
     found = served.select("hashtag", "count").join(
         asked.select("hashtag").distinct(), "hashtag", "left_semi"

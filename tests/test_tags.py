@@ -86,3 +86,19 @@ def test_top_k_breaks_ties_by_code_point(spark):
     top = [(r.hashtag, r["rank"]) for r in C.hashtag_top_k(counts, 3).orderBy("rank").collect()]
     assert top == [("A", 1), ("a", 2), ("b", 3)]
     assert Counter(r.hashtag for r in C.hashtag_top_k(counts, 10).collect()) == Counter(["a", "b", "é", "z", "A"])
+
+
+def test_lower_casing_ignores_the_jvm_locale(spark):
+    from pyspark.sql import functions as F
+
+    from tagstream.functions import hashtag_lower
+
+    words = ["TITLE", "\u0130STANBUL", "\u039f\u0394\u039f\u03a3", "\u00c7AY", "Caf\u00e9", "Cafe\u0301"]
+    df = spark.createDataFrame([(w,) for w in words], "h string")
+    got = [r.l for r in df.select(hashtag_lower("h").alias("l")).collect()]
+    assert got == [w.lower() for w in words]
+    # Composed and decomposed forms stay different strings after lower-casing.
+    assert df.select(hashtag_lower("h").alias("l")).distinct().count() == len(words)
+    schema_type = df.select(hashtag_lower("h").alias("l")).schema["l"].dataType
+    assert schema_type.simpleString() == "string"
+    assert df.filter(hashtag_lower("h") == F.lit("caf\u00e9")).count() == 1
