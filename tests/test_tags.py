@@ -16,8 +16,8 @@ CASES = [
     ('{"hashtag":""}', []),
     ('{"hashtag":",a,,b,"}', ["a", "b"]),
     ('{"hashtag":"a, b"}', ["a", " b"]),
-    ('{"hashtag":"CAFÉ"}', ["café"]),
-    ('{"hashtag":"Cafe\\u0301,caf\\u00e9"}', ["café", "café"]),
+    ('{"hashtag":"CAF\u00c9"}', ["caf\u00e9"]),
+    ('{"hashtag":"Cafe\\u0301,caf\\u00e9"}', ["cafe\u0301", "caf\u00e9"]),
     ('{"content":"#x"}', []),
     ("not json", []),
     ('{"tweet_id":"x","hashtag":"a"}', ["a"]),
