@@ -7,6 +7,8 @@ warehouse and log under the session's shared work folder, never on the inputs, a
 return what they stored, read back.
 """
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -343,6 +345,27 @@ def refresh_batch_view(wh: TB.Warehouse, as_of_ms: int, horizon: str = X.HORIZON
     wh.overwrite(TB.BATCH_VIEW, C.hashtag_count(G.table_tokens(rows.select("hashtag"))))
 
 
+def keep_refreshing(
+    wh: TB.Warehouse, messages_factory, every: str = X.REFRESH, horizon: str = X.HORIZON, rounds=None, clock=time.time
+) -> None:
+    """Run the batch layer on a period: archive the log, then refresh the batch view.
+
+    Each round's view is as of the latest multiple of ``every`` since the epoch. Runs in
+    the calling thread for ``rounds`` rounds (forever when None); ``messages_factory``
+    returns the log records to archive in that round.
+    """
+    period_ms = C.duration_micros(every) // 1000
+    done = 0
+    while rounds is None or done < rounds:
+        now_ms = int(clock() * 1000)
+        as_of_ms = now_ms - now_ms % period_ms
+        archive_log(wh, messages_factory(), f"refresh-{as_of_ms}")
+        refresh_batch_view(wh, as_of_ms, horizon)
+        done += 1
+        if rounds is None or done < rounds:
+            time.sleep(max(0.0, (as_of_ms + period_ms) / 1000 - clock()))
+
+
 def batch_view_refresh(spark: SparkSession, tables_dir: str, as_of=X.CUTOFF) -> DataFrame:
     """Archive the log, then recompute and overwrite the batch view."""
     _, wh = _warehouse_with(spark, tables_dir, "batch-refresh", TB.MASTER, TB.BATCH_VIEW)

@@ -191,3 +191,16 @@ def test_published_batch_continues_offsets(spark, scratch):
     per_part = records.groupBy("partition").agg(F.count("*").alias("n"), F.countDistinct("offset").alias("d"), F.max("offset").alias("m"))
     assert all(r.n == r.d == r.m + 1 for r in per_part.collect())
     assert records.select("key").distinct().collect()[0].key is None
+
+
+def test_periodic_resets_start_from_each_reset_time(spark, scratch):
+    wh = _warehouse(spark, scratch)
+    _feed(spark, scratch, 5)
+    wh.overwrite(TB.REALTIME_VIEW, spark.createDataFrame([("stale", 9)], "hashtag string, count long"))
+    # Records were logged in 2024, before any reset made now, so nothing counts.
+    query = SJ.keep_resetting(
+        wh, lambda: TP.stream_topic(spark, f"{scratch}/log", files_per_batch=1), f"{scratch}/ck", period_seconds=0.1, rounds=2
+    )
+    query.processAllAvailable()
+    query.stop()
+    assert _view(wh) == {}
