@@ -2,23 +2,34 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tagstream.functions import decode_tweet, valid_utf8_text
-from tagstream.schemas import POSITION, TWEET_COLUMNS
+from tagstream.functions import valid_utf8_text
+from tagstream.schemas import POSITION, TWEET, TWEET_COLUMNS
 
 REASON_NULL = "null value"
 REASON_MALFORMED = "malformed"
 REASON_NO_ID = "no tweet_id"
 
 
+def decode_fields(messages: DataFrame, fields=TWEET_COLUMNS, keep=()) -> DataFrame:
+    """The named tweet fields of each message value, next to the ``keep`` log columns.
+
+    The value is parsed once, with a schema of only the named fields. The parsed struct
+    is unpacked by a generator, so that filters on decoded fields stay above the parse
+    instead of being pushed below it as second copies of the parse.
+    """
+    schema = T.StructType([f for f in TWEET.fields if f.name in set(fields)])
+    parsed = F.from_json(valid_utf8_text("value"), schema)
+    return messages.select(*keep, F.inline(F.array(parsed)))
+
+
 def tweet_decode(messages: DataFrame, keep=("timestamp",)) -> DataFrame:
     """Parse each message value into the seven tweet fields, keyed by its log position.
 
-    ``keep`` names further log columns to carry along. Only the fields a query later
-    reads are actually parsed, because Spark prunes ``from_json`` to them.
+    ``keep`` names further log columns to carry along.
     """
-    data = decode_tweet("value").alias("data")
-    return messages.select(*POSITION, *keep, data).select(*POSITION, *keep, "data.*")
+    return decode_fields(messages, TWEET_COLUMNS, keep=(*POSITION, *keep))
 
 
 def master_mapping(messages: DataFrame, mapping=None) -> DataFrame:
@@ -53,20 +64,9 @@ def reject_reason(value="value", tweet_id="tweet_id"):
     )
 
 
-def with_reject_reason(messages: DataFrame) -> DataFrame:
-    """Every message with its decoded tweet fields and its reject reason (null if kept)."""
-    data = decode_tweet("value").alias("data")
-    decoded = messages.select(*POSITION, "timestamp", "value", data).select(
-        *POSITION, "timestamp", "value", *[F.col(f"data.{c}").alias(c) for c in TWEET_COLUMNS]
-    )
-    return decoded.withColumn("reason", reject_reason())
-
-
 def topic_rejects(messages: DataFrame) -> DataFrame:
     """Messages the archive cannot store, with their raw value, log time and reason."""
-    decoded = messages.select(
-        *POSITION, "timestamp", "value", decode_tweet("value").getField("tweet_id").alias("tweet_id")
-    )
+    decoded = decode_fields(messages, ["tweet_id"], keep=(*POSITION, "timestamp", "value"))
     return (
         decoded.withColumn("reason", reject_reason())
         .filter(F.col("reason").isNotNull())

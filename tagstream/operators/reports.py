@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagstream.functions import decode_tweet, hashtag_tokens
+from tagstream.functions import hashtag_tokens
+from tagstream.operators.decode import decode_fields
 from tagstream.schemas import POSITION
+from tagstream.sources.files import materialize
 
 #: Lag after which a message counts as late: the realtime reset period.
 LATE_AFTER_MS = 180_000
@@ -36,14 +38,8 @@ def topic_positions(messages: DataFrame) -> DataFrame:
 
 def late_message_report(messages: DataFrame, late_after_ms: int = LATE_AFTER_MS) -> DataFrame:
     """Messages whose tweet was created more than ``late_after_ms`` before it was logged."""
-    data = decode_tweet("value")
-    decoded = messages.select(
-        *POSITION,
-        data.getField("tweet_id").alias("tweet_id"),
-        data.getField("created_date").alias("created_date"),
-        F.unix_millis("timestamp").alias("log_ms"),
-    )
-    lagged = decoded.withColumn("lag_ms", F.col("log_ms") - F.col("created_date"))
+    decoded = decode_fields(messages, ["tweet_id", "created_date"], keep=(*POSITION, "timestamp"))
+    lagged = decoded.withColumn("lag_ms", F.unix_millis("timestamp") - F.col("created_date"))
     return lagged.filter(F.col("lag_ms") > late_after_ms).select(
         *POSITION, "tweet_id", "created_date", "lag_ms"
     )
@@ -54,12 +50,11 @@ def topic_repeat_report(messages: DataFrame) -> DataFrame:
 
     Counting runs on ids alone; only messages of repeated tweets are joined back (Spark
     broadcasts the id list when it is small) to compare their value bytes, so the full
-    log's values are never shuffled.
+    log's values are never shuffled. The repeated ids are written once, as they feed
+    two joins.
     """
-    ids = messages.select(
-        "timestamp", "value", decode_tweet("value").getField("tweet_id").alias("tweet_id")
-    ).filter(F.col("tweet_id").isNotNull())
-    repeated = (
+    ids = decode_fields(messages, ["tweet_id"], keep=("timestamp", "value")).filter(F.col("tweet_id").isNotNull())
+    repeated = materialize(
         ids.groupBy("tweet_id")
         .agg(
             F.count(F.lit(1)).alias("messages"),
@@ -95,10 +90,8 @@ def author_top_k(messages: DataFrame, k: int = 20) -> DataFrame:
     message count descending, then the user id. Partial aggregation folds an automated
     account with a large share of all messages per task before the shuffle.
     """
-    data = decode_tweet("value")
-    decoded = messages.select(
-        data.getField("user_id").alias("user_id"),
-        F.coalesce(F.size(hashtag_tokens(data.getField("hashtag"))), F.lit(0)).alias("tags"),
+    decoded = decode_fields(messages, ["user_id", "hashtag"]).select(
+        "user_id", F.coalesce(F.size(hashtag_tokens("hashtag")), F.lit(0)).alias("tags")
     ).filter(F.col("user_id").isNotNull())
     per_author = decoded.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("messages"), F.sum("tags").cast("bigint").alias("tag_occurrences")

@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagstream.sources.files import materialize
+
 #: Largest overestimate, as a share of all tokens, allowed for approximate top-k.
 EPSILON = 0.001
 #: Relative standard error of the distinct-count sketches.
@@ -47,7 +49,9 @@ def _summaries(epsilon: float, k: int):
 def approx_hashtag_top_k(tags: DataFrame, k: int = 20, epsilon: float = EPSILON) -> DataFrame:
     """``(hashtag, approx_count, rank)`` of the ``k`` leading tags, overestimating by at most ``epsilon * N``."""
     summary = tags.select("hashtag").mapInPandas(_summaries(epsilon, k), _SUMMARY)
-    merged = summary.groupBy("hashtag").agg(F.sum("excess").alias("excess"))
+    # The merged summaries are small (bounded by tasks, not tags) and read twice, so
+    # they are written once rather than recomputed from the tokens.
+    merged = materialize(summary.groupBy("hashtag").agg(F.sum("excess").alias("excess")))
     all_bounds = merged.filter(F.col("hashtag").isNull()).select(F.sum("excess")).scalar()
     estimates = merged.filter(F.col("hashtag").isNotNull()).select(
         "hashtag", (F.col("excess") + F.coalesce(all_bounds, F.lit(0))).cast("bigint").alias("approx_count")

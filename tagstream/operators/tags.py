@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagstream.functions import decode_tweet, hashtag_lower, hashtag_present, hashtag_tokens
+from tagstream.functions import hashtag_lower, hashtag_present, hashtag_tokens
 from tagstream.functions.columns import hashtag_pieces
-from tagstream.schemas import POSITION
+from tagstream.operators.decode import decode_fields
+from tagstream.schemas import POSITION, TWEET_COLUMNS
 
 
 def decoded_hashtags(messages: DataFrame) -> DataFrame:
     """Log position and decoded raw hashtag string of every message."""
-    return messages.select(*POSITION, decode_tweet("value").getField("hashtag").alias("hashtag"))
+    return decode_fields(messages, ["hashtag"], keep=POSITION)
 
 
 def hashtag_present_filter(df: DataFrame, column: str = "hashtag") -> DataFrame:
@@ -48,22 +49,18 @@ def explode_tokens(df: DataFrame, column: str = "hashtag", keep=()) -> DataFrame
 
 def tweet_tags(messages: DataFrame) -> DataFrame:
     """Tag stream of the log: position, decoded created_date and one token per row."""
-    data = decode_tweet("value")
-    decoded = messages.select(
-        *POSITION,
-        data.getField("created_date").alias("created_date"),
-        data.getField("hashtag").alias("packed"),
-    )
-    return explode_tokens(decoded, "packed", keep=(*POSITION, "created_date"))
+    decoded = decode_fields(messages, ["created_date", "hashtag"], keep=POSITION)
+    return explode_tokens(decoded, "hashtag", keep=(*POSITION, "created_date"))
 
 
 def message_tokens(messages: DataFrame, *fields: str) -> DataFrame:
-    """Tokens of each message's hashtag with the named decoded fields carried along."""
-    data = decode_tweet("value")
-    decoded = messages.select(
-        *[data.getField(f).alias(f) for f in fields], data.getField("hashtag").alias("packed")
-    )
-    return explode_tokens(decoded, "packed", keep=fields)
+    """Tokens of each message's hashtag with the named fields carried along.
+
+    A field is a decoded tweet field or, failing that, a log column such as ``timestamp``.
+    """
+    keep = [f for f in fields if f not in set(TWEET_COLUMNS)]
+    decoded = decode_fields(messages, [f for f in fields if f in set(TWEET_COLUMNS)] + ["hashtag"], keep=keep)
+    return explode_tokens(decoded, "hashtag", keep=fields)
 
 
 def table_tokens(tweets: DataFrame, *fields: str) -> DataFrame:

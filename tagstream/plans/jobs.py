@@ -199,9 +199,7 @@ def arrival_period_counts(
     spark: SparkSession, tables_dir: str, launch=X.LAUNCH, period: str = X.PERIOD
 ) -> DataFrame:
     """Occurrences per tag in every period of log arrival since ``launch``."""
-    data = D.decode_tweet("value")
-    decoded = _topic(spark, tables_dir).select("timestamp", data.getField("hashtag").alias("packed"))
-    tags = G.explode_tokens(decoded, "packed", keep=("timestamp",))
+    tags = G.message_tokens(_topic(spark, tables_dir), "timestamp")
     return C.period_counts(tags, F.col("timestamp"), launch, period)
 
 
@@ -377,9 +375,8 @@ def batch_view_refresh(spark: SparkSession, tables_dir: str, as_of=X.CUTOFF) ->
 def refresh_serving(wh: TB.Warehouse, messages: DataFrame, cutoff_ms: int, horizon: str = X.HORIZON) -> None:
     """Write the batch view (archive before the cutoff), realtime view (log from it) and their merge."""
     refresh_batch_view(wh, cutoff_ms, horizon)
-    data = D.decode_tweet("value")
-    decoded = messages.select(data.getField("created_date").alias("created_date"), data.getField("hashtag").alias("packed"))
-    recent = G.explode_tokens(decoded.filter(F.col("created_date") >= F.lit(cutoff_ms)), "packed")
+    decoded = D.decode_fields(messages, ["created_date", "hashtag"])
+    recent = G.table_tokens(decoded.filter(F.col("created_date") >= F.lit(cutoff_ms)))
     wh.overwrite(TB.REALTIME_VIEW, C.hashtag_count(recent))
     wh.overwrite(TB.SERVING_VIEW, M.serving_sides(wh.table(TB.BATCH_VIEW), wh.table(TB.REALTIME_VIEW)))
 

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tagstream.functions import decode_tweet
 from tagstream.operators import counts as C
 from tagstream.operators import decode as D
 from tagstream.operators import ingest as I
@@ -73,9 +72,7 @@ def stream_tokens(messages: DataFrame, cutoff=None, *fields: str) -> DataFrame:
     """Hashtag tokens of a record stream, optionally only of records logged at or after ``cutoff``."""
     if cutoff is not None:
         messages = messages.filter(F.col("timestamp") >= F.lit(cutoff))
-    data = decode_tweet("value")
-    decoded = messages.select(*[data.getField(f).alias(f) for f in fields], data.getField("hashtag").alias("packed"))
-    return G.explode_tokens(decoded, "packed", keep=fields)
+    return G.message_tokens(messages, *fields)
 
 
 def show_leaders(counts: DataFrame, batch_id: int, k: int = C.TOP_K) -> None:
