@@ -35,17 +35,20 @@ def tweet_decode(messages: DataFrame, keep=("timestamp",)) -> DataFrame:
 def master_mapping(messages: DataFrame, mapping=None) -> DataFrame:
     """Master rows taken by field name from decoded messages that carry a tweet id.
 
-    ``mapping`` maps master columns to message fields when their names differ; fields
-    it does not name keep their own names and other message keys are ignored. Each row
-    keeps its position and log time, which order the upsert.
+    ``mapping`` maps master columns to message fields when their names differ; columns
+    it does not name read the field of the same name, and other message keys are
+    ignored. Each row keeps its position and log time, which order the upsert.
     """
-    decoded = tweet_decode(messages, keep=("timestamp",))
-    if mapping:
-        fields = {column: mapping.get(column, column) for column in TWEET_COLUMNS}
-        decoded = decoded.select(
-            *POSITION, "timestamp", *[F.col(field).alias(column) for column, field in fields.items()]
-        )
-    return decoded.filter(F.col("tweet_id").isNotNull())
+    fields = {column: (mapping or {}).get(column, column) for column in TWEET_COLUMNS}
+    types = {f.name: f.dataType for f in TWEET.fields}
+    message_fields = {}
+    for column, field in fields.items():
+        message_fields.setdefault(field, types[column])
+    schema = T.StructType([T.StructField(name, kind) for name, kind in message_fields.items()])
+    parsed = F.from_json(valid_utf8_text("value"), schema).alias("m")
+    decoded = messages.select(*POSITION, "timestamp", F.inline(F.array(parsed)))
+    rows = decoded.select(*POSITION, "timestamp", *[F.col(f"`{f}`").alias(c) for c, f in fields.items()])
+    return rows.filter(F.col("tweet_id").isNotNull())
 
 
 def reject_reason(value="value", tweet_id="tweet_id"):

@@ -94,3 +94,10 @@ def test_serving_merge_adds_sides(spark):
     assert sides == {"a": (5, 1, 6), "b": (2, 0, 2), "A": (0, 3, 3)}
     found = {r.query: r["count"] for r in M.serving_lookup(spark, M.serving_merge(batch, realtime), ["A", "a", "zz"]).collect()}
     assert found == {"A": 6, "a": 6, "zz": 0}
+
+
+def test_mapping_reads_fields_by_name(spark):
+    log = topic_from_values(spark, ['{"id":5,"loc":"Oslo","user_loc":"ignored","hashtag":"a","extra":1}', '{"loc":"x"}'])
+    mapped = D.master_mapping(log, {"tweet_id": "id", "user_loc": "loc"}).collect()
+    assert [(r.tweet_id, r.user_loc, r.hashtag) for r in mapped] == [(5, "Oslo", "a")]
+    assert D.master_mapping(log).count() == 0
