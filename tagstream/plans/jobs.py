@@ -390,9 +390,13 @@ def serving_view_refresh(spark: SparkSession, tables_dir: str, cutoff=X.CUTOFF)
     return wh.table(TB.SERVING_VIEW)
 
 
-def publish_statuses(spark: SparkSession, statuses: DataFrame, log_dir: str, segment: str) -> DataFrame:
-    """Publish English statuses to a file-backed log; returns the new segment's records."""
-    TP.publish_to_log(I.statuses_to_messages(statuses), log_dir, segment)
+def publish_statuses(spark: SparkSession, statuses: DataFrame, log_dir: str, segment: str, earlier=None) -> DataFrame:
+    """Publish English statuses to a file-backed log; returns the new segment's records.
+
+    ``earlier`` holds records the log continues after, so offsets and log times follow
+    them.
+    """
+    TP.publish_to_log(I.statuses_to_messages(statuses), log_dir, segment, earlier=earlier)
     log = spark.read.schema(TP.SEGMENTED_TOPIC).parquet(log_dir)
     return log.filter(F.col("segment") == F.lit(segment)).drop("segment")
 
@@ -407,10 +411,11 @@ def ingest_statuses_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def end_to_end_serving(spark: SparkSession, tables_dir: str, cutoff=X.CUTOFF) -> DataFrame:
     """Publish statuses after the existing log, archive it and serve the merged views."""
     run, wh = _warehouse_with(spark, tables_dir, "end-to-end", TB.MASTER)
-    log_dir = f"{run}/log"
-    TP.seed_log(spark, _topic(spark, tables_dir), log_dir)
-    publish_statuses(spark, _statuses(spark, tables_dir), log_dir, "ingest-0")
-    log = TP.read_topic(spark, log_dir)
+    landed = _topic(spark, tables_dir)
+    # The new messages continue the landed log in a folder of their own; the landed
+    # records are read where they are, not copied.
+    published = publish_statuses(spark, _statuses(spark, tables_dir), f"{run}/log", "ingest-0", earlier=landed)
+    log = landed.unionByName(published)
     archive_log(wh, log, "batch")
     refresh_serving(wh, log, X.epoch_millis(cutoff))
     return wh.table(TB.SERVING_VIEW)

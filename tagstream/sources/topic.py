@@ -46,18 +46,28 @@ def stream_topic(
     return stream_files(spark, TOPIC, path, fmt, options).select(*TOPIC_COLUMNS)
 
 
-def log_positions(spark: SparkSession, log_dir: str, exclude_segment=None) -> DataFrame:
+def log_positions(spark: SparkSession, log_dir: str, exclude_segment=None, earlier=None) -> DataFrame:
     """Next offset and last log time per partition of a file-backed log.
 
     Only the partition, offset and timestamp columns are read. A segment being
     rewritten is left out, so a retried publish numbers its messages as before.
+    ``earlier`` holds records that precede the folder's, such as a landed log that the
+    folder continues.
     """
-    if not path_exists(spark, log_dir):
+    parts = []
+    if path_exists(spark, log_dir):
+        log = spark.read.schema(SEGMENTED_TOPIC).parquet(log_dir)
+        if exclude_segment is not None:
+            log = log.filter(F.col("segment") != F.lit(exclude_segment))
+        parts.append(log.select("topic", "partition", "offset", "timestamp"))
+    if earlier is not None:
+        parts.append(earlier.select("topic", "partition", "offset", "timestamp"))
+    if not parts:
         return spark.createDataFrame([], "topic string, partition int, next_offset bigint, last_ts timestamp")
-    log = spark.read.schema(SEGMENTED_TOPIC).parquet(log_dir)
-    if exclude_segment is not None:
-        log = log.filter(F.col("segment") != F.lit(exclude_segment))
-    return log.groupBy("topic", "partition").agg(
+    records = parts[0]
+    for more in parts[1:]:
+        records = records.unionByName(more)
+    return records.groupBy("topic", "partition").agg(
         (F.max("offset") + 1).alias("next_offset"), F.max("timestamp").alias("last_ts")
     )
 
@@ -68,9 +78,12 @@ def publish_to_log(
     segment: str,
     topic: str = TOPIC_NAME,
     partitions=None,
+    earlier=None,
 ) -> None:
     """Append keyless messages to a file-backed log as one segment.
 
+    ``earlier`` holds records that the log continues (see ``log_positions``).
+
     Messages are spread over the log's partitions by a hash of their bytes, so copies of
     one message share a partition. Offsets continue each partition's sequence without
     gaps, in the order messages arrive (source task, then position in it); the input
@@ -81,7 +94,8 @@ def publish_to_log(
     spark = messages.sparkSession
     # One row per partition of the log: small by construction, and taken to the driver
     # so that the write below does not read the folder it writes into.
-    known = log_positions(spark, log_dir, exclude_segment=segment).filter(F.col("topic") == topic).collect()
+    positions = log_positions(spark, log_dir, exclude_segment=segment, earlier=earlier)
+    known = positions.filter(F.col("topic") == topic).collect()
     n_parts = partitions or (len(known) if known else DEFAULT_PARTITIONS)
     last_ts = max((r["last_ts"] for r in known), default=None)
     publish_ts = F.current_timestamp()
