@@ -4,8 +4,9 @@ The tables live in one catalog database. Parquet tables cannot be updated in pla
 cannot be overwritten while they are read, so a rewrite whose rows read the table itself
 is staged: the new rows are written to a staging table first, and the stored table is
 then overwritten from it.
-The master table is partitioned by creation day, and an upsert rewrites only the days
-that hold touched tweets.
+The master table is partitioned by creation day and bucketed by tweet id: an upsert
+rewrites only the days that hold touched tweets, and its joins never shuffle the stored
+rows.
 """
 
 import uuid
@@ -37,12 +38,18 @@ def created_day(created_date="created_date"):
 
 
 class Warehouse:
-    """The catalog database of one deployment, at a shared ``location``."""
+    """The catalog database of one deployment, at a shared ``location``.
 
-    def __init__(self, spark: SparkSession, database: str, location: str):
+    The master table is partitioned by creation day and bucketed by tweet id into
+    ``buckets`` buckets (by default the session's shuffle partitions when the table is
+    created), so joins of changes against it shuffle only the changes.
+    """
+
+    def __init__(self, spark: SparkSession, database: str, location: str, buckets=None):
         self.spark = spark
         self.database = database
         self.location = location.rstrip("/")
+        self._buckets = buckets
 
     def name(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
@@ -55,9 +62,10 @@ class Warehouse:
         """
         sql = self.spark.sql
         sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.location}'")
+        buckets = self._buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(MASTER)} ({ddl(TWEET)}, created_day int) "
-            "USING parquet PARTITIONED BY (created_day)"
+            f"USING parquet PARTITIONED BY (created_day) CLUSTERED BY (tweet_id) INTO {buckets} BUCKETS"
         )
         for view in (REALTIME_VIEW, BATCH_VIEW):
             sql(f"CREATE TABLE IF NOT EXISTS {self.name(view)} ({ddl(VIEW)}) USING parquet")
@@ -78,6 +86,17 @@ class Warehouse:
     def table(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
 
+    def master_buckets(self) -> int:
+        """Number of tweet-id buckets of the stored master table."""
+        for row in self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(MASTER)}").collect():
+            if row.col_name == "Num Buckets":
+                return int(row.data_type)
+        raise RuntimeError(f"{self.name(MASTER)} is not bucketed")
+
+    def _by_bucket(self, rows: DataFrame) -> DataFrame:
+        # One task per bucket: each writes one file per creation day it holds.
+        return rows.repartition(self.master_buckets(), "tweet_id")
+
     def master(self) -> DataFrame:
         """The master table's seven tweet columns."""
         return self.table(MASTER).select(*TWEET_COLUMNS)
@@ -133,7 +152,7 @@ class Warehouse:
     def load_master(self, rows: DataFrame) -> None:
         """Replace the master table with flat tweet rows."""
         rows = rows.select(*TWEET_COLUMNS, created_day().alias("created_day"))
-        self._staged_insert(MASTER, rows, dynamic=False)
+        self._staged_insert(MASTER, self._by_bucket(rows), dynamic=False)
 
     def upsert_master(self, changes: DataFrame) -> None:
         """Merge master-mapped messages into the stored master table.
@@ -180,7 +199,7 @@ class Warehouse:
             rows = untouched.select(*TWEET_COLUMNS, "created_day").unionByName(
                 updated.select(*TWEET_COLUMNS, "created_day")
             )
-            self._staged_insert(MASTER, rows, dynamic=True)
+            self._staged_insert(MASTER, self._by_bucket(rows), dynamic=True)
         finally:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.name(staged)}")
 
