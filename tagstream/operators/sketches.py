@@ -20,8 +20,12 @@ from tagstream.sources.files import materialize
 
 #: Largest overestimate, as a share of all tokens, allowed for approximate top-k.
 EPSILON = 0.001
-#: Relative standard error of the distinct-count sketches.
+#: Relative standard error of the distinct-count sketches. Spark's HyperLogLog++ keeps
+#: a dense register array per group, so a report with one group per tag uses the
+#: largest error allowed (registers a quarter the size); one with few groups can
+#: afford the finer sketch.
 DISTINCT_RSD = 0.01
+PER_TAG_RSD = 0.02
 
 _SUMMARY = "hashtag string, excess long"
 

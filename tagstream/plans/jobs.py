@@ -221,7 +221,7 @@ def approx_distinct_tags_per_window(spark: SparkSession, tables_dir: str, period
 def approx_distinct_authors_per_tag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct authors of every tag."""
     tags = log_tokens(spark, tables_dir, "user_id")
-    return S.approx_distinct_per_key(tags, ["hashtag"], "user_id", "authors")
+    return S.approx_distinct_per_key(tags, ["hashtag"], "user_id", "authors", rsd=S.PER_TAG_RSD)
 
 
 # ---------------------------------------------------------------- master table and views

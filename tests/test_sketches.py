@@ -57,3 +57,42 @@ def test_exact_count_is_a_valid_summary_input(spark):
     df, exact = _tokens(spark, n=5000)
     counts = {r.hashtag: r["count"] for r in C.hashtag_count(df).collect()}
     assert counts == dict(exact)
+
+
+def test_per_tag_authors_within_bounds_on_landed_log(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from tagstream.plans import jobs
+
+    tags = jobs.log_tokens(spark, sf001, "user_id")
+    exact = {r.hashtag: r.n for r in tags.groupBy("hashtag").agg(F.count_distinct("user_id").alias("n")).collect()}
+    est = {r.hashtag: r.authors for r in jobs.approx_distinct_authors_per_tag(spark, sf001).collect()}
+    assert set(est) == set(exact)
+    for tag, x in exact.items():
+        assert abs(est[tag] - x) <= (2 if x < 20 else 0.1 * x)
+
+
+def test_distinct_tags_per_window_within_bounds_on_landed_log(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from tagstream.plans import jobs
+
+    windows = jobs.epoch_hashtag_counts(spark, sf001)
+    exact = {r.window_start: r.n for r in windows.groupBy("window_start").agg(F.count("*").alias("n")).collect()}
+    est = {r.window_start: r.distinct_tags for r in jobs.approx_distinct_tags_per_window(spark, sf001).collect()}
+    assert set(est) == set(exact)
+    for w, x in exact.items():
+        assert abs(est[w] - x) <= (2 if x < 20 else 0.1 * x)
+
+
+def test_approx_top_k_on_landed_log(spark, sf001):
+    from tagstream.plans import jobs
+
+    exact = {r.hashtag: r["count"] for r in jobs.hashtag_count(spark, sf001).collect()}
+    n = sum(exact.values())
+    c20 = sorted(exact.values(), reverse=True)[19]
+    got = jobs.approx_hashtag_top_k(spark, sf001).collect()
+    assert len(got) == 20
+    for r in got:
+        assert exact[r.hashtag] <= r.approx_count <= exact[r.hashtag] + 0.001 * n
+        assert exact[r.hashtag] >= c20 - 0.001 * n
