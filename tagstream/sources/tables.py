@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tagstream.operators.merge import apply_latest, latest_values
 from tagstream.schemas import REJECT, TWEET, TWEET_COLUMNS, VIEW, ddl
+from tagstream.sources.files import materialize
 
 MASTER = "master_dataset"
 REALTIME_VIEW = "realtime_view"
@@ -214,7 +215,11 @@ class Warehouse:
             kept = current.join(counts.select(*keys), list(keys), "left_anti")
             self.overwrite(table, kept.unionByName(counts.select(*current.columns)))
             return
-        # Touched partitions are few (the time span of one micro-batch).
+        # The counts are read twice below, so unless they are cached (as a micro-batch
+        # is) they are written once first. Touched partitions are few: the hours of one
+        # micro-batch.
+        if not counts.is_cached:
+            counts = materialize(counts)
         touched = [r[0] for r in counts.select(partition).distinct().collect()]
         if not touched:
             return

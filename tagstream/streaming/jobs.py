@@ -113,6 +113,8 @@ def stream_hashtag_updates(messages: DataFrame, wh: TB.Warehouse, checkpoint: st
     running = C.hashtag_count(stream_tokens(messages, cutoff))
 
     def store(batch: DataFrame, batch_id: int) -> None:
+        # Count views hold one row per tag, far fewer than the log, so rewriting the
+        # view with the changed tags replaced stays cheap.
         wh.upsert_view(TB.REALTIME_VIEW, batch)
 
     writer = running.writeStream.outputMode("update").foreachBatch(store)
@@ -178,12 +180,11 @@ def stream_window_counts(
     hour = F.floor(F.unix_seconds("window_start") / 3600).cast("bigint")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        rows = batch.withColumn(WINDOW_PARTITION, hour).persist()
         try:
-            rows = batch.withColumn(WINDOW_PARTITION, hour)
             wh.upsert_view(view, rows, keys=("window_start", "hashtag"), partition=WINDOW_PARTITION)
         finally:
-            batch.unpersist()
+            rows.unpersist()
 
     return _start(counts.writeStream.outputMode("update").foreachBatch(store), checkpoint, trigger)
 
