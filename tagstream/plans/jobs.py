@@ -344,23 +344,23 @@ def refresh_batch_view(wh: TB.Warehouse, as_of_ms: int, horizon: str = X.HORIZON
 
 
 def keep_refreshing(
-    wh: TB.Warehouse, messages_factory, every: str = X.REFRESH, horizon: str = X.HORIZON, rounds=None, clock=time.time
+    wh: TB.Warehouse, messages_factory, every: str = X.REFRESH, horizon: str = X.HORIZON, repeats=None, clock=time.time
 ) -> None:
     """Run the batch layer on a period: archive the log, then refresh the batch view.
 
-    Each round's view is as of the latest multiple of ``every`` since the epoch. Runs in
-    the calling thread for ``rounds`` rounds (forever when None); ``messages_factory``
-    returns the log records to archive in that round.
+    Each refresh is as of the latest multiple of ``every`` since the epoch. Runs in
+    the calling thread for ``repeats`` refreshes (forever when None); ``messages_factory``
+    returns the log records to archive in that refresh.
     """
     period_ms = C.duration_micros(every) // 1000
     done = 0
-    while rounds is None or done < rounds:
+    while repeats is None or done < repeats:
         now_ms = int(clock() * 1000)
         as_of_ms = now_ms - now_ms % period_ms
         archive_log(wh, messages_factory(), f"refresh-{as_of_ms}")
         refresh_batch_view(wh, as_of_ms, horizon)
         done += 1
-        if rounds is None or done < rounds:
+        if repeats is None or done < repeats:
             time.sleep(max(0.0, (as_of_ms + period_ms) / 1000 - clock()))
 
 

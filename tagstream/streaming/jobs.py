@@ -136,19 +136,19 @@ def stream_restart(
     return stream_hashtag_counts(messages_factory(), wh, checkpoint, cutoff=cutoff, on_batch=on_batch, trigger=trigger)
 
 
-def keep_resetting(wh: TB.Warehouse, messages_factory, checkpoint_root: str, period_seconds: float = 180.0, rounds=None):
+def keep_resetting(wh: TB.Warehouse, messages_factory, checkpoint_root: str, period_seconds: float = 180.0, repeats=None):
     """Reset the speed layer every ``period_seconds``, each time from the reset time on.
 
-    Runs in the calling thread until ``rounds`` resets have happened (forever when None)
+    Runs in the calling thread until ``repeats`` resets have happened (forever when None)
     and returns the last running query.
     """
     query, done = None, 0
-    while rounds is None or done < rounds:
+    while repeats is None or done < repeats:
         cutoff = F.current_timestamp()
         now = time.time()
         query = stream_restart(query, wh, messages_factory, f"{checkpoint_root}/reset-{int(now * 1000)}", cutoff)
         done += 1
-        if rounds is None or done < rounds:
+        if repeats is None or done < repeats:
             time.sleep(period_seconds)
     return query
 

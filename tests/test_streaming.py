@@ -67,7 +67,7 @@ def test_running_view_after_each_batch_and_resume(spark, scratch):
     ]
     for k in range(len(BATCHES)):
         _feed(spark, scratch, k + 1, start=k)
-        # Every round restarts from the same checkpoint, so each is also a resume.
+        # Every pass restarts from the same checkpoint, so each is also a resume.
         _counts_once(spark, scratch, wh, f"{scratch}/ck")
         assert _view(wh) == expected[k]
 
@@ -199,7 +199,7 @@ def test_periodic_resets_start_from_each_reset_time(spark, scratch):
     wh.overwrite(TB.REALTIME_VIEW, spark.createDataFrame([("stale", 9)], "hashtag string, count long"))
     # Records were logged in 2024, before any reset made now, so nothing counts.
     query = SJ.keep_resetting(
-        wh, lambda: TP.stream_topic(spark, f"{scratch}/log", files_per_batch=1), f"{scratch}/ck", period_seconds=0.1, rounds=2
+        wh, lambda: TP.stream_topic(spark, f"{scratch}/log", files_per_batch=1), f"{scratch}/ck", period_seconds=0.1, repeats=2
     )
     query.processAllAvailable()
     query.stop()

@@ -84,6 +84,6 @@ def test_periodic_batch_refresh_uses_refresh_boundaries(spark, scratch):
         [tweet_value(tweet_id=1, hashtag="a", created_date=3 * hour), tweet_value(tweet_id=3, hashtag="c", created_date=2 * hour), tweet_value(tweet_id=2, hashtag="b", created_date=5 * hour)],
     )
     # A made-up clock 20 minutes past 05:30 on the first day: the view is as of 05:30.
-    jobs.keep_refreshing(wh, lambda: log, rounds=1, clock=lambda: (5.5 * hour + 20 * 60_000) / 1000)
+    jobs.keep_refreshing(wh, lambda: log, repeats=1, clock=lambda: (5.5 * hour + 20 * 60_000) / 1000)
     assert {r.hashtag: r["count"] for r in wh.table(TB.BATCH_VIEW).collect()} == {"a": 1, "b": 1}
     assert wh.master().count() == 3
