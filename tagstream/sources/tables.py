@@ -9,6 +9,7 @@ rewrites only the days that hold touched tweets, and its joins never shuffle the
 rows.
 """
 
+import threading
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -29,6 +30,7 @@ _DAY_MS = 86_400_000
 
 #: Session setting that makes an overwrite replace only the partitions written.
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+_OVERWRITE_LOCK = threading.Lock()
 
 _SERVING_DDL = "hashtag string, batch_count bigint, realtime_count bigint, count bigint"
 
@@ -113,15 +115,18 @@ class Warehouse:
         self.spark.sql(f"TRUNCATE TABLE {self.name(table)}")
 
     def _insert(self, table: str, rows: DataFrame, dynamic: bool) -> None:
-        # The setting is read from the session that runs the write, which inside a
-        # streaming micro-batch is the stream's own session.
+        # The overwrite mode is a session setting, read from the session that runs the
+        # write (inside a streaming micro-batch, the stream's own session). Writes hold
+        # a lock while they change it, so concurrent writers cannot see each other's
+        # mode.
         conf = rows.sparkSession.conf
-        before = conf.get(_OVERWRITE_MODE, "static")
-        conf.set(_OVERWRITE_MODE, "dynamic" if dynamic else "static")
-        try:
-            rows.write.insertInto(self.name(table), overwrite=True)
-        finally:
-            conf.set(_OVERWRITE_MODE, before)
+        with _OVERWRITE_LOCK:
+            before = conf.get(_OVERWRITE_MODE, "static")
+            conf.set(_OVERWRITE_MODE, "dynamic" if dynamic else "static")
+            try:
+                rows.write.insertInto(self.name(table), overwrite=True)
+            finally:
+                conf.set(_OVERWRITE_MODE, before)
         # A write from a micro-batch's session leaves this session's cached file
         # listing of the table stale.
         self.spark.catalog.refreshTable(self.name(table))
