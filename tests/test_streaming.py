@@ -1,6 +1,7 @@
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import rows, statuses_from_json, topic_from_values, tweet_value
@@ -204,3 +205,28 @@ def test_periodic_resets_start_from_each_reset_time(spark, scratch):
     query.processAllAvailable()
     query.stop()
     assert _view(wh) == {}
+
+
+def _split_at(spark, sf, folder, cuts):
+    """The landed log in log order, cut at the given row positions into files."""
+    table = read_table(spark, sf, "tweet_topic")
+    log = table.orderBy("timestamp", "partition", "offset").collect()
+    os.makedirs(folder, exist_ok=True)
+    bounds = [0, *cuts, len(log)]
+    for i, (a, b) in enumerate(zip(bounds, bounds[1:])):
+        spark.createDataFrame(log[a:b], table.schema).coalesce(1).write.parquet(f"{folder}-tmp/{i}")
+        os.rename(glob.glob(f"{folder}-tmp/{i}/part-*.parquet")[0], f"{folder}/{i:03d}.parquet")
+
+
+@pytest.mark.parametrize("cuts", [[1], [50, 51, 300], [10, 100, 200, 389]])
+def test_stream_counts_equal_batch_counts_for_any_split(spark, sf0001, scratch, cuts):
+    from tagstream.operators import counts as C
+    from tagstream.operators import tags as G
+
+    folder = f"{scratch}/log"
+    _split_at(spark, sf0001, folder, cuts)
+    wh = _warehouse(spark, scratch)
+    stream = TP.stream_topic(spark, folder, files_per_batch=1)
+    SJ.stream_hashtag_counts(stream, wh, f"{scratch}/ck", on_batch=None, trigger=ONCE).awaitTermination()
+    expected = C.hashtag_count(G.message_tokens(read_table(spark, sf0001, "tweet_topic")))
+    assert rows(wh.table(TB.REALTIME_VIEW)) == rows(expected)
