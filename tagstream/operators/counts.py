@@ -218,3 +218,16 @@ def hashtag_trend(window_counts: DataFrame) -> DataFrame:
         previous.cast("bigint").alias("previous"),
         (F.col("count") - previous).cast("bigint").alias("change"),
     )
+
+
+def tag_first_seen(tags: DataFrame) -> DataFrame:
+    """Per tag: earliest creation date, earliest log time and number of occurrences.
+
+    ``tags`` holds ``hashtag``, ``created_date`` and the log ``timestamp``. Partial
+    aggregation keeps a popular tag from landing whole in one task.
+    """
+    return tags.groupBy("hashtag").agg(
+        F.min("created_date").alias("first_created_date"),
+        F.min("timestamp").alias("first_logged"),
+        F.count(F.lit(1)).alias("occurrences"),
+    )

@@ -190,6 +190,11 @@ def hashtag_trend(spark: SparkSession, tables_dir: str, period: str = X.PERIOD)
     return C.hashtag_trend(epoch_hashtag_counts(spark, tables_dir, period))
 
 
+def tag_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each tag first appeared in the log, by creation date and by log time."""
+    return C.tag_first_seen(log_tokens(spark, tables_dir, "created_date", "timestamp"))
+
+
 def window_top_k(spark: SparkSession, tables_dir: str, k: int = X.TOP_K, period: str = X.PERIOD) -> DataFrame:
     """The ``k`` leading tags of every creation-time window."""
     return C.window_top_k(epoch_hashtag_counts(spark, tables_dir, period), k)
