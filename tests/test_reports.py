@@ -1,6 +1,7 @@
 """Every report with reference SQL gives the same rows as DuckDB over the same tables."""
 
 import datetime
+import os
 from collections import Counter
 
 import duckdb
@@ -27,20 +28,45 @@ def _norm(v):
     return v
 
 
-@pytest.fixture(scope="module")
-def duck(sf001):
+def _duck(folder):
     con = duckdb.connect()
     for t in TABLES:
-        con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{sf001}/{t}.parquet'")
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
     return con
 
 
-@pytest.mark.parametrize("name", sorted(ORACLES))
-def test_report_matches_reference_sql(spark, sf001, duck, name):
+@pytest.fixture(scope="module")
+def duck(sf001):
+    return _duck(sf001)
+
+
+@pytest.fixture(scope="module")
+def odd_dir(data_root):
+    # A small copy of the tables with extra nulls, repeated rows and repeated keys.
+    folder = os.path.join(data_root, "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no table copy with odd rows")
+    return folder
+
+
+def _compare(spark, con, folder, name):
     job = getattr(jobs, name, None) or getattr(streams, name)
-    df = job(spark, sf001)
+    df = job(spark, folder)
     got = Counter(tuple(_norm(x) for x in r) for r in df.collect())
-    rel = duck.sql(ORACLES[name])
+    rel = con.sql(ORACLES[name])
     expected = Counter(tuple(_norm(x) for x in r) for r in rel.fetchall())
     assert list(df.columns) == list(rel.columns)
     assert got == expected
+
+
+@pytest.mark.parametrize("name", sorted(ORACLES))
+def test_report_matches_reference_sql(spark, sf001, duck, name):
+    _compare(spark, duck, sf001, name)
+
+
+ODD_CASES = ["tweet_decode", "topic_rejects", "hashtag_count", "master_upsert", "status_flatten", "topic_repeat_report", "serving_view_refresh", "hashtag_ranking"]
+
+
+@pytest.mark.parametrize("name", ODD_CASES)
+def test_report_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
+    _compare(spark, _duck(odd_dir), odd_dir, name)
