@@ -84,3 +84,33 @@ def test_encode_then_decode_is_identity(spark, tweets):
     )
     decoded = D.tweet_decode(messages).select(*TWEET_COLUMNS)
     assert rows(decoded) == rows(df)
+
+
+def test_encoded_messages_equal_compact_json_of_landed_statuses(spark, sf001):
+    import datetime as dt
+    from collections import Counter
+
+    import pyarrow.parquet as pq
+
+    from tagstream.plans import jobs
+
+    got = Counter((r.tweet_id, r.value) for r in jobs.tweet_encode(spark, sf001).collect())
+    expected = Counter()
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    for s in pq.read_table(f"{sf001}/statuses.parquet").to_pylist():
+        if s["lang"] != "en":
+            continue
+        user = s["user"] or {}
+        entities = s["entities"] or {}
+        tags = entities.get("hashtags") or []
+        tweet = {
+            "tweet_id": s["id"],
+            "user_id": user.get("id"),
+            "user_name": user.get("name"),
+            "user_loc": user.get("location"),
+            "content": s["retweeted_status"]["text"] if s["retweeted_status"] is not None else s["text"],
+            "hashtag": ",".join(t["text"] for t in tags if t["text"] is not None),
+            "created_date": (s["created_at"] - epoch) // dt.timedelta(milliseconds=1),
+        }
+        expected[(s["id"], json.dumps(tweet, ensure_ascii=False, separators=(",", ":")))] += 1
+    assert got == expected
