@@ -3,7 +3,6 @@
 from tagstream.functions.columns import (
     created_epoch_millis,
     decode_tweet,
-    epoch_millis_to_timestamp,
     hashtag_lower,
     hashtag_pack,
     hashtag_present,
@@ -16,7 +15,6 @@ from tagstream.functions.columns import (
 __all__ = [
     "created_epoch_millis",
     "decode_tweet",
-    "epoch_millis_to_timestamp",
     "hashtag_lower",
     "hashtag_pack",
     "hashtag_present",

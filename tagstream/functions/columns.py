@@ -45,11 +45,6 @@ def created_epoch_millis(ts="created_at") -> Column:
     return F.unix_millis(_col(ts))
 
 
-def epoch_millis_to_timestamp(ms) -> Column:
-    """Timestamp of an epoch-millisecond count."""
-    return F.timestamp_millis(_col(ms))
-
-
 def valid_utf8_text(value="value") -> Column:
     """Message bytes as a string, or null when they are not valid UTF-8."""
     text = _col(value).cast("string")

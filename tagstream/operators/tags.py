@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagstream.functions import hashtag_lower, hashtag_present, hashtag_tokens
-from tagstream.functions.columns import hashtag_pieces
 from tagstream.operators.decode import decode_fields
 from tagstream.schemas import POSITION, TWEET_COLUMNS
 
@@ -74,7 +73,6 @@ __all__ = [
     "explode_tokens",
     "hashtag_explode",
     "hashtag_lower_column",
-    "hashtag_pieces",
     "hashtag_present_filter",
     "message_tokens",
     "table_tokens",

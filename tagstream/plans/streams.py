@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tagstream.operators import decode as D
 from tagstream.plans import defaults as X
 from tagstream.plans.jobs import _warehouse_with
-from tagstream.schemas import TOPIC_COLUMNS, TWEET_COLUMNS
+from tagstream.schemas import TWEET_COLUMNS
 from tagstream.sources import tables as TB
 from tagstream.sources import topic as TP
 from tagstream.sources.files import new_run_dir, status_source, table_path

@@ -146,8 +146,3 @@ def topic_publish(messages: DataFrame, target: str, segment: str, fmt: str = "pa
         publish_to_kafka(messages, target, dict(options or {}))
     else:
         publish_to_log(messages, target, segment)
-
-
-def seed_log(spark: SparkSession, records: DataFrame, log_dir: str, segment: str = "seed") -> None:
-    """Start a file-backed log from existing records, keeping their positions."""
-    records.select(*TOPIC_COLUMNS).write.mode("overwrite").parquet(f"{log_dir.rstrip('/')}/segment={segment}")

@@ -8,7 +8,7 @@ from helpers import rows, statuses_from_json, topic_from_values, tweet_value
 from tagstream.operators import decode as D
 from tagstream.operators import ingest as I
 from tagstream.operators import merge as M
-from tagstream.schemas import TWEET, TWEET_COLUMNS
+from tagstream.schemas import TWEET_COLUMNS
 from tagstream.sources import tables as TB
 from tagstream.sources import topic as TP
 from tagstream.sources.files import read_table, status_source
