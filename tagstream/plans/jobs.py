@@ -325,10 +325,10 @@ def view_truncate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.table(TB.REALTIME_VIEW)
 
 
-def archive_log(wh: TB.Warehouse, messages: DataFrame, segment: str) -> None:
+def archive_log(wh: TB.Warehouse, messages: DataFrame, segment: str, stable_days: bool = False) -> None:
     """Archive log records: rejects set aside under ``segment``, the rest upserted."""
     wh.write_rejects(D.topic_rejects(messages), segment)
-    wh.upsert_master(D.master_mapping(messages))
+    wh.upsert_master(D.master_mapping(messages), stable_days=stable_days)
 
 
 def archive_topic_batch(spark: SparkSession, tables_dir: str) -> DataFrame:

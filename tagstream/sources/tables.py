@@ -16,8 +16,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagstream.operators.merge import apply_latest, latest_values
-from tagstream.schemas import REJECT, TWEET, TWEET_COLUMNS, VIEW, ddl
+from tagstream.operators.merge import latest_values
+from tagstream.schemas import MASTER_VALUE_COLUMNS, REJECT, TWEET, TWEET_COLUMNS, VIEW, ddl
 from tagstream.sources.files import materialize
 
 MASTER = "master_dataset"
@@ -35,9 +35,17 @@ _OVERWRITE_LOCK = threading.Lock()
 _SERVING_DDL = "hashtag string, batch_count bigint, realtime_count bigint, count bigint"
 
 
+#: Partition of master rows without a creation date; far below any real day.
+UNDATED_DAY = -(2**62)
+
+
 def created_day(created_date="created_date"):
-    """Creation day of a tweet as days since the epoch (UTC); the master partition key."""
-    return F.floor(F.col(created_date) / F.lit(_DAY_MS)).cast("int")
+    """Creation day of a tweet as days since the epoch (UTC); the master partition key.
+
+    Rows without a creation date go to the ``UNDATED_DAY`` partition.
+    """
+    day = F.floor(F.col(created_date) / F.lit(_DAY_MS)).cast("bigint")
+    return F.coalesce(day, F.lit(UNDATED_DAY).cast("bigint"))
 
 
 class Warehouse:
@@ -67,7 +75,7 @@ class Warehouse:
         sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.location}'")
         buckets = self._buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name(MASTER)} ({ddl(TWEET)}, created_day int) "
+            f"CREATE TABLE IF NOT EXISTS {self.name(MASTER)} ({ddl(TWEET)}, created_day bigint) "
             f"USING parquet PARTITIONED BY (created_day) CLUSTERED BY (tweet_id) INTO {buckets} BUCKETS"
         )
         for view in (REALTIME_VIEW, BATCH_VIEW):
@@ -160,30 +168,56 @@ class Warehouse:
         rows = rows.select(*TWEET_COLUMNS, created_day().alias("created_day"))
         self._staged_insert(MASTER, self._by_bucket(rows), dynamic=False)
 
-    def upsert_master(self, changes: DataFrame) -> None:
+    def upsert_master(self, changes: DataFrame, stable_days: bool = False) -> None:
         """Merge master-mapped messages into the stored master table.
 
         Per tweet id, each column takes the latest non-null value, stored rows ranking
         oldest. Only the creation days that hold a touched tweet, before or after the
-        merge, are rewritten; the join on the partition key lets Spark prune every other
-        day from the scan.
+        merge, are rewritten.
+
+        Finding the stored rows of the changed ids reads the tweet-id column of every
+        day, since a tweet may be stored under another creation day than its new
+        messages say. With ``stable_days`` the caller promises that a tweet's creation
+        day never changes; the lookup then reads only the days the changes name (and the
+        rows stored without a date), which keeps frequent small merges, such as stream
+        micro-batches, from scanning the whole archive. Changes without a creation date
+        are still looked up everywhere.
         """
         current = self.table(MASTER)
-        # The merged changes are read three times below; staging them parses the log
+        # The merged changes are read several times below; staging them parses the log
         # once and keeps a retry from parsing it again.
         staged = f"{MASTER}__changes_{uuid.uuid4().hex[:8]}"
         latest_values(changes).write.mode("overwrite").saveAsTable(self.name(staged))
         try:
-            self._upsert_from(current, self.table(staged))
+            self._upsert_from(current, self.table(staged), stable_days)
         finally:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.name(staged)}")
 
-    def _upsert_from(self, current: DataFrame, latest: DataFrame) -> None:
+    def _stored_rows(self, current: DataFrame, latest: DataFrame, stable_days: bool) -> DataFrame:
+        """Stored rows of the changed tweet ids."""
         ids = latest.select("tweet_id")
-        existing = current.join(ids, "tweet_id", "left_semi")
-        merged = apply_latest(existing.select(*TWEET_COLUMNS), latest)
-        old_days = existing.select("tweet_id", F.col("created_day").alias("old_day"), F.lit(True).alias("stored"))
-        updated = merged.withColumn("created_day", created_day()).join(old_days, "tweet_id", "left")
+        if not stable_days:
+            return current.join(ids, "tweet_id", "left_semi")
+        dated = latest.filter(F.col("created_date").isNotNull())
+        # The days a batch of changes names are few (its time span).
+        days = [r[0] for r in dated.select(created_day().alias("d")).distinct().collect()]
+        in_days = F.col("created_day").isin([*days, UNDATED_DAY])
+        found = current.filter(in_days).join(dated.select("tweet_id"), "tweet_id", "left_semi")
+        undated = latest.filter(F.col("created_date").isNull()).select("tweet_id")
+        if undated.isEmpty():
+            return found
+        return found.unionByName(current.join(undated, "tweet_id", "left_semi"))
+
+    def _upsert_from(self, current: DataFrame, latest: DataFrame, stable_days: bool = False) -> None:
+        stored = self._stored_rows(current, latest, stable_days)
+        new, old = latest.alias("n"), stored.alias("o")
+        updated = new.join(old, F.col("n.tweet_id") == F.col("o.tweet_id"), "left").select(
+            F.col("n.tweet_id").alias("tweet_id"),
+            *[F.coalesce(F.col(f"n.{c}"), F.col(f"o.{c}")).alias(c) for c in MASTER_VALUE_COLUMNS],
+            F.col("o.created_day").alias("old_day"),
+            F.col("o.tweet_id").isNotNull().alias("stored"),
+        )
+        updated = updated.withColumn("created_day", created_day())
         # The merged rows of touched tweets are staged: they feed both the choice of days
         # and the rewrite, and the stored table is scanned in full only once, here.
         staged = f"{MASTER}__merged_{uuid.uuid4().hex[:8]}"
@@ -193,19 +227,27 @@ class Warehouse:
             # Touched days are few (the span of the changes), so they are taken to the
             # driver and become a partition filter that prunes every other day at
             # planning time.
-            days = set()
+            days, new_days = set(), set()
             for r in updated.select("created_day", "old_day", "stored").distinct().collect():
                 days.add(r.created_day)
+                new_days.add(r.created_day)
                 if r.stored:
                     days.add(r.old_day)
-            in_days = F.col("created_day").isin(sorted(d for d in days if d is not None))
-            if None in days:
-                in_days = in_days | F.col("created_day").isNull()
-            untouched = current.filter(in_days).join(updated.select("tweet_id"), "tweet_id", "left_anti")
+            untouched = current.filter(F.col("created_day").isin(sorted(days))).join(
+                updated.select("tweet_id"), "tweet_id", "left_anti"
+            )
+            # A dynamic overwrite replaces only the days it writes rows for, so a day
+            # whose every tweet moved to another day is dropped explicitly afterwards.
+            kept_days = {r[0] for r in untouched.select("created_day").distinct().collect()}
+            emptied = days - new_days - kept_days
             rows = untouched.select(*TWEET_COLUMNS, "created_day").unionByName(
                 updated.select(*TWEET_COLUMNS, "created_day")
             )
             self._staged_insert(MASTER, self._by_bucket(rows), dynamic=True)
+            for day in sorted(emptied):
+                self.spark.sql(f"ALTER TABLE {self.name(MASTER)} DROP IF EXISTS PARTITION (created_day = {day})")
+            if emptied:
+                self.spark.catalog.refreshTable(self.name(MASTER))
         finally:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.name(staged)}")
 

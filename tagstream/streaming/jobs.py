@@ -50,18 +50,21 @@ def stream_ingest(statuses: DataFrame, log_dir: str, checkpoint: str, name: str
     return _start(statuses.writeStream.foreachBatch(publish), checkpoint, trigger)
 
 
-def stream_archive(messages: DataFrame, wh: TB.Warehouse, checkpoint: str, name: str = "archive", trigger=None) -> StreamingQuery:
+def stream_archive(
+    messages: DataFrame, wh: TB.Warehouse, checkpoint: str, name: str = "archive", trigger=None, stable_days: bool = False
+) -> StreamingQuery:
     """Continuously archive log records into the master table, rejects set aside.
 
     A bad message is a reject, never an error. The merge is idempotent, so replaying a
-    micro-batch changes nothing.
+    micro-batch changes nothing. ``stable_days`` is passed to the upsert: set it when a
+    tweet's creation day never changes, so that a micro-batch reads only its own days.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             wh.write_rejects(D.topic_rejects(batch), f"{name}-{batch_id:012d}")
-            wh.upsert_master(D.master_mapping(batch))
+            wh.upsert_master(D.master_mapping(batch), stable_days=stable_days)
         finally:
             batch.unpersist()
 

@@ -87,3 +87,28 @@ def test_periodic_batch_refresh_uses_refresh_boundaries(spark, scratch):
     jobs.keep_refreshing(wh, lambda: log, repeats=1, clock=lambda: (5.5 * hour + 20 * 60_000) / 1000)
     assert {r.hashtag: r["count"] for r in wh.table(TB.BATCH_VIEW).collect()} == {"a": 1, "b": 1}
     assert wh.master().count() == 3
+
+
+def test_stable_days_lookup_gives_the_same_table(spark, scratch):
+    stored = [
+        (1, 1, "a", "x", "c", "t", 0 * DAY + 1),
+        (2, 1, "b", "x", "c", "t", 1 * DAY + 2),
+        (3, 1, "c", "x", "c", "t", None),
+        (4, 1, "d", "x", "c", "t", 2 * DAY + 4),
+    ]
+    values = [
+        tweet_value(tweet_id=1, content="new1", created_date=0 * DAY + 1),
+        tweet_value(tweet_id=2, content="new2"),
+        tweet_value(tweet_id=3, content="new3", created_date=3 * DAY),
+        tweet_value(tweet_id=9, content="new9", created_date=5 * DAY),
+    ]
+    results = []
+    for stable in (False, True):
+        wh = TB.new_warehouse(spark, f"{scratch}/{stable}")
+        wh.load_master(spark.createDataFrame(stored, TWEET))
+        wh.upsert_master(D.master_mapping(topic_from_values(spark, values)), stable_days=stable)
+        results.append(rows(wh.master()))
+    assert results[0] == results[1]
+    master = {r[0]: r for r in results[0]}
+    assert master[2][4] == "new2" and master[2][6] == DAY + 2
+    assert master[3][6] == 3 * DAY and len(master) == 5
