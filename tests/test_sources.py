@@ -57,3 +57,13 @@ def test_publish_then_subscribe_round_trip(spark, sf0001, scratch):
     expected = I.status_flatten(I.language_filter(statuses)).select("tweet_id", "hashtag", "created_date")
     assert rows(decoded) == rows(expected)
     assert spark.table("published_log").filter(F.col("key").isNotNull()).count() == 0
+
+
+def test_settings_scale_with_input():
+    from tagstream.session import settings_for
+
+    small = settings_for(total_cores=8, input_bytes=1 << 20)
+    large = settings_for(total_cores=8000, input_bytes=100 << 40)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert int(large["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
+    assert large["spark.sql.session.timeZone"] == "UTC"
