@@ -12,6 +12,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagstream import functions as FN
 from tagstream.operators import counts as C
 from tagstream.operators import decode as D
 from tagstream.operators import ingest as I
@@ -59,23 +60,19 @@ def english_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def retweet_content(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The text each status carries as a tweet."""
-    from tagstream.functions import retweet_text
-
-    return _statuses(spark, tables_dir).select(F.col("id").alias("tweet_id"), retweet_text().alias("content"))
+    return _statuses(spark, tables_dir).select(F.col("id").alias("tweet_id"), FN.retweet_text().alias("content"))
 
 
 def hashtag_pack(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each status's hashtag entities packed into one comma-separated string."""
-    from tagstream.functions import hashtag_pack as pack
-
-    return _statuses(spark, tables_dir).select(F.col("id").alias("tweet_id"), pack().alias("hashtag"))
+    return _statuses(spark, tables_dir).select(F.col("id").alias("tweet_id"), FN.hashtag_pack().alias("hashtag"))
 
 
 def created_epoch_millis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each status's creation time in epoch milliseconds."""
-    from tagstream.functions import created_epoch_millis as millis
-
-    return _statuses(spark, tables_dir).select(F.col("id").alias("tweet_id"), millis().alias("created_date"))
+    return _statuses(spark, tables_dir).select(
+        F.col("id").alias("tweet_id"), FN.created_epoch_millis().alias("created_date")
+    )
 
 
 def tweet_encode(spark: SparkSession, tables_dir: str) -> DataFrame:

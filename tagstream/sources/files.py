@@ -86,8 +86,6 @@ def stream_files(spark: SparkSession, schema, path: str, fmt: str = "parquet", o
 
 def status_source(spark: SparkSession, path: str, streaming: bool = False, fmt: str = "parquet", options=None) -> DataFrame:
     """Landed nested statuses (Parquet or JSON lines) with the fixed status schema."""
-    from tagstream.schemas import STATUS
-
     if streaming:
         return stream_files(spark, STATUS, path, fmt, options)
     return spark.read.schema(STATUS).options(**dict(options or {})).format(fmt).load(path)
