@@ -287,7 +287,11 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
 
 
-def new_warehouse(spark: SparkSession, run_dir: str) -> Warehouse:
-    """A fresh, empty warehouse under a run folder, with a unique database name."""
+def new_warehouse(spark: SparkSession, run_dir: str, buckets=None) -> Warehouse:
+    """A fresh, empty warehouse under a run folder, with a unique database name.
+
+    Unless given, the master table gets one bucket per core of the cluster.
+    """
     database = f"tagstream_{uuid.uuid4().hex[:12]}"
-    return Warehouse(spark, database, f"{run_dir}/warehouse").create(recover=False)
+    buckets = buckets or spark.sparkContext.defaultParallelism
+    return Warehouse(spark, database, f"{run_dir}/warehouse", buckets=buckets).create(recover=False)
