@@ -20,6 +20,11 @@ from tagstream.streaming import jobs as SJ
 _ONCE = {"availableNow": True}
 
 
+def _cores(spark: SparkSession) -> int:
+    """State partitions of a run-to-completion stream: one per core of the cluster."""
+    return spark.sparkContext.defaultParallelism
+
+
 def _log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TP.stream_topic(spark, table_path(tables_dir, "tweet_topic"))
 
@@ -48,14 +53,20 @@ def realtime_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The realtime view after the speed layer has counted the whole log."""
     run = new_run_dir(spark, "realtime")
     wh = TB.new_warehouse(spark, run)
-    _run(SJ.stream_hashtag_counts(_log_stream(spark, tables_dir), wh, f"{run}/checkpoints/counts", trigger=_ONCE))
+    query = SJ.stream_hashtag_counts(
+        _log_stream(spark, tables_dir), wh, f"{run}/checkpoints/counts", trigger=_ONCE, state_partitions=_cores(spark)
+    )
+    _run(query)
     return wh.table(TB.REALTIME_VIEW)
 
 
 def realtime_counts_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored realtime view after writing only changed running counts into it."""
     run, wh = _warehouse_with(spark, tables_dir, "realtime-update", TB.REALTIME_VIEW)
-    _run(SJ.stream_hashtag_updates(_log_stream(spark, tables_dir), wh, f"{run}/checkpoints/updates", trigger=_ONCE))
+    query = SJ.stream_hashtag_updates(
+        _log_stream(spark, tables_dir), wh, f"{run}/checkpoints/updates", trigger=_ONCE, state_partitions=_cores(spark)
+    )
+    _run(query)
     return wh.table(TB.REALTIME_VIEW)
 
 
@@ -63,12 +74,13 @@ def realtime_reset_restart(spark: SparkSession, tables_dir: str, cutoff=X.CUTOFF
     """The realtime view after a reset at ``cutoff``: only records logged from then on count."""
     run, wh = _warehouse_with(spark, tables_dir, "realtime-reset", TB.REALTIME_VIEW)
     before = SJ.stream_hashtag_counts(
-        _log_stream(spark, tables_dir), wh, f"{run}/checkpoints/before", on_batch=None, trigger=_ONCE
+        _log_stream(spark, tables_dir), wh, f"{run}/checkpoints/before", on_batch=None, trigger=_ONCE,
+        state_partitions=_cores(spark),
     )
     _run(before)
     after = SJ.stream_restart(
         before, wh, lambda: _log_stream(spark, tables_dir), f"{run}/checkpoints/after", F.lit(cutoff).cast("timestamp"),
-        trigger=_ONCE, on_batch=None,
+        trigger=_ONCE, on_batch=None, state_partitions=_cores(spark),
     )
     _run(after)
     return wh.table(TB.REALTIME_VIEW)
@@ -78,7 +90,10 @@ def stream_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Three-minute creation-time window counts kept by a stream over the log."""
     run = new_run_dir(spark, "window-stream")
     wh = TB.new_warehouse(spark, run)
-    _run(SJ.stream_window_counts(_log_stream(spark, tables_dir), wh, f"{run}/checkpoints/windows", trigger=_ONCE))
+    query = SJ.stream_window_counts(
+        _log_stream(spark, tables_dir), wh, f"{run}/checkpoints/windows", trigger=_ONCE, state_partitions=_cores(spark)
+    )
+    _run(query)
     return wh.table(SJ.WINDOW_VIEW).drop(SJ.WINDOW_PARTITION)
 
 
@@ -88,7 +103,7 @@ def stream_sliding_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = TB.new_warehouse(spark, run)
     query = SJ.stream_window_counts(
         _log_stream(spark, tables_dir), wh, f"{run}/checkpoints/sliding",
-        duration=X.HORIZON, slide=X.REFRESH, view=SJ.SLIDING_VIEW, trigger=_ONCE,
+        duration=X.HORIZON, slide=X.REFRESH, view=SJ.SLIDING_VIEW, trigger=_ONCE, state_partitions=_cores(spark),
     )
     _run(query)
     return wh.table(SJ.SLIDING_VIEW).drop(SJ.WINDOW_PARTITION)
@@ -98,5 +113,8 @@ def epoch_hashtag_counts_watermark(spark: SparkSession, tables_dir: str) -> Data
     """Closed three-minute windows of a stream with a three-minute lateness limit."""
     run = new_run_dir(spark, "closed-windows")
     out = f"{run}/closed_windows"
-    _run(SJ.stream_closed_windows(_log_stream(spark, tables_dir), out, f"{run}/checkpoints/closed", trigger=_ONCE))
+    query = SJ.stream_closed_windows(
+        _log_stream(spark, tables_dir), out, f"{run}/checkpoints/closed", trigger=_ONCE, state_partitions=_cores(spark)
+    )
+    _run(query)
     return spark.read.schema("window_start timestamp, window_end timestamp, hashtag string, count bigint").parquet(out)

@@ -6,6 +6,7 @@ micro-batch harmless: a log segment or rejects segment named by the batch id is
 overwritten, and the upserts are idempotent.
 """
 
+import threading
 import time
 
 from pyspark.sql import DataFrame
@@ -27,13 +28,33 @@ _WINDOW_DDL = "window_start timestamp, window_end timestamp, hashtag string, cou
 WINDOW_PARTITION = "window_hour"
 
 
-def _start(writer, checkpoint: str, trigger=None, name=None) -> StreamingQuery:
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_START_LOCK = threading.Lock()
+
+
+def _start(writer, checkpoint: str, trigger=None, name=None, state_partitions=None, session=None) -> StreamingQuery:
+    """Start a query; ``state_partitions`` fixes its number of state partitions.
+
+    A stateful query keeps as many state partitions as the session's shuffle
+    partitions when it first starts (later restarts take the number from the
+    checkpoint). The query captures the session's settings when it starts, so the
+    setting is changed only around the start.
+    """
     writer = writer.option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     if trigger:
         writer = writer.trigger(**trigger)
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    conf = session.conf
+    with _START_LOCK:
+        before = conf.get(_SHUFFLE_PARTITIONS)
+        conf.set(_SHUFFLE_PARTITIONS, str(state_partitions))
+        try:
+            return writer.start()
+        finally:
+            conf.set(_SHUFFLE_PARTITIONS, before)
 
 
 def stream_ingest(statuses: DataFrame, log_dir: str, checkpoint: str, name: str = "ingest", trigger=None) -> StreamingQuery:
@@ -85,7 +106,13 @@ def show_leaders(counts: DataFrame, batch_id: int, k: int = C.TOP_K) -> None:
 
 
 def stream_hashtag_counts(
-    messages: DataFrame, wh: TB.Warehouse, checkpoint: str, cutoff=None, on_batch=show_leaders, trigger=None
+    messages: DataFrame,
+    wh: TB.Warehouse,
+    checkpoint: str,
+    cutoff=None,
+    on_batch=show_leaders,
+    trigger=None,
+    state_partitions=None,
 ) -> StreamingQuery:
     """Speed layer: running counts per tag, the whole result stored after every micro-batch.
 
@@ -104,10 +131,12 @@ def stream_hashtag_counts(
             batch.unpersist()
 
     writer = running.writeStream.outputMode("complete").foreachBatch(store)
-    return _start(writer, checkpoint, trigger)
+    return _start(writer, checkpoint, trigger, state_partitions=state_partitions, session=messages.sparkSession)
 
 
-def stream_hashtag_updates(messages: DataFrame, wh: TB.Warehouse, checkpoint: str, cutoff=None, trigger=None) -> StreamingQuery:
+def stream_hashtag_updates(
+    messages: DataFrame, wh: TB.Warehouse, checkpoint: str, cutoff=None, trigger=None, state_partitions=None
+) -> StreamingQuery:
     """Speed layer for many tags: only the tags a micro-batch changed are written.
 
     Update mode emits the new running count of each tag seen in the batch; they replace
@@ -121,11 +150,18 @@ def stream_hashtag_updates(messages: DataFrame, wh: TB.Warehouse, checkpoint: st
         wh.upsert_view(TB.REALTIME_VIEW, batch)
 
     writer = running.writeStream.outputMode("update").foreachBatch(store)
-    return _start(writer, checkpoint, trigger)
+    return _start(writer, checkpoint, trigger, state_partitions=state_partitions, session=messages.sparkSession)
 
 
 def stream_restart(
-    query, wh: TB.Warehouse, messages_factory, checkpoint: str, cutoff, trigger=None, on_batch=show_leaders
+    query,
+    wh: TB.Warehouse,
+    messages_factory,
+    checkpoint: str,
+    cutoff,
+    trigger=None,
+    on_batch=show_leaders,
+    state_partitions=None,
 ) -> StreamingQuery:
     """Reset the speed layer: stop counting, empty the view, count again from ``cutoff``.
 
@@ -136,7 +172,9 @@ def stream_restart(
     if query is not None:
         query.stop()
     wh.truncate(TB.REALTIME_VIEW)
-    return stream_hashtag_counts(messages_factory(), wh, checkpoint, cutoff=cutoff, on_batch=on_batch, trigger=trigger)
+    return stream_hashtag_counts(
+        messages_factory(), wh, checkpoint, cutoff=cutoff, on_batch=on_batch, trigger=trigger, state_partitions=state_partitions
+    )
 
 
 def keep_resetting(wh: TB.Warehouse, messages_factory, checkpoint_root: str, period_seconds: float = 180.0, repeats=None):
@@ -170,7 +208,14 @@ def _windowed_counts(messages: DataFrame, duration: str, slide=None, watermark=N
 
 
 def stream_window_counts(
-    messages: DataFrame, wh: TB.Warehouse, checkpoint: str, duration: str = C.PERIOD, slide=None, view: str = WINDOW_VIEW, trigger=None
+    messages: DataFrame,
+    wh: TB.Warehouse,
+    checkpoint: str,
+    duration: str = C.PERIOD,
+    slide=None,
+    view: str = WINDOW_VIEW,
+    trigger=None,
+    state_partitions=None,
 ) -> StreamingQuery:
     """Creation-time window counts per tag, kept for every window with no lateness limit.
 
@@ -189,11 +234,18 @@ def stream_window_counts(
         finally:
             rows.unpersist()
 
-    return _start(counts.writeStream.outputMode("update").foreachBatch(store), checkpoint, trigger)
+    writer = counts.writeStream.outputMode("update").foreachBatch(store)
+    return _start(writer, checkpoint, trigger, state_partitions=state_partitions, session=messages.sparkSession)
 
 
 def stream_closed_windows(
-    messages: DataFrame, out_dir: str, checkpoint: str, duration: str = C.PERIOD, lateness: str = C.PERIOD, trigger=None
+    messages: DataFrame,
+    out_dir: str,
+    checkpoint: str,
+    duration: str = C.PERIOD,
+    lateness: str = C.PERIOD,
+    trigger=None,
+    state_partitions=None,
 ) -> StreamingQuery:
     """Window counts with a lateness limit, each window written once when it closes.
 
@@ -202,4 +254,4 @@ def stream_closed_windows(
     """
     counts = _windowed_counts(messages, duration, watermark=lateness)
     writer = counts.writeStream.outputMode("append").format("parquet").option("path", out_dir)
-    return _start(writer, checkpoint, trigger)
+    return _start(writer, checkpoint, trigger, state_partitions=state_partitions, session=messages.sparkSession)
