@@ -230,3 +230,15 @@ def test_stream_counts_equal_batch_counts_for_any_split(spark, sf0001, scratch,
     SJ.stream_hashtag_counts(stream, wh, f"{scratch}/ck", on_batch=None, trigger=ONCE).awaitTermination()
     expected = C.hashtag_count(G.message_tokens(read_table(spark, sf0001, "tweet_topic")))
     assert rows(wh.table(TB.REALTIME_VIEW)) == rows(expected)
+
+
+def test_state_partitions_are_fixed_at_first_start(spark, scratch):
+    wh = _warehouse(spark, scratch)
+    _feed(spark, scratch, 2)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    stream = TP.stream_topic(spark, f"{scratch}/log", files_per_batch=1)
+    query = SJ.stream_hashtag_counts(stream, wh, f"{scratch}/ck", on_batch=None, trigger=ONCE, state_partitions=3)
+    query.awaitTermination()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert len(glob.glob(f"{scratch}/ck/state/0/[0-9]*")) == 3
+    assert _view(wh) == {"a": 2, "b": 3, "c": 1}
