@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tagstream.llm import language, packing, quality, sharding, toxicity, url_filter
+from tagstream.llm import decontaminate, language, licenses, packing, quality, secrets, sharding, similar, toxicity, url_filter
 from tagstream.llm.text import id_remainder
 from tagstream.sources.files import table_path
 
@@ -35,8 +35,12 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2048 tokens."""
-    pieces = packing.token_pieces(_table(spark, tables_dir, "documents"), _vocabulary(), 2048)
-    packed = packing.pack(pieces, 2048)
+    return pack_documents(_table(spark, tables_dir, "documents"))
+
+
+def pack_documents(docs: DataFrame, capacity: int = 2048) -> DataFrame:
+    """Pieces of ``docs`` with their place in sequences of ``capacity`` tokens."""
+    packed = packing.pack(packing.token_pieces(docs, _vocabulary(), capacity), capacity)
     return packed.withColumn("length", F.col("length").cast("long"))
 
 
@@ -64,12 +68,12 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's toxicity, learned from labelled documents outside the held-out third."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     held_out = id_remainder(F.col("doc_id"), 3) == 1
-    model = toxicity.fit_toxicity(_labelled(docs.where(~held_out), _table(spark, tables_dir, "labels")))
+    model = toxicity.fit_toxicity(labelled_texts(docs.where(~held_out), _table(spark, tables_dir, "labels")))
     scored = toxicity.score_toxicity(docs.withColumn("held_out", held_out), model, "score")
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 
-def _labelled(docs: DataFrame, labels: DataFrame, max_rows: int = 40_000) -> DataFrame:
+def labelled_texts(docs: DataFrame, labels: DataFrame, max_rows: int = 40_000) -> DataFrame:
     """Texts with their toxicity label, for at most ``max_rows`` labels chosen by hash."""
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").select("doc_id", "toxic").dropDuplicates(["doc_id"])
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
@@ -83,3 +87,31 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     langs, log_shares = language.fit_languages(docs.where(~held_out))
     judged = language.predict_languages(docs.drop("lang").withColumn("held_out", held_out), langs, log_shares)
     return judged.select("doc_id", "held_out", "lang_pred", "score")
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every licence notice in the documents: which one, how much of it, and where."""
+    found = licenses.find_licenses(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return found.drop("text")
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in each document: counts by pattern, a digest of these, and all spans."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = secrets.find_secrets(docs, secrets.fit_tagger(docs)).drop("text")
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = {f"n_{k}": F.size(F.filter("secrets", lambda s: s["kind"] == k)).cast("long") for k in secrets.PATTERNS}
+    base = F.filter("secrets", lambda s: s["kind"] != secrets.LEARNED)
+    return found.withColumns({**counts, "base_sha256": F.sha2(joined(base), 256), "spans": joined(F.col("secrets"))}).drop("secrets")
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to, by four-word shingles."""
+    found = similar.similar_groups(_table(spark, tables_dir, "documents"), size=4, percent=85)
+    return found.select("doc_id", "n_shingles", "component_id")
+
+
+def benchmark_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents quote which benchmark items, and where."""
+    found = decontaminate.find_quotes(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    return found.drop("row")

@@ -20,17 +20,33 @@ _WORD = re.compile(r"[^\W\d_]{3,}")
 STARTS = (4, 5)
 
 
-def term_buckets(text: str, seen: dict) -> np.ndarray:
-    """Distinct buckets of a text's words and word starts; ``seen`` keeps those of known words."""
-    found = set()
-    for word in set(_WORD.findall(text.lower())):
-        if word not in seen:
-            if len(seen) >= 1 << 19:
-                seen.clear()
-            terms = [word + "$", *(word[:n] for n in STARTS if len(word) >= n)]
-            seen[word] = [crc32(term.encode("utf-8", "surrogatepass")) % BUCKETS for term in terms]
-        found.update(seen[word])
-    return np.fromiter(found, np.int64, len(found))
+class Terms:
+    """Reads the distinct term buckets of a text: its words and word starts.
+
+    With ``chosen`` (sorted), gives positions in it and leaves out all other terms. Words met
+    before are remembered, up to a fixed number.
+    """
+
+    def __init__(self, chosen: np.ndarray | None = None, remember: int = 1 << 19):
+        self.place = None if chosen is None else {int(b): i for i, b in enumerate(chosen)}
+        self.seen, self.remember = {}, remember
+
+    def of_word(self, word: str) -> tuple:
+        terms = [word + "$", *(word[:n] for n in STARTS if len(word) >= n)]
+        found = (crc32(term.encode("utf-8", "surrogatepass")) % BUCKETS for term in terms)
+        return tuple(found if self.place is None else (self.place[b] for b in found if b in self.place))
+
+    def __call__(self, text: str) -> np.ndarray:
+        seen, found = self.seen, set()
+        if len(seen) >= self.remember:
+            seen.clear()
+        for word in set(_WORD.findall(text.lower())):
+            terms = seen.get(word)
+            if terms is None:
+                terms = seen[word] = self.of_word(word)
+            if terms:
+                found.update(terms)
+        return np.array(sorted(found), np.int64)
 
 
 @dataclass
@@ -42,9 +58,8 @@ class FactorizationMachine:
     vectors: np.ndarray
     constant: float
 
-    def probability(self, terms: np.ndarray) -> float:
-        """Probability of the label for a text with the given distinct buckets."""
-        at = np.flatnonzero(np.isin(self.buckets, terms, assume_unique=True))
+    def probability(self, at: np.ndarray) -> float:
+        """Probability of the label for a text with the terms at these positions of ``buckets``."""
         v = self.vectors[at]
         pairs = 0.5 * float((v.sum(axis=0) ** 2 - (v**2).sum(axis=0)).sum())
         logit = self.constant + float(self.weights[at].sum()) + pairs
@@ -52,7 +67,7 @@ class FactorizationMachine:
 
 
 def fit_toxicity(
-    labelled: DataFrame, max_rows: int = 40_000, max_terms: int = 4_096, rank: int = 4, steps: int = 400
+    labelled: DataFrame, max_rows: int = 40_000, max_terms: int = 4_096, rank: int = 4, steps: int = 200
 ) -> FactorizationMachine:
     """Learn from ``labelled``: ``text`` and ``toxic`` (0 or 1), at most about ``max_rows`` rows.
 
@@ -67,10 +82,10 @@ def fit_toxicity(
     sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)))
 
     def count(batches):
-        seen, totals = {}, np.zeros((2, BUCKETS), np.int64)
+        terms, totals = Terms(), np.zeros((2, BUCKETS), np.int64)
         for batch in batches:
             for text, toxic in zip(batch["text"], batch["toxic"]):
-                totals[toxic, term_buckets(text, seen)] += 1
+                totals[toxic, terms(text)] += 1
         at = np.flatnonzero(totals.sum(axis=0))
         yield pd.DataFrame({"bucket": at, "clean": totals[0, at], "toxic": totals[1, at]})
 
@@ -83,10 +98,9 @@ def fit_toxicity(
     buckets = np.sort(np.array([r["bucket"] for r in best.limit(max_terms).collect()], np.int64))
 
     def keep(batches):
-        seen = {}
+        terms = Terms(buckets)
         for batch in batches:
-            terms = [np.flatnonzero(np.isin(buckets, term_buckets(t, seen), assume_unique=True)) for t in batch["text"]]
-            yield pd.DataFrame({"terms": terms, "toxic": batch["toxic"]})
+            yield pd.DataFrame({"terms": [terms(t) for t in batch["text"]], "toxic": batch["toxic"]})
 
     rows = sample.mapInPandas(keep, "terms array<int>, toxic int").toPandas()
     return _descend(buckets, list(rows["terms"]), rows["toxic"].to_numpy(float), rank, steps)
@@ -127,8 +141,8 @@ def score_toxicity(docs: DataFrame, model: FactorizationMachine, column: str = "
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        seen = {}
+        terms = Terms(held.value.buckets)
         for texts in batches:
-            yield pd.Series([held.value.probability(term_buckets(t or "", seen)) for t in texts], dtype="float64")
+            yield pd.Series([held.value.probability(terms(t or "")) for t in texts], dtype="float64")
 
     return docs.withColumn(column, score("text"))
