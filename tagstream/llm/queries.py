@@ -73,7 +73,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, max_rows: int = 40_000) -> DataFrame:
+def labelled_texts(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> DataFrame:
     """Texts with their toxicity label, for at most ``max_rows`` labels chosen by hash."""
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").select("doc_id", "toxic").dropDuplicates(["doc_id"])
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)

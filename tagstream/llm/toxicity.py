@@ -67,7 +67,7 @@ class FactorizationMachine:
 
 
 def fit_toxicity(
-    labelled: DataFrame, max_rows: int = 40_000, max_terms: int = 4_096, rank: int = 4, steps: int = 200
+    labelled: DataFrame, max_rows: int = 20_000, max_terms: int = 2_048, rank: int = 4, steps: int = 200
 ) -> FactorizationMachine:
     """Learn from ``labelled``: ``text`` and ``toxic`` (0 or 1), at most about ``max_rows`` rows.
 
@@ -94,7 +94,7 @@ def fit_toxicity(
     clean, toxic = (float(max(1, sizes.get(label, 0) * share)) for label in (0, 1))
     expected = (F.col("clean") + F.col("toxic")) * toxic / (clean + toxic)
     surprise = (F.abs(F.col("toxic") - expected) - 0.5) / F.sqrt(expected)
-    best = counts.where(F.col("clean") + F.col("toxic") >= 3).where(surprise > 3).orderBy(surprise.desc(), "bucket")
+    best = counts.where(F.col("clean") + F.col("toxic") >= 3).where(surprise > 6).orderBy(surprise.desc(), "bucket")
     buckets = np.sort(np.array([r["bucket"] for r in best.limit(max_terms).collect()], np.int64))
 
     def keep(batches):
