@@ -25,11 +25,14 @@ COUNTERS = 1 << 18
 #: Most shared shingles that are asked for.
 MOST_SHARED = 3
 #: Texts that share a shingle are paired up to this many; beyond it they go to one family.
-PAIRED = 6
+PAIRED = 24
 #: Verifying a candidate costs about as much as this many lookups.
 VERIFY_COST = 8
 #: Shingles of a block of texts that are compared in one task.
-BLOCK = 300_000
+BLOCK = 800_000
+
+#: Up to this many row hashes (about 60 MB) are broadcast to leave out texts without a family early.
+BROADCAST_ROWS = 2_000_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BACK = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -127,8 +130,9 @@ def families(texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Texts that may be similar: ``key``, set size ``n`` and ``family``, whose members need comparing."""
     listed = prefixes(texts, size, percent)
     shared = listed.groupBy("token").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first < last")
-    listed = materialize(listed.join(shared.select("token", "first"), "token").distinct())
-    listed = listed.join(listed.groupBy("token").agg(F.count(F.lit(1)).alias("held")), "token")
+    listed = materialize(listed.join(shared.select("token"), "token").distinct())
+    held = listed.groupBy("token").agg(F.count(F.lit(1)).alias("held"), F.min("key").alias("first"))
+    listed = listed.join(held, "token")
 
     def cost(k):
         lookups = F.sum(F.when(F.col("level") <= k, F.col("held")).otherwise(0))
@@ -137,7 +141,7 @@ def families(texts: DataFrame, size: int, percent: int) -> DataFrame:
         return F.when(possible, F.struct((lookups * (1 + VERIFY_COST / k)).alias("cost"), F.lit(k).alias("k")))
 
     chosen = listed.groupBy("key").agg(F.least(*[cost(k) for k in range(1, MOST_SHARED + 1)])["k"].alias("k"))
-    listed = materialize(listed.join(chosen, "key").where("level <= k"))
+    listed = listed.join(chosen, "key").where("level <= k")
 
     few = listed.where(F.col("held") <= PAIRED)
     a, b = few.alias("a"), few.alias("b")
@@ -197,7 +201,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     measured = materialize(texts.select("doc_id", "row", measure("text").alias("m")).select("doc_id", "row", "m.*"))
     firsts = measured.where("n_shingles > 0").groupBy("key").agg(F.min("row").alias("row"), F.min("doc_id").alias("least_id"))
     member = materialize(families(texts, size, percent))
-    load = member.groupBy("family").agg(F.ceil(F.sum(F.greatest("n", F.lit(256))) / BLOCK).cast("int").alias("blocks"), F.sum("n").alias("load"))
+    load = member.groupBy("family").agg(F.ceil(F.sum(F.greatest("n", F.lit(512))) / BLOCK).cast("int").alias("blocks"), F.sum("n").alias("load"))
     bins = 1 + int((load.agg(F.sum("load")).first()[0] or 0) // BLOCK)
     # Small families share a task; a large one meets block by block, each pair of blocks in a task.
     member = member.join(load.where("blocks > 1").select("family", "blocks"), "family", "left")
@@ -206,7 +210,11 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     meets = F.transform(others, lambda i: F.struct(F.col("family").alias("bin"), F.least("own", i).alias("i"), F.greatest("own", i).alias("j")))
     alone = F.array(F.struct(F.pmod(F.xxhash64("family"), F.lit(bins)).alias("bin"), F.lit(-1).alias("i"), F.lit(-1).alias("j")))
     member = member.withColumn("own", own).withColumn("meets", F.when(F.col("blocks").isNull(), alone).otherwise(meets))
-    sent = texts.select("row", "text").join(member.join(firsts, "key").select("row", "family", "meets"), "row")
+    member = materialize(member.join(firsts, "key").select("row", "family", "meets"))
+    needed = texts.select("row", "text")
+    if member.count() <= BROADCAST_ROWS:
+        needed = needed.join(F.broadcast(member.select("row")), "row", "left_semi")
+    sent = needed.join(member, "row")
     sent = sent.select(F.explode("meets").alias("m"), "family", "text").select("m.*", "family", "text")
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
