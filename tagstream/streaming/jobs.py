@@ -8,6 +8,7 @@ overwritten, and the upserts are idempotent.
 
 import threading
 import time
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -185,9 +186,10 @@ def keep_resetting(wh: TB.Warehouse, messages_factory, checkpoint_root: str, per
     """
     query, done = None, 0
     while repeats is None or done < repeats:
-        cutoff = F.current_timestamp()
-        now = time.time()
-        query = stream_restart(query, wh, messages_factory, f"{checkpoint_root}/reset-{int(now * 1000)}", cutoff)
+        # A fixed time: a running stream would evaluate a "now" expression anew in every micro-batch.
+        cutoff = datetime.now(timezone.utc)
+        checkpoint = f"{checkpoint_root}/reset-{int(cutoff.timestamp() * 1000)}"
+        query = stream_restart(query, wh, messages_factory, checkpoint, cutoff)
         done += 1
         if repeats is None or done < repeats:
             time.sleep(period_seconds)

@@ -1,5 +1,6 @@
 import glob
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -194,17 +195,21 @@ def test_published_batch_continues_offsets(spark, scratch):
     assert records.select("key").distinct().collect()[0].key is None
 
 
-def test_periodic_resets_start_from_each_reset_time(spark, scratch):
+def test_periodic_resets_count_what_is_logged_after_them(spark, scratch):
     wh = _warehouse(spark, scratch)
     _feed(spark, scratch, 5)
     wh.overwrite(TB.REALTIME_VIEW, spark.createDataFrame([("stale", 9)], "hashtag string, count long"))
-    # Records were logged in 2024, before any reset made now, so nothing counts.
-    query = SJ.keep_resetting(
-        wh, lambda: TP.stream_topic(spark, f"{scratch}/log", files_per_batch=1), f"{scratch}/ck", period_seconds=0.1, repeats=2
-    )
+    source = lambda: TP.stream_topic(spark, f"{scratch}/log", files_per_batch=1)
+    query = SJ.keep_resetting(wh, source, f"{scratch}/ck", period_seconds=0.1, repeats=2)
     query.processAllAvailable()
-    query.stop()
+    # The first records were logged in 2024, before any reset made now.
     assert _view(wh) == {}
+    later = topic_from_values(spark, [tweet_value(tweet_id=1, hashtag="New,new")], start_ms=int(time.time() * 1000) + 2000)
+    later.write.mode("append").parquet(f"{scratch}/log")
+    time.sleep(3)
+    query.processAllAvailable()
+    query.stop()
+    assert _view(wh) == {"new": 2}
 
 
 def _split_at(spark, sf, folder, cuts):
