@@ -73,9 +73,14 @@ def hashtag_top_k(counts: DataFrame, k: int = TOP_K) -> DataFrame:
     )
 
 
+#: Creation dates from year 1 to 9999, with a day of room for windows at either end.
+FIRST_MS, LAST_MS = -62_135_510_400_000, 253_402_214_400_000
+
+
 def event_time(created_date: str = "created_date"):
-    """Event time of a tweet from its epoch-millisecond creation date."""
-    return F.timestamp_millis(F.col(created_date))
+    """Event time of a tweet from its epoch-millisecond creation date; null outside years 1 to 9999."""
+    created = F.col(created_date)
+    return F.when(created.between(FIRST_MS, LAST_MS), F.timestamp_millis(created))
 
 
 def epoch_hashtag_counts(tags: DataFrame, period: str = PERIOD, time_col=None) -> DataFrame:

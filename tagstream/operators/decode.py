@@ -12,6 +12,21 @@ REASON_MALFORMED = "malformed"
 REASON_NO_ID = "no tweet_id"
 
 
+#: Only standard JSON counts.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def one_object(value, schema: T.StructType):
+    """An array with the struct of a value that is one complete JSON object, else with a null.
+
+    The value is parsed once, as the only element of a list: text around the object, or a
+    second one, breaks the list or makes it longer.
+    """
+    listed = F.concat(F.lit("["), valid_utf8_text(value), F.lit("]"))
+    parsed = F.from_json(listed, T.ArrayType(schema), STRICT)
+    return F.transform(F.array(parsed), lambda found: F.when(F.size(found) == 1, found[0]))
+
+
 def decode_fields(messages: DataFrame, fields=TWEET_COLUMNS, keep=()) -> DataFrame:
     """The named tweet fields of each message value, next to the ``keep`` log columns.
 
@@ -20,8 +35,7 @@ def decode_fields(messages: DataFrame, fields=TWEET_COLUMNS, keep=()) -> DataFra
     instead of being pushed below it as second copies of the parse.
     """
     schema = T.StructType([f for f in TWEET.fields if f.name in set(fields)])
-    parsed = F.from_json(valid_utf8_text("value"), schema)
-    return messages.select(*keep, F.inline(F.array(parsed)))
+    return messages.select(*keep, F.inline(one_object("value", schema)))
 
 
 def tweet_decode(messages: DataFrame, keep=("timestamp",)) -> DataFrame:
@@ -45,8 +59,7 @@ def master_mapping(messages: DataFrame, mapping=None) -> DataFrame:
     for column, field in fields.items():
         message_fields.setdefault(field, types[column])
     schema = T.StructType([T.StructField(name, kind) for name, kind in message_fields.items()])
-    parsed = F.from_json(valid_utf8_text("value"), schema).alias("m")
-    decoded = messages.select(*POSITION, "timestamp", F.inline(F.array(parsed)))
+    decoded = messages.select(*POSITION, "timestamp", F.inline(one_object("value", schema)))
     rows = decoded.select(*POSITION, "timestamp", *[F.col(f"`{f}`").alias(c) for c, f in fields.items()])
     return rows.filter(F.col("tweet_id").isNotNull())
 
@@ -58,11 +71,11 @@ def reject_reason(value="value", tweet_id="tweet_id"):
     a missing, null or non-64-bit-integer tweet id. The object test runs only for
     messages without an id, so accepted messages are parsed once.
     """
-    text = valid_utf8_text(value)
+    any_object = one_object(value, T.StructType([T.StructField("tweet_id", T.StringType())]))
     return (
         F.when(F.col(value).isNull(), F.lit(REASON_NULL))
         .when(F.col(tweet_id).isNotNull(), F.lit(None))
-        .when(F.json_object_keys(text).isNull(), F.lit(REASON_MALFORMED))
+        .when(any_object[0].isNull(), F.lit(REASON_MALFORMED))
         .otherwise(F.lit(REASON_NO_ID))
     )
 

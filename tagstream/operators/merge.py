@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tagstream.functions import hashtag_lower
 from tagstream.schemas import MASTER_VALUE_COLUMNS, TWEET_COLUMNS
-from tagstream.sources.files import materialize
 
 #: Order of a message in the log: later log time wins, then partition, then offset.
 LOG_ORDER = ("timestamp", "partition", "offset")
@@ -27,33 +26,18 @@ def latest_values(changes: DataFrame, order_cols=LOG_ORDER) -> DataFrame:
     )
 
 
-def apply_latest(existing: DataFrame, latest: DataFrame) -> DataFrame:
-    """Stored rows overlaid with per-column latest values; null never erases a value."""
-    new, old = latest.alias("n"), existing.alias("o")
-    return new.join(old, F.col("n.tweet_id") == F.col("o.tweet_id"), "left").select(
-        F.col("n.tweet_id").alias("tweet_id"),
-        *[F.coalesce(F.col(f"n.{c}"), F.col(f"o.{c}")).alias(c) for c in MASTER_VALUE_COLUMNS],
-    )
-
-
 def master_upsert(current: DataFrame, changes: DataFrame, order_cols=LOG_ORDER) -> DataFrame:
     """The master table after merging ``changes`` into ``current``, one row per tweet id.
 
     Stored rows rank oldest; messages follow in log order. Every column takes its value
     from the latest candidate where it is not null. Replaying the same changes, or any
-    in-order split of them, gives the same table.
-
-    Only the touched keys are merged: the changed ids are semi- and anti-joined against
-    the stored rows, so Spark broadcasts them when they are small (a micro-batch) and
-    the stored table is scanned without a shuffle.
+    in-order split of them, gives the same table. Columns that a caller doesn't read are
+    pruned from both sides of the one join.
     """
-    # The merged changes feed three joins; checkpointing them parses the changes once.
-    latest = materialize(latest_values(changes, order_cols))
-    ids = latest.select("tweet_id")
-    current = current.select(*TWEET_COLUMNS)
-    existing = current.join(ids, "tweet_id", "left_semi")
-    untouched = current.join(ids, "tweet_id", "left_anti")
-    return untouched.unionByName(apply_latest(existing, latest).select(*TWEET_COLUMNS))
+    new, old = latest_values(changes, order_cols).alias("n"), current.alias("o")
+    return new.join(old, F.col("n.tweet_id") == F.col("o.tweet_id"), "full").select(
+        *[F.coalesce(F.col(f"n.{c}"), F.col(f"o.{c}")).alias(c) for c in TWEET_COLUMNS]
+    )
 
 
 def view_upsert(current: DataFrame, counts: DataFrame) -> DataFrame:

@@ -37,10 +37,14 @@ def topic_positions(messages: DataFrame) -> DataFrame:
 
 
 def late_message_report(messages: DataFrame, late_after_ms: int = LATE_AFTER_MS) -> DataFrame:
-    """Messages whose tweet was created more than ``late_after_ms`` before it was logged."""
+    """Messages whose tweet was created more than ``late_after_ms`` before it was logged.
+
+    ``lag_ms`` is null if it doesn't fit 64 bits.
+    """
     decoded = decode_fields(messages, ["tweet_id", "created_date"], keep=(*POSITION, "timestamp"))
-    lagged = decoded.withColumn("lag_ms", F.unix_millis("timestamp") - F.col("created_date"))
-    return lagged.filter(F.col("lag_ms") > late_after_ms).select(
+    logged = F.unix_millis("timestamp")
+    lagged = decoded.withColumn("lag_ms", F.try_subtract(logged, F.col("created_date")))
+    return lagged.filter(F.col("created_date") < logged - late_after_ms).select(
         *POSITION, "tweet_id", "created_date", "lag_ms"
     )
 

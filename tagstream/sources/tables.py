@@ -10,12 +10,14 @@ rows.
 """
 
 import threading
+import time
 import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagstream.operators.counts import FIRST_MS, LAST_MS
 from tagstream.operators.merge import latest_values
 from tagstream.schemas import MASTER_VALUE_COLUMNS, REJECT, TWEET, TWEET_COLUMNS, VIEW, ddl
 from tagstream.sources.files import materialize
@@ -42,9 +44,11 @@ UNDATED_DAY = -(2**62)
 def created_day(created_date="created_date"):
     """Creation day of a tweet as days since the epoch (UTC); the master partition key.
 
-    Rows without a creation date go to the ``UNDATED_DAY`` partition.
+    Rows without a creation date, or with one outside years 1 to 9999, go to the
+    ``UNDATED_DAY`` partition, so that junk dates can't make a partition each.
     """
-    day = F.floor(F.col(created_date) / F.lit(_DAY_MS)).cast("bigint")
+    created = F.col(created_date)
+    day = F.when(created.between(FIRST_MS, LAST_MS), F.floor(created / F.lit(_DAY_MS)).cast("bigint"))
     return F.coalesce(day, F.lit(UNDATED_DAY).cast("bigint"))
 
 
@@ -61,6 +65,7 @@ class Warehouse:
         self.database = database
         self.location = location.rstrip("/")
         self._buckets = buckets
+        self._written: dict[str, list[str]] = {}
 
     def name(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
@@ -88,8 +93,19 @@ class Warehouse:
         if recover:
             for table in (MASTER, REJECTS):
                 sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
+            for view in (REALTIME_VIEW, BATCH_VIEW, SERVING_VIEW):
+                self._find_latest(view)
         return self
 
+    def _find_latest(self, table: str) -> None:
+        """Point a table at the last version that was written in full, if there is one."""
+        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs
+        done = hadoop.Path(f"{self.location}/{table}__*/_SUCCESS")
+        found = done.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
+        versions = sorted(f.getPath().getParent().toString() for f in found or [])
+        if versions:
+            self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{versions[-1]}'")
+
     def drop(self) -> None:
         """Drop the database with its tables and their data."""
         self.spark.sql(f"DROP DATABASE IF EXISTS `{self.database}` CASCADE")
@@ -159,9 +175,21 @@ class Warehouse:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.name(staging)}")
 
     def overwrite(self, table: str, rows: DataFrame) -> None:
-        """Replace a table's rows with ``rows`` (column order of the table)."""
-        columns = self.table(table).columns
-        self._staged_insert(table, rows.select(*columns), dynamic=False)
+        """Replace the rows of an unpartitioned table with ``rows``, which may read the table.
+
+        The rows are written in full to a new folder before the table is switched to it, so
+        a failed write leaves the stored rows as they were and readers always see one whole
+        version. The version before the last is removed if this object wrote it.
+        """
+        folder = f"{self.location}/{table}__{time.time_ns():020d}"
+        rows.select(*self.table(table).columns).write.parquet(folder)
+        self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{folder}'")
+        self.spark.catalog.refreshTable(self.name(table))
+        written = self._written.setdefault(table, [])
+        written.append(folder)
+        if len(written) > 2:
+            path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(written.pop(0))
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
     def load_master(self, rows: DataFrame) -> None:
         """Replace the master table with flat tweet rows."""

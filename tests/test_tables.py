@@ -1,10 +1,13 @@
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import rows, topic_from_values, tweet_value
 from tagstream.operators import decode as D
+from tagstream.operators.counts import epoch_hashtag_counts, sliding_hashtag_counts
+from tagstream.operators.reports import late_message_report
 from tagstream.schemas import TWEET
 from tagstream.sources import tables as TB
 
@@ -112,3 +115,34 @@ def test_stable_days_lookup_gives_the_same_table(spark, scratch):
     master = {r[0]: r for r in results[0]}
     assert master[2][4] == "new2" and master[2][6] == DAY + 2
     assert master[3][6] == 3 * DAY and len(master) == 5
+
+
+def test_a_failed_write_keeps_the_stored_view(spark, scratch):
+    wh = TB.new_warehouse(spark, scratch)
+    view = "hashtag string, count long"
+    wh.overwrite(TB.REALTIME_VIEW, spark.createDataFrame([("a", 1), ("b", 2)], view))
+    broken = spark.range(3).select(F.lit("x").alias("hashtag"), F.raise_error(F.lit("made to fail")).cast("long").alias("count"))
+    with pytest.raises(Exception, match="made to fail"):
+        wh.overwrite(TB.REALTIME_VIEW, broken)
+    stored = {r.hashtag: r["count"] for r in wh.table(TB.REALTIME_VIEW).collect()}
+    assert stored == {"a": 1, "b": 2}
+
+
+@pytest.mark.parametrize("created", [1_741_600_000_000_000_000, 2**63 - 1, -(2**63)])
+def test_dates_beyond_any_calendar_are_stored_and_fall_in_no_window(spark, scratch, created):
+    # The dates are made up: nanoseconds sent for milliseconds, and the ends of the type.
+    log = topic_from_values(spark, [tweet_value(tweet_id=1, hashtag="a", created_date=created)])
+    wh = TB.new_warehouse(spark, scratch)
+    wh.upsert_master(D.master_mapping(log))
+    assert [r.created_date for r in wh.master().collect()] == [created]
+    tags = spark.createDataFrame([("a", created)], "hashtag string, created_date long")
+    assert epoch_hashtag_counts(tags).count() == 0
+    assert sliding_hashtag_counts(tags).count() == 0
+    late_message_report(log).collect()
+
+
+@pytest.mark.parametrize("value", ['{"tweet_id":1} x', '{"tweet_id":1}{"tweet_id":2}', '{"tweet_id":1}}', "{'tweet_id':1}"])
+def test_only_one_complete_object_is_a_tweet(spark, value):
+    log = topic_from_values(spark, [value])
+    assert [r.tweet_id for r in D.tweet_decode(log).collect()] == [None]
+    assert [r.reason for r in D.topic_rejects(log).collect()] == [D.REASON_MALFORMED]
