@@ -3,7 +3,7 @@
 Patterns find the known forms. A linear-chain conditional random field tags each token as
 the begin, inside or outside of a secret, from its shape, its neighbours and the file, so
 that it also finds secrets of forms that no pattern lists. It is trained on texts whose
-patterns matched, with the keyword hidden now and then so that shapes count as well.
+patterns matched, with keyword and sign hidden half of the time so that shapes count as well.
 """
 
 import re
@@ -52,7 +52,7 @@ def shape(token: str) -> list[str]:
     lower, n = sum(c.islower() for c in token), len(token)
     kinds = "".join(k for k, some in (("d", digits), ("u", upper), ("l", lower), ("s", n - digits - upper - lower)) if some)
     turns = sum(a.isdigit() != b.isdigit() for a, b in zip(token, token[1:]))
-    return [f"kinds={kinds}", f"length={min(n, 40) // 8}", f"turns={min(4, turns)}", f"digits={4 * digits // n}"]
+    return [f"kinds={kinds}", f"length={min(n, 24) // 8}", f"turns={min(4, turns)}", f"digits={4 * digits // n}"]
 
 
 def features(tokens: list[str], at: int, keyword_share: float) -> list[str]:
@@ -167,13 +167,13 @@ def _climb(names: dict, chains: list, steps: int) -> SecretTagger:
     tagger = SecretTagger(names, np.zeros((len(names), 3)), np.zeros((3, 3)))
     tagger.emit[:, OUTSIDE] = 0.1
     tagger.step[OUTSIDE, INSIDE] = -50.0
-    rng, hidden = np.random.default_rng(7), names.get("keyword", -1)
+    rng, hidden = np.random.default_rng(7), {names.get(f) for f in ("keyword", "assigned")}
     for _ in range(steps if chains else 0):
         emit, step = -1e-3 * tagger.emit, np.zeros((3, 3))
         for k in rng.integers(0, len(chains), 200):
             rows, tags = chains[k]
             if rng.random() < 0.5:
-                rows = [[f for f in row if f != hidden] for row in rows]
+                rows = [[f for f in row if f not in hidden] for row in rows]
             scores = np.array([tagger.emit[row].sum(axis=0) for row in rows])
             single, double = _marginals(scores, tagger.step)
             for row, told, chance in zip(rows, tags, single):
