@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tagstream.functions import hashtag_tokens
 from tagstream.operators.decode import decode_fields
+from tagstream.operators.tags import message_tokens
 from tagstream.schemas import POSITION
 from tagstream.sources.files import materialize
 
@@ -105,3 +106,65 @@ def author_top_k(messages: DataFrame, k: int = 20) -> DataFrame:
     return top.select(
         "user_id", "messages", "tag_occurrences", F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank")
     )
+
+
+def late_tag_share(messages: DataFrame, late_after_ms: int = LATE_AFTER_MS) -> DataFrame:
+    """Per tag, how many of its occurrences were logged more than ``late_after_ms`` after creation.
+
+    Messages without a creation date are left out. A tag with a high share is undercounted
+    by a speed layer that starts again from a cutoff.
+    """
+    tokens = message_tokens(messages, "created_date", "timestamp").filter(F.col("created_date").isNotNull())
+    # The log time moves, not the creation date, which may be any 64-bit number.
+    late = F.col("created_date") < F.unix_millis("timestamp") - late_after_ms
+    counted = tokens.groupBy("hashtag").agg(
+        F.count(F.lit(1)).alias("occurrences"), F.count_if(late).alias("late_occurrences")
+    )
+    return counted.withColumn("late_share", F.col("late_occurrences") / F.col("occurrences"))
+
+
+def hashtag_pairs(tweets: DataFrame) -> DataFrame:
+    """For every two tags that share a tweet: how many tweets hold both, and each of them.
+
+    ``tweets`` has one row per tweet. A tag counts once for a tweet. Pairs are made inside
+    each row, so a very frequent tag is folded by partial sums before any shuffle.
+    """
+    tags = tweets.select(F.array_sort(F.array_distinct(hashtag_tokens("hashtag"))).alias("tags")).filter(F.size("tags") > 0)
+    # Each tag is paired with itself too, which counts the tag's own tweets in the same pass.
+    pairs = F.flatten(
+        F.transform("tags", lambda a, i: F.transform(
+            F.slice("tags", i + 1, F.size("tags")), lambda b: F.struct(a.alias("hashtag_a"), b.alias("hashtag_b"))
+        ))
+    )
+    counted = materialize(tags.select(F.inline(pairs)).groupBy("hashtag_a", "hashtag_b").agg(F.count(F.lit(1)).alias("tweets")))
+    own = counted.filter("hashtag_a = hashtag_b")
+    return (
+        counted.filter("hashtag_a <> hashtag_b")
+        .join(own.select("hashtag_a", F.col("tweets").alias("tweets_a")), "hashtag_a")
+        .join(own.select("hashtag_b", F.col("tweets").alias("tweets_b")), "hashtag_b")
+        .select("hashtag_a", "hashtag_b", "tweets", "tweets_a", "tweets_b")
+    )
+
+
+def reset_start_positions(messages: DataFrame, reset_at) -> DataFrame:
+    """Per topic and partition, the first offset to read so that nothing logged from ``reset_at`` on is missed.
+
+    A partition without such a message starts after its last one. ``messages`` is the
+    number of messages from there on.
+    """
+    due = F.col("timestamp") >= F.lit(reset_at)
+    starts = messages.groupBy("topic", "partition").agg(
+        F.coalesce(F.min(F.when(due, F.col("offset"))), F.max("offset") + 1).alias("start_offset")
+    )
+    waiting = from_positions(messages, starts).groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("messages"))
+    return starts.join(waiting, ["topic", "partition"], "left").fillna(0, ["messages"])
+
+
+def from_positions(messages: DataFrame, starts: DataFrame) -> DataFrame:
+    """The messages, stored or streamed, at or after the ``start_offset`` of their partition.
+
+    Messages of partitions that ``starts`` doesn't list are all kept, as they are new.
+    """
+    first = F.broadcast(starts.select("topic", "partition", "start_offset"))
+    kept = messages.join(first, ["topic", "partition"], "left")
+    return kept.filter("start_offset IS NULL OR offset >= start_offset").select(messages.columns)

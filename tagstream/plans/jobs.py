@@ -131,6 +131,16 @@ def late_message_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.late_message_report(_topic(spark, tables_dir))
 
 
+def late_tag_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per tag, the share of its log occurrences that came more than three minutes late."""
+    return R.late_tag_share(_topic(spark, tables_dir))
+
+
+def reset_start_positions(spark: SparkSession, tables_dir: str, reset_at=X.CUTOFF) -> DataFrame:
+    """Where a counting stream that is reset at a given time starts in each log partition."""
+    return R.reset_start_positions(_topic(spark, tables_dir), reset_at)
+
+
 def hashtag_present_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages whose raw hashtag string is present and not the sentinel 'null'."""
     return G.hashtag_present_filter(G.decoded_hashtags(_topic(spark, tables_dir)))
@@ -239,6 +249,11 @@ def master_hashtag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.hashtag_count(G.table_tokens(master_upsert(spark, tables_dir).select("hashtag")))
 
 
+def hashtag_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tags used together in the merged archive, with their own numbers of tweets."""
+    return R.hashtag_pairs(master_upsert(spark, tables_dir).select("hashtag"))
+
+
 def batch_view_as_of(
     spark: SparkSession, tables_dir: str, as_of=X.CUTOFF, horizon: str = X.HORIZON
 ) -> DataFrame:
