@@ -42,3 +42,10 @@ def statuses_to_messages(statuses: DataFrame, lang: str = ENGLISH) -> DataFrame:
         F.lit(None).cast("binary").alias("key"),
         tweet_json().cast("binary").alias("value"),
     )
+
+
+def missing_statuses(statuses: DataFrame, stored_ids: DataFrame, lang: str = ENGLISH) -> DataFrame:
+    """Statuses in ``lang`` whose id is not among ``stored_ids`` (a ``tweet_id`` column), once each."""
+    ids = stored_ids.select("tweet_id")
+    found = language_filter(statuses, lang).join(ids, F.col("id") == F.col("tweet_id"), "left_anti")
+    return found.dropDuplicates(["id"])

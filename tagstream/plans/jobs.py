@@ -24,7 +24,7 @@ from tagstream.plans import defaults as X
 from tagstream.schemas import POSITION, TWEET_COLUMNS
 from tagstream.sources import tables as TB
 from tagstream.sources import topic as TP
-from tagstream.sources.files import new_run_dir, read_table
+from tagstream.sources.files import materialize, new_run_dir, read_table
 
 
 def _statuses(spark, tables_dir):
@@ -425,6 +425,27 @@ def ingest_statuses_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.tweet_decode(published).select(*TWEET_COLUMNS)
 
 
+def backfill_log(
+    spark: SparkSession, statuses: DataFrame, log: DataFrame, master: DataFrame, log_dir: str, segment: str
+) -> DataFrame:
+    """Publish the English statuses that neither ``log`` nor ``master`` holds; returns the new records.
+
+    Run again over a log that holds them, it publishes nothing.
+    """
+    stored = D.decode_fields(log, ["tweet_id"]).unionByName(master.select("tweet_id"))
+    # Written once, because publishing reads its input twice and must number the same rows.
+    missing = materialize(I.missing_statuses(statuses, stored))
+    return publish_statuses(spark, missing, log_dir, segment, earlier=log)
+
+
+def ingest_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repair lost sends: landed English statuses in neither store, published and read back."""
+    run = new_run_dir(spark, "backfill")
+    landed, log, master = _statuses(spark, tables_dir), _topic(spark, tables_dir), _master(spark, tables_dir)
+    published = backfill_log(spark, landed, log, master, f"{run}/log", "backfill-0")
+    return D.tweet_decode(published).select(*TWEET_COLUMNS)
+
+
 def end_to_end_serving(spark: SparkSession, tables_dir: str, cutoff=X.CUTOFF) -> DataFrame:
     """Publish statuses after the existing log, archive it and serve the merged views."""
     run, wh = _warehouse_with(spark, tables_dir, "end-to-end", TB.MASTER)

@@ -114,3 +114,16 @@ def test_encoded_messages_equal_compact_json_of_landed_statuses(spark, sf001):
         }
         expected[(s["id"], json.dumps(tweet, ensure_ascii=False, separators=(",", ":")))] += 1
     assert got == expected
+
+
+def test_backfill_publishes_only_what_no_store_holds_and_only_once(spark, tmp_path):
+    from tagstream.plans import jobs
+    from tagstream.schemas import TOPIC
+
+    statuses = statuses_from_json(spark, STATUSES + STATUSES[:1])
+    log = spark.createDataFrame([], TOPIC)
+    master = spark.createDataFrame([(3,)], "tweet_id long")
+    first = jobs.backfill_log(spark, statuses, log, master, str(tmp_path / "log"), "a")
+    assert sorted(r.tweet_id for r in D.decode_fields(first, ["tweet_id"]).collect()) == [1, 2]
+    again = jobs.backfill_log(spark, statuses, first, master, str(tmp_path / "log"), "b")
+    assert again.count() == 0 and first.count() == 2
