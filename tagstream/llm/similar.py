@@ -29,9 +29,9 @@ PAIRED = 24
 #: Verifying a candidate costs about as much as this many lookups.
 VERIFY_COST = 8
 #: Shingles of a block of texts that are compared in one task.
-BLOCK = 800_000
+BLOCK = 1_600_000
 
-#: Up to this many row hashes (about 60 MB) are broadcast to leave out texts without a family early.
+#: Up to this many members (about 100 MB) are broadcast, so that texts need no shuffle to learn their family.
 BROADCAST_ROWS = 2_000_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -111,10 +111,11 @@ def prefixes(texts: DataFrame, size: int, percent: int) -> DataFrame:
     def first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingles = Shingler(size)
         for batch in batches:
-            parts = []
+            parts, seen = [], set()
             for text in batch["text"]:
                 key, found = shingles(text)
-                if len(found):
+                if len(found) and key not in seen:
+                    seen.add(key)
                     least = -(-percent * len(found) // 100)
                     base = len(found) - least + 1
                     order = np.lexsort((found, counts.value[_counter(found)]))[: base + min(MOST_SHARED, least) - 1]
@@ -129,9 +130,10 @@ def prefixes(texts: DataFrame, size: int, percent: int) -> DataFrame:
 def families(texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Texts that may be similar: ``key``, set size ``n`` and ``family``, whose members need comparing."""
     listed = prefixes(texts, size, percent)
-    shared = listed.groupBy("token").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first < last")
+    # Copies of one text count here too; their own shingles go when distinct texts are counted.
+    shared = listed.groupBy("token").count().where("count > 1")
     listed = materialize(listed.join(shared.select("token"), "token").distinct())
-    held = listed.groupBy("token").agg(F.count(F.lit(1)).alias("held"), F.min("key").alias("first"))
+    held = listed.groupBy("token").agg(F.count(F.lit(1)).alias("held"), F.min("key").alias("first")).where("held > 1")
     listed = listed.join(held, "token")
 
     def cost(k):
@@ -155,8 +157,11 @@ def families(texts: DataFrame, size: int, percent: int) -> DataFrame:
     return found.select(F.col("node").alias("key"), F.col("component").alias("family")).join(sizes, "key")
 
 
-def linked_within(sets: list[np.ndarray], percent: int) -> list[int]:
-    """For each set, the first set that it is linked with over any number of similar sets."""
+def linked_within(sets: list[np.ndarray], percent: int, first: int = 0) -> list[int]:
+    """For each set, the first set that it is linked with over any number of similar sets.
+
+    With ``first``, only links between the first so many sets and the rest count.
+    """
     rows = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     common = np.cumsum(times > 1) - 1
@@ -164,13 +169,18 @@ def linked_within(sets: list[np.ndarray], percent: int) -> list[int]:
     order = np.argsort(column, kind="stable")
     rows, column = rows[order], column[order]
     both = np.zeros((len(sets), len(sets)), np.float32)
-    for at in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
-        a, b = np.searchsorted(column, [at, at + 4096])
-        held = np.zeros((len(sets), 4096), np.float32)
+    for at in range(0, int(column[-1]) + 1 if len(column) else 0, 2048):
+        a, b = np.searchsorted(column, [at, at + 2048])
+        held = np.zeros((len(sets), 2048), np.float32)
         held[rows[a:b], column[a:b] - at] = 1
-        both += held @ held.T
+        both[: first or None, first:] += held[: first or None] @ held[first:].T
+    if first:
+        both[first:, :first] = both[:first, first:].T
     sizes = np.array([len(s) for s in sets])
-    similar = 100 * both >= percent * (sizes[:, None] + sizes[None, :] - both)
+    similar = np.empty(both.shape, bool)
+    for at in range(0, len(sets), 256):
+        part = both[at : at + 256]
+        similar[at : at + 256] = 100 * part >= percent * (sizes[at : at + 256, None] + sizes - part)
     root = np.full(len(sets), -1)
     for i in range(len(sets)):
         if root[i] < 0:
@@ -206,23 +216,26 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     # Small families share a task; a large one meets block by block, each pair of blocks in a task.
     member = member.join(load.where("blocks > 1").select("family", "blocks"), "family", "left")
     own = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
+    member = materialize(member.withColumn("own", own).join(firsts, "key").select("row", "family", "blocks", "own"))
+    few = member.count() <= BROADCAST_ROWS
+    sent = texts.select("row", "text").join(F.broadcast(member) if few else member, "row")
     others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: i != F.col("own"))
     meets = F.transform(others, lambda i: F.struct(F.col("family").alias("bin"), F.least("own", i).alias("i"), F.greatest("own", i).alias("j")))
     alone = F.array(F.struct(F.pmod(F.xxhash64("family"), F.lit(bins)).alias("bin"), F.lit(-1).alias("i"), F.lit(-1).alias("j")))
-    member = member.withColumn("own", own).withColumn("meets", F.when(F.col("blocks").isNull(), alone).otherwise(meets))
-    member = materialize(member.join(firsts, "key").select("row", "family", "meets"))
-    needed = texts.select("row", "text")
-    if member.count() <= BROADCAST_ROWS:
-        needed = needed.join(F.broadcast(member.select("row")), "row", "left_semi")
-    sent = needed.join(member, "row")
-    sent = sent.select(F.explode("meets").alias("m"), "family", "text").select("m.*", "family", "text")
+    sent = sent.withColumn("m", F.explode(F.when(F.col("blocks").isNull(), alone).otherwise(meets)))
+    sent = sent.select("m.*", "family", "own", "text")
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         shingles, links = Shingler(size), []
-        for _, one in group.groupby("family", sort=False):
-            found = dict(shingles(text) for text in one["text"])
-            keys = list(found)
-            links += [(keys[i], keys[r]) for i, r in enumerate(linked_within(list(found.values()), percent)) if i != r]
+        # Neighbouring blocks are compared with themselves as well, others only with each other.
+        apart = group["j"].iloc[0] - group["i"].iloc[0] > 1
+        for _, one in group.sort_values("own", kind="stable").groupby("family", sort=False):
+            found = {key: (own, found) for own, (key, found) in zip(one["own"], map(shingles, one["text"]))}
+            keys, owns = list(found), [own for own, _ in found.values()]
+            first = owns.count(owns[0]) if apart else 0
+            if first < len(keys):
+                linked = linked_within([s for _, s in found.values()], percent, first)
+                links += [(keys[i], keys[r]) for i, r in enumerate(linked) if i != r]
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
     links = sent.groupBy("bin", "i", "j").applyInPandas(compare, "a long, b long")

@@ -98,8 +98,9 @@ def test_quality_counts_equal_brute_force_and_junk_is_dropped(spark, docs):
     assert got[901].base_failed and got[902].base_failed
 
 
-@pytest.mark.parametrize("size,percent", [(4, 85), (5, 80), (1, 50)])
-def test_similar_groups_equal_brute_force(docs, size, percent):
+@pytest.mark.parametrize("size,percent,block", [(4, 85, similar.BLOCK), (5, 80, 5_000), (1, 50, 5_000)])
+def test_similar_groups_equal_brute_force(docs, monkeypatch, size, percent, block):
+    monkeypatch.setattr(similar, "BLOCK", block)
     rng = random.Random(size)
     texts = ["a b", "A  b", "a", "\x0b"]
     for _ in range(6):
