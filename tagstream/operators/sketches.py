@@ -1,25 +1,18 @@
 """Bounded-memory estimates: heavy-hitter top-k and distinct counts.
 
-Top-k uses mergeable threshold summaries. Every task counts its own tokens and keeps
-only tags above a share ``epsilon`` of its rows (plus its local top ``k``); a tag it
-drops occurred there at most ``floor(epsilon * n_task)`` times. Summing kept counts and
-charging that bound for every task that dropped a tag gives an estimate ``e`` with
-``c <= e <= c + epsilon * N``. A task sends at most ``1 / epsilon + k`` rows, so the
-shuffle is bounded by the number of tasks, not by the vocabulary.
-
-Distinct counts use Spark's HyperLogLog++ aggregate, which merges map-side sketches.
+Both use Spark's mergeable sketches: every task folds its own rows into one of fixed size,
+so shuffles depend on the number of tasks, not on the vocabulary.
 """
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagstream.sources.files import materialize
-
 #: Largest overestimate, as a share of all tokens, allowed for approximate top-k.
 EPSILON = 0.001
+#: Tasks that merge the sketches of all others before the last merge.
+MERGERS = 64
 #: Relative standard error of the distinct-count sketches. Spark's HyperLogLog++ keeps
 #: a dense register array per group, so a report with one group per tag uses the
 #: largest error allowed (registers a quarter the size); one with few groups can
@@ -27,43 +20,23 @@ EPSILON = 0.001
 DISTINCT_RSD = 0.01
 PER_TAG_RSD = 0.02
 
-_SUMMARY = "hashtag string, excess long"
-
-
-def _summaries(epsilon: float, k: int):
-    def summarise(batches):
-        counts = None
-        for batch in batches:
-            part = batch["hashtag"].value_counts()
-            counts = part if counts is None else counts.add(part, fill_value=0)
-        if counts is None or counts.empty:
-            return
-        total = int(counts.sum())
-        bound = int(math.floor(epsilon * total))
-        counts = counts.astype("int64").sort_values(ascending=False, kind="stable")
-        kept = counts[(counts > bound) | (pd.RangeIndex(len(counts)) < k)]
-        # Kept tags carry their count above the task's bound; the task's own bound rides
-        # on a row with a null tag, so one aggregation yields both.
-        yield pd.DataFrame({"hashtag": kept.index.astype(object), "excess": kept.to_numpy() - bound})
-        yield pd.DataFrame({"hashtag": [None], "excess": [bound]})
-
-    return summarise
-
-
 def approx_hashtag_top_k(tags: DataFrame, k: int = 20, epsilon: float = EPSILON) -> DataFrame:
-    """``(hashtag, approx_count, rank)`` of the ``k`` leading tags, overestimating by at most ``epsilon * N``."""
-    summary = tags.select("hashtag").mapInPandas(_summaries(epsilon, k), _SUMMARY)
-    # The merged summaries are small (bounded by tasks, not tags) and read twice, so
-    # they are written once rather than recomputed from the tokens.
-    merged = materialize(summary.groupBy("hashtag").agg(F.sum("excess").alias("excess")))
-    all_bounds = merged.filter(F.col("hashtag").isNull()).select(F.sum("excess")).scalar()
-    estimates = merged.filter(F.col("hashtag").isNotNull()).select(
-        "hashtag", (F.col("excess") + F.coalesce(all_bounds, F.lit(0))).cast("bigint").alias("approx_count")
+    """``(hashtag, approx_count, rank)`` of the ``k`` leading tags, overestimating by at most ``epsilon * N``.
+
+    A sketch that tracks m tags overestimates by at most 3.5 N / m, so ``10 / epsilon`` tags
+    leave room. Sketches of tasks are merged in two steps, so no task merges them all.
+    """
+    tracked = max(k, math.ceil(10 / epsilon))
+    parts = tags.groupBy((F.spark_partition_id() % MERGERS).alias("part")).agg(
+        F.expr(f"approx_top_k_accumulate(hashtag, {tracked})").alias("sketch")
     )
-    order = [F.col("approx_count").desc(), F.col("hashtag").asc()]
-    top = estimates.orderBy(*order).limit(k)
+    merged = parts.agg(F.expr("approx_top_k_combine(sketch)").alias("sketch"))
+    top = merged.select(F.expr(f"inline(approx_top_k_estimate(sketch, {k}))"))
+    order = [F.col("count").desc(), F.col("item").asc()]
     return top.select(
-        "hashtag", "approx_count", F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank")
+        F.col("item").alias("hashtag"),
+        F.col("count").alias("approx_count"),
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
     )
 
 
