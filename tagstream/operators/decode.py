@@ -20,11 +20,24 @@ def one_object(value, schema: T.StructType):
     """An array with the struct of a value that is one complete JSON object, else with a null.
 
     The value is parsed once, as the only element of a list: text around the object, or a
-    second one, breaks the list or makes it longer.
+    second one, breaks the list or makes it longer. Text fields are read with their JSON
+    type, and one of another type than string is null.
     """
     listed = F.concat(F.lit("["), valid_utf8_text(value), F.lit("]"))
-    parsed = F.from_json(listed, T.ArrayType(schema), STRICT)
-    return F.transform(F.array(parsed), lambda found: F.when(F.size(found) == 1, found[0]))
+    texts = {f.name for f in schema.fields if f.dataType == T.StringType()}
+    typed = T.StructType([T.StructField(f.name, T.VariantType() if f.name in texts else f.dataType) for f in schema.fields])
+    parsed = F.from_json(listed, T.ArrayType(typed), STRICT)
+
+    def field(found, name):
+        read = found[0][name]
+        if name in texts:
+            read = F.when(F.schema_of_variant(read) == "STRING", F.try_variant_get(read, "$", "string"))
+        return read.alias(name)
+
+    def only(found):
+        return F.when((F.size(found) == 1) & found[0].isNotNull(), F.struct(*[field(found, f.name) for f in schema.fields]))
+
+    return F.transform(F.array(parsed), only)
 
 
 def decode_fields(messages: DataFrame, fields=TWEET_COLUMNS, keep=()) -> DataFrame:

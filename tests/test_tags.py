@@ -102,3 +102,16 @@ def test_lower_casing_ignores_the_jvm_locale(spark):
     schema_type = df.select(hashtag_lower("h").alias("l")).schema["l"].dataType
     assert schema_type.simpleString() == "string"
     assert df.filter(hashtag_lower("h") == F.lit("caf\u00e9")).count() == 1
+
+
+def test_text_fields_of_another_type_are_null(spark):
+    values = [
+        '{"tweet_id":1,"hashtag":123,"content":"c"}',
+        '{"tweet_id":2,"hashtag":["a"],"user_name":true}',
+        '{"tweet_id":3,"hashtag":{"a":1},"content":"null"}',
+        '{"tweet_id":4,"hashtag":"123","user_loc":null}',
+    ]
+    decoded = D.tweet_decode(topic_from_values(spark, values)).orderBy("tweet_id").collect()
+    assert [(r.hashtag, r.user_name, r.content) for r in decoded] == [
+        (None, None, "c"), (None, None, None), (None, None, "null"), ("123", None, None)
+    ]
