@@ -196,20 +196,14 @@ class Warehouse:
         rows = rows.select(*TWEET_COLUMNS, created_day().alias("created_day"))
         self._staged_insert(MASTER, self._by_bucket(rows), dynamic=False)
 
-    def upsert_master(self, changes: DataFrame, stable_days: bool = False) -> None:
+    def upsert_master(self, changes: DataFrame) -> None:
         """Merge master-mapped messages into the stored master table.
 
         Per tweet id, each column takes the latest non-null value, stored rows ranking
         oldest. Only the creation days that hold a touched tweet, before or after the
-        merge, are rewritten.
-
-        Finding the stored rows of the changed ids reads the tweet-id column of every
-        day, since a tweet may be stored under another creation day than its new
-        messages say. With ``stable_days`` the caller promises that a tweet's creation
-        day never changes; the lookup then reads only the days the changes name (and the
-        rows stored without a date), which keeps frequent small merges, such as stream
-        micro-batches, from scanning the whole archive. Changes without a creation date
-        are still looked up everywhere.
+        merge, are rewritten. A tweet may be stored under another day than its new messages
+        say, so the ids of all days are looked up, but only the days that hold a changed
+        tweet are read in full.
         """
         current = self.table(MASTER)
         # The merged changes are read several times below; staging them parses the log
@@ -217,27 +211,19 @@ class Warehouse:
         staged = f"{MASTER}__changes_{uuid.uuid4().hex[:8]}"
         latest_values(changes).write.mode("overwrite").saveAsTable(self.name(staged))
         try:
-            self._upsert_from(current, self.table(staged), stable_days)
+            self._upsert_from(current, self.table(staged))
         finally:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.name(staged)}")
 
-    def _stored_rows(self, current: DataFrame, latest: DataFrame, stable_days: bool) -> DataFrame:
+    def _stored_rows(self, current: DataFrame, latest: DataFrame) -> DataFrame:
         """Stored rows of the changed tweet ids."""
         ids = latest.select("tweet_id")
-        if not stable_days:
-            return current.join(ids, "tweet_id", "left_semi")
-        dated = latest.filter(F.col("created_date").isNotNull())
-        # The days a batch of changes names are few (its time span).
-        days = [r[0] for r in dated.select(created_day().alias("d")).distinct().collect()]
-        in_days = F.col("created_day").isin([*days, UNDATED_DAY])
-        found = current.filter(in_days).join(dated.select("tweet_id"), "tweet_id", "left_semi")
-        undated = latest.filter(F.col("created_date").isNull()).select("tweet_id")
-        if undated.isEmpty():
-            return found
-        return found.unionByName(current.join(undated, "tweet_id", "left_semi"))
-
-    def _upsert_from(self, current: DataFrame, latest: DataFrame, stable_days: bool = False) -> None:
-        stored = self._stored_rows(current, latest, stable_days)
+        found = current.select("tweet_id", "created_day").join(ids, "tweet_id", "left_semi")
+        days = [r[0] for r in found.select("created_day").distinct().collect()]
+        return current.filter(F.col("created_day").isin(days)).join(ids, "tweet_id", "left_semi")
+
+    def _upsert_from(self, current: DataFrame, latest: DataFrame) -> None:
+        stored = self._stored_rows(current, latest)
         new, old = latest.alias("n"), stored.alias("o")
         updated = new.join(old, F.col("n.tweet_id") == F.col("o.tweet_id"), "left").select(
             F.col("n.tweet_id").alias("tweet_id"),
@@ -247,7 +233,7 @@ class Warehouse:
         )
         updated = updated.withColumn("created_day", created_day())
         # The merged rows of touched tweets are staged: they feed both the choice of days
-        # and the rewrite, and the stored table is scanned in full only once, here.
+        # and the rewrite.
         staged = f"{MASTER}__merged_{uuid.uuid4().hex[:8]}"
         updated.write.mode("overwrite").saveAsTable(self.name(staged))
         try:

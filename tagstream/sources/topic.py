@@ -7,6 +7,8 @@ broker the log is a folder of Parquet files with the same columns, partitioned b
 (or a micro-batch that is replayed) overwrites its segment instead of adding copies.
 """
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,10 +38,12 @@ def stream_topic(
 ) -> DataFrame:
     """The log as a stream of records, with the fixed record schema.
 
-    ``files_per_batch`` bounds each micro-batch of a file source.
+    ``files_per_batch`` bounds each micro-batch of a file source. A topic is read from its
+    start unless ``options`` say otherwise.
     """
     options = dict(options or {})
     if fmt == "kafka":
+        options = {"startingOffsets": "earliest", **options}
         return spark.readStream.format("kafka").options(**options).load().select(*TOPIC_COLUMNS)
     if files_per_batch:
         options["maxFilesPerTrigger"] = str(files_per_batch)
@@ -84,12 +88,12 @@ def publish_to_log(
 
     ``earlier`` holds records that the log continues (see ``log_positions``).
 
-    Messages are spread over the log's partitions by a hash of their bytes, so copies of
-    one message share a partition. Offsets continue each partition's sequence without
-    gaps, in the order messages arrive (source task, then position in it); the input
-    must read the same way twice, as a file scan or a micro-batch does. All messages of
-    a publish get the publish time, never earlier than the last message already logged.
-    Writing the segment again replaces it, which makes a retried publish idempotent.
+    Each source task writes to one of the log's partitions, so payloads are never
+    shuffled. Offsets continue each partition's sequence without gaps, in the order
+    messages arrive (source task, then position in it); the input must read the same way
+    twice, as a file scan or a micro-batch does. All messages of a publish get the publish
+    time, never earlier than the last message already logged. Writing the segment again
+    replaces it, which makes a retried publish idempotent.
     """
     spark = messages.sparkSession
     # One row per partition of the log: small by construction, and taken to the driver
@@ -101,29 +105,24 @@ def publish_to_log(
     publish_ts = F.current_timestamp()
     if last_ts is not None:
         publish_ts = F.greatest(publish_ts, F.lit(last_ts) + F.expr("INTERVAL 1 MILLISECOND"))
-    routed = messages.select(
-        "key",
-        "value",
-        F.pmod(F.xxhash64("value"), F.lit(n_parts)).cast("int").alias("partition"),
-        F.spark_partition_id().alias("_task"),
-        F.monotonically_increasing_id().alias("_arrival"),
-    )
-    # Messages are numbered inside each (source task, log partition) block, so the work
-    # spreads over every task rather than one task per log partition; a small table of
-    # block sizes then gives each block its first offset.
-    block = Window.partitionBy("_task", "partition")
-    numbered = routed.withColumn("_n", F.row_number().over(block.orderBy("_arrival")) - 1)
-    sizes = routed.groupBy("_task", "partition").agg(F.count(F.lit(1)).alias("_size"))
+    # Segments start at different partitions, so that many small ones fill all of them.
+    turn = zlib.crc32(segment.encode())
+    task = F.spark_partition_id().alias("_task")
+    sizes = messages.select(task).groupBy("_task").agg(F.count(F.lit(1)).alias("_size"))
+    sizes = sizes.withColumn("partition", F.pmod(F.col("_task") + F.lit(turn), F.lit(n_parts)).cast("int"))
     starts = spark.createDataFrame(
         [(r["partition"], r["next_offset"]) for r in known], "partition int, next_offset bigint"
     )
     before = Window.partitionBy("partition").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = sizes.join(F.broadcast(starts), "partition", "left").select(
+    # One row per source task: small enough to broadcast for any amount of messages.
+    tasks = sizes.join(F.broadcast(starts), "partition", "left").select(
         "_task",
         "partition",
         (F.coalesce(F.col("next_offset"), F.lit(0)) + F.coalesce(F.sum("_size").over(before), F.lit(0))).alias("_first"),
     )
-    out = numbered.join(blocks, ["_task", "partition"]).select(
+    # The lower 33 bits of this id number the rows of a task from 0.
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)).alias("_n")
+    out = messages.select("key", "value", task, place).join(F.broadcast(tasks), "_task").select(
         "key",
         "value",
         F.lit(topic).alias("topic"),

@@ -58,35 +58,36 @@ def _start(writer, checkpoint: str, trigger=None, name=None, state_partitions=No
             conf.set(_SHUFFLE_PARTITIONS, before)
 
 
-def stream_ingest(statuses: DataFrame, log_dir: str, checkpoint: str, name: str = "ingest", trigger=None) -> StreamingQuery:
-    """Continuously publish English statuses to a file-backed log.
+def stream_ingest(
+    statuses: DataFrame, target: str, checkpoint: str, name: str = "ingest", trigger=None, fmt: str = "parquet", options=None
+) -> StreamingQuery:
+    """Continuously publish English statuses to a log: a folder or, with ``fmt="kafka"``, a topic.
 
-    Each micro-batch becomes one log segment named by the stream and batch id, so a
+    In a folder, each micro-batch becomes one segment named by the stream and batch id, so a
     batch replayed after a failure replaces its own segment: no message is lost or
-    repeated across stops and restarts.
+    repeated across stops and restarts. A topic may get a replayed batch twice.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        TP.publish_to_log(I.statuses_to_messages(batch), log_dir, f"{name}-{batch_id:012d}")
+        TP.topic_publish(I.statuses_to_messages(batch), target, f"{name}-{batch_id:012d}", fmt, options)
 
     return _start(statuses.writeStream.foreachBatch(publish), checkpoint, trigger)
 
 
 def stream_archive(
-    messages: DataFrame, wh: TB.Warehouse, checkpoint: str, name: str = "archive", trigger=None, stable_days: bool = False
+    messages: DataFrame, wh: TB.Warehouse, checkpoint: str, name: str = "archive", trigger=None
 ) -> StreamingQuery:
     """Continuously archive log records into the master table, rejects set aside.
 
     A bad message is a reject, never an error. The merge is idempotent, so replaying a
-    micro-batch changes nothing. ``stable_days`` is passed to the upsert: set it when a
-    tweet's creation day never changes, so that a micro-batch reads only its own days.
+    micro-batch changes nothing.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             wh.write_rejects(D.topic_rejects(batch), f"{name}-{batch_id:012d}")
-            wh.upsert_master(D.master_mapping(batch), stable_days=stable_days)
+            wh.upsert_master(D.master_mapping(batch))
         finally:
             batch.unpersist()
 

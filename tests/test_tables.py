@@ -92,7 +92,7 @@ def test_periodic_batch_refresh_uses_refresh_boundaries(spark, scratch):
     assert wh.master().count() == 3
 
 
-def test_stable_days_lookup_gives_the_same_table(spark, scratch):
+def test_upsert_finds_tweets_stored_under_other_days(spark, scratch):
     stored = [
         (1, 1, "a", "x", "c", "t", 0 * DAY + 1),
         (2, 1, "b", "x", "c", "t", 1 * DAY + 2),
@@ -105,16 +105,15 @@ def test_stable_days_lookup_gives_the_same_table(spark, scratch):
         tweet_value(tweet_id=3, content="new3", created_date=3 * DAY),
         tweet_value(tweet_id=9, content="new9", created_date=5 * DAY),
     ]
-    results = []
-    for stable in (False, True):
-        wh = TB.new_warehouse(spark, f"{scratch}/{stable}")
-        wh.load_master(spark.createDataFrame(stored, TWEET))
-        wh.upsert_master(D.master_mapping(topic_from_values(spark, values)), stable_days=stable)
-        results.append(rows(wh.master()))
-    assert results[0] == results[1]
-    master = {r[0]: r for r in results[0]}
+    values.append(tweet_value(tweet_id=4, created_date=7 * DAY))
+    wh = TB.new_warehouse(spark, scratch)
+    wh.load_master(spark.createDataFrame(stored, TWEET))
+    wh.upsert_master(D.master_mapping(topic_from_values(spark, values)))
+    found = rows(wh.master())
+    master = {r[0]: r for r in found}
     assert master[2][4] == "new2" and master[2][6] == DAY + 2
-    assert master[3][6] == 3 * DAY and len(master) == 5
+    assert master[3][6] == 3 * DAY and master[4][6] == 7 * DAY
+    assert len(master) == len(found) == 5
 
 
 def test_a_failed_write_keeps_the_stored_view(spark, scratch):
