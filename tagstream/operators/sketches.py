@@ -25,6 +25,7 @@ def approx_hashtag_top_k(tags: DataFrame, k: int = 20, epsilon: float = EPSILON)
 
     A sketch that tracks m tags overestimates by at most 3.5 N / m, so ``10 / epsilon`` tags
     leave room. Sketches of tasks are merged in two steps, so no task merges them all.
+    Where more tags than that have nearly equal, tiny shares, fewer than ``k`` may come back.
     """
     tracked = max(k, math.ceil(10 / epsilon))
     parts = tags.groupBy((F.spark_partition_id() % MERGERS).alias("part")).agg(
