@@ -2,7 +2,8 @@
 
 Notices are indexed by winnowed fingerprints: of every few neighbouring word triples only
 the one with the smallest hash is kept. A text's triples look up this index to find
-candidates, and only there a banded alignment matches words one by one.
+candidates, and only there a banded alignment matches words one by one. Licences of one
+family share most of their words, so the few words that tell them apart must agree.
 """
 
 import re
@@ -14,42 +15,23 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-#: Public licence notices, by SPDX identifier.
-NOTICES = {
-    "Apache-2.0": (
-        "Licensed under the Apache License, Version 2.0.",
-        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
-        "compliance with the License. You may obtain a copy of the License at",
-        'Unless required by applicable law or agreed to in writing, software distributed under the License is '
-        'distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.',
-    ),
-    "GPL-3.0": (
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-        "option) any later version.",
-    ),
-    "MIT": (
-        "Released under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        'documentation files (the "Software"), to deal in the Software without restriction, including without '
-        "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of "
-        "the Software",
-    ),
-    "BSD-3-Clause": (
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-        "that the following conditions are met",
-    ),
-    "CC-BY-NC-4.0": (
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-    ),
-    "CC-BY-4.0": ("This work is licensed under a Creative Commons Attribution 4.0 International License.",),
-}
+from tagstream.llm.notices import all_notices
 
 GRAM = 3
 WINNOW = 2
 _WORD = re.compile(r"[^\W_]+")
+#: Words that make another licence of a notice if they are added to it.
+VARIANTS = frozenset(
+    "sharealike alike sa noncommercial commercial nc noderivatives noderivs derivatives derivs nd "
+    "lesser library affero endorse advertising".split()
+)
+#: Names that must stand in the text if they stand in the notice, as must variants and numbers.
+NAMES = frozenset(
+    "apache mit isc bsd zlib boost unlicense mozilla mpl eclipse epl gpl lgpl agpl gnu cc cc0 zero creative clause".split()
+)
+#: A notice with more words is a full text: of its deciding words only the title's count.
+FULL_TEXT = 400
+TITLE = 8
 MATCHES = "license string, notice int, coverage double, start long, end long"
 
 
@@ -74,12 +56,14 @@ def align(text: np.ndarray, notice: np.ndarray, shift: int, band: int) -> list[t
     """
     width = 2 * band + 1
     best = np.zeros((len(notice) + 1, width + 1), np.int32)
+    near = np.full(len(notice) + width, -1, np.int64)
+    first = shift - band
+    a, b = max(0, first), min(len(text), first + len(near))
+    near[a - first : max(a, b) - first] = text[a:b]
     for i in range(len(notice) - 1, -1, -1):
-        for k in range(width - 1, -1, -1):
-            at = i + shift - band + k
-            same = 0 <= at < len(text) and text[at] == notice[i]
-            skip = best[i + 1][k - 1] if k else 0
-            best[i][k] = max(best[i + 1][k] + 1 if same else 0, skip, best[i][k + 1])
+        ways = np.where(near[i : i + width] == notice[i], best[i + 1, :width] + 1, 0)
+        np.maximum(ways[1:], best[i + 1, : width - 1], out=ways[1:])
+        best[i, :width] = np.maximum.accumulate(ways[::-1])[::-1]
     pairs, i, k = [], 0, 0
     while i < len(notice) and k < width:
         at = i + shift - band + k
@@ -108,25 +92,61 @@ class NoticeIndex:
                 grams = _triples(ids)
                 for at in winnow(grams):
                     self.index[int(grams[at])].append((len(self.notices), at))
-                self.notices.append((name, ids))
+                decide = [i for i, w in enumerate(words) if w in VARIANTS or w in NAMES or any(c.isdigit() for c in w)]
+                self.notices.append((name, ids, decide if len(words) <= FULL_TEXT else []))
         self.keys = np.array(sorted(self.index), np.int64)
+        self.variants = {self.ids[w] for w in VARIANTS if w in self.ids}
+
+    def places(self, ids: np.ndarray) -> list[tuple[int, int, int]]:
+        """Notice, diagonal and band of each place where enough fingerprints of a notice stand.
+
+        Even with a fifth of its words replaced, a full text keeps far more than one
+        fingerprint in 20 words.
+        """
+        grams, shifts = _triples(ids), defaultdict(list)
+        near = np.minimum(np.searchsorted(self.keys, grams), len(self.keys) - 1)
+        for at in np.flatnonzero(self.keys[near] == grams) if len(self.keys) else ():
+            for notice, place in self.index[int(grams[at])]:
+                shifts[notice].append(int(at) - place)
+        out = []
+        for notice, found in sorted(shifts.items()):
+            n = len(self.notices[notice][1])
+            band, found = 2 + n // 8, sorted(found)
+            while found:
+                group = [s for s in found if s <= found[0] + band]
+                found = found[len(group) :]
+                if len(group) >= max(1, n // 20):
+                    out.append((notice, (group[0] + group[-1]) // 2, band + (group[-1] - group[0] + 1) // 2))
+        return out
+
+    def agrees(self, ids: np.ndarray, notice: int, pairs: list[tuple[int, int]]) -> bool:
+        """Whether the words that tell this licence from others are there, and no other variant's."""
+        _, words, decide = self.notices[notice]
+        if not {i for _, i in pairs}.issuperset(decide):
+            return False
+        inner = pairs if len(words) <= FULL_TEXT else [p for p in pairs if p[1] < TITLE]
+        if not inner:
+            return True
+        own = words if inner is pairs else words[:TITLE]
+        return not (self.variants & set(ids[inner[0][0] : inner[-1][0] + 1].tolist())) - set(own.tolist())
 
     def find(self, text: str, least: float) -> list[tuple]:
-        """Matches in ``text`` as rows of ``MATCHES``, by start; of overlapping ones the best."""
+        """Matches in ``text`` as rows of ``MATCHES``, by start; of overlapping ones the best.
+
+        That is the one with the most words found, less those missing.
+        """
         spans = [m.span() for m in _WORD.finditer(text)]
         ids = np.array([self.ids.get(text[a:b].lower(), 0) for a, b in spans], np.int64)
-        grams = _triples(ids)
-        seeds = set()
-        for at in np.flatnonzero(np.isin(grams, self.keys)):
-            for notice, place in self.index[int(grams[at])]:
-                seeds.add((notice, int(at) - place))
         found = []
-        for notice, shift in sorted(seeds):
-            name, words = self.notices[notice]
-            pairs = align(ids, words, shift, band=2 + len(words) // 8)
+        for notice, shift, band in self.places(ids):
+            name, words, decide = self.notices[notice]
+            near = set(ids[max(0, shift - band) : max(0, shift + band + len(words))].tolist())
+            if not near.issuperset(words[decide].tolist()):
+                continue
+            pairs = align(ids, words, shift, band)
             coverage = len(pairs) / len(words)
-            if coverage >= least:
-                found.append((-len(pairs), -coverage, pairs[0][0], pairs[-1][0], name, notice))
+            if coverage >= least and self.agrees(ids, notice, pairs):
+                found.append((len(words) - 2 * len(pairs), -coverage, pairs[0][0], pairs[-1][0], name, notice))
         kept, taken = [], []
         for _, coverage, first, last, name, notice in sorted(found):
             if all(last < a or first > b for a, b in taken):
@@ -135,15 +155,16 @@ class NoticeIndex:
         return sorted(kept, key=lambda m: m[3])
 
 
-def find_licenses(docs: DataFrame, notices: dict[str, Iterable[str]] = NOTICES, least: float = 0.8) -> DataFrame:
+def find_licenses(docs: DataFrame, notices: dict[str, Iterable[str]] | None = None, least: float = 0.8) -> DataFrame:
     """One row for each notice found in a document, with all columns of ``docs``.
 
+    ``notices`` has texts by licence name; without it, those of ``all_notices`` are used.
     ``coverage`` is the share of the notice's words found in order, at least ``least``;
     ``start`` and ``end`` are characters of the text, end exclusive. Null and empty texts
     hold no notice and give no row; repeated rows give their matches each. Notices under
     three words can't be found. Columns of ``docs`` with the new names are replaced.
     """
-    index = docs.sparkSession.sparkContext.broadcast(NoticeIndex(notices))
+    index = docs.sparkSession.sparkContext.broadcast(NoticeIndex(notices or all_notices()))
 
     @F.pandas_udf(f"array<struct<{', '.join(c.replace(' ', ':', 1) for c in MATCHES.split(', '))}>>")
     def scan(texts: pd.Series) -> pd.Series:

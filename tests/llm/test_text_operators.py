@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tagstream.llm import decontaminate, graph, language, licenses, packing, quality, secrets, sharding, similar, toxicity, url_filter
+from tagstream.llm import decontaminate, graph, language, licenses, notices, packing, quality, secrets, sharding, similar, toxicity, url_filter
 
 RULES = [("allow", "com", "/"), ("block", "bad.com", "/x/"), ("block", "net", "/")]
 
@@ -141,6 +141,22 @@ def test_notices_are_found_with_their_span_also_when_altered(docs):
     assert text[found[0].start : found[0].end].startswith("Permission") and 0.8 <= found[0].coverage < 1
 
 
+def test_licences_of_one_family_are_told_apart():
+    index, known = licenses.NoticeIndex(notices.all_notices()), notices.SHORT
+    found = lambda text: [m[0] for m in index.find("Before it. " + text + " After it.", 0.8)]
+    gpl = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    assert found(gpl.format(2)) == ["GPL-2.0"] and found(gpl.format(3)) == ["GPL-3.0"]
+    assert found("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.") == ["CC-BY-SA-4.0"]
+    assert found("Released under the ISC License.") == ["ISC"] and found("Released under the Foo License.") == []
+    for name, texts in notices.all_notices().items():
+        for text in texts:
+            assert found(text) == [name], text[:80]
+    # With every twelfth word replaced, full texts are still the same licence or, if a deciding word is hit, none.
+    for name in ("BSD-2-Clause", "BSD-3-Clause", "MIT", "ISC"):
+        words = known[name][-1].split()
+        assert found(" ".join("other" if i % 12 == 5 else w for i, w in enumerate(words))) == [name]
+
+
 def test_secrets_keep_pattern_spans_and_add_learned_ones(docs):
     # All credentials here are made up for the test.
     rng = random.Random(4)
