@@ -2,7 +2,10 @@
 
 Every document is scored by the log-likelihood ratio of its hashed words and word pairs
 between two multinomials, one of trusted documents and one of the whole corpus, divided
-by their number so that length plays no part. A fixed threshold decides, never chance.
+by their number so that length plays no part. Both hold only documents of its own language,
+so that a language with few trusted documents does not look like poor text. One half of the
+trusted documents is counted, the other half shows how good text scores that was not
+counted, which gives each language its threshold.
 """
 
 import math
@@ -14,6 +17,9 @@ from tagstream.llm.text import SPACES, bind, words
 BUCKETS = 1 << 14
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
+#: A language is judged by scores if each half of its trusted documents has so many.
+LEAST_TRUSTED = 10
+LEAST_WORDS = 20
 
 
 def rule_columns(text: Column) -> dict[str, Column]:
@@ -71,47 +77,81 @@ def gram_buckets(tokens: Column) -> Column:
     return F.concat(single, pair)
 
 
-def log_ratios(docs: DataFrame, trusted: DataFrame, trusted_rows: int = 20_000) -> list[float]:
-    """Per bucket, the log of its share in trusted documents over its share in ``docs``.
+def mean_ratio(tokens: Column, ratios: Column, number: Column) -> Column:
+    """Mean of the log ratios of all grams, for the language of this number; 0 if it has none."""
+    total = F.aggregate(gram_buckets(tokens), F.lit(0.0), lambda s, b: s + F.get(ratios, number * BUCKETS + b))
+    return F.when((F.size(tokens) > 0) & (number >= 0), total / (2 * F.size(tokens))).otherwise(0.0)
+
+
+def log_ratios(marked: DataFrame, count: int) -> Column:
+    """Per language and bucket, the log of its share in counted documents over that in all.
+
+    ``marked`` has ``text``, ``_number`` (of the language, below ``count``, or -1) and
+    ``_counted`` (null for other documents). The driver receives ``BUCKETS`` rows a language.
+    """
+    grams = marked.where("_number >= 0").select("_number", "_counted", F.explode(bind(words(F.col("text")), gram_buckets)).alias("bucket"))
+    found = grams.groupBy("_number", "bucket").agg(F.count("_counted").alias("good"), F.count(F.lit(1)).alias("all")).collect()
+    good, every = [0] * count, [0] * count
+    for r in found:
+        good[r["_number"]] += r["good"]
+        every[r["_number"]] += r["all"]
+    ratios = [0.0] * (BUCKETS * count)
+    # One imagined gram in each bucket, dealt as the corpus is, keeps rare buckets near zero.
+    for r in found:
+        n, share = r["_number"], r["all"] / every[r["_number"]]
+        ratios[n * BUCKETS + r["bucket"]] = math.log((r["good"] + BUCKETS * share) / (good[n] + BUCKETS) / share)
+    return F.split(F.lit(",".join(f"{r:.4f}" for r in ratios)), ",").cast("array<double>")
+
+
+def fit_quality(docs: DataFrame, trusted: DataFrame, trusted_rows: int = 20_000) -> tuple[Column, Column, Column]:
+    """Columns over ``docs``: the log ratios, the number of a row's language and its threshold.
 
     ``trusted`` names trusted documents by ``doc_id``; at most ``trusted_rows`` of them,
-    chosen by hash, are used, so that the list can be broadcast. The corpus side counts
-    every document. The driver receives ``BUCKETS`` rows, whatever the input.
+    chosen by hash, are used, so that the list can be broadcast. Halves are told by the text,
+    so that copies don't stand in both. The threshold is the lower one of two scores: the one
+    that 1 % of the half not counted stay under, and the median less three times its distance
+    to the lowest tenth, as few documents don't show the lowest score to expect. Languages
+    with too few trusted documents have number -1 and no threshold.
     """
     chosen = trusted.select("doc_id").where("doc_id IS NOT NULL").distinct().orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = chosen.limit(trusted_rows).withColumn("_trusted", F.lit(1))
-    grams = docs.select("doc_id", words(F.col("text")).alias("tokens")).join(F.broadcast(chosen), "doc_id", "left")
-    grams = grams.select("_trusted", F.explode(gram_buckets(F.col("tokens"))).alias("bucket"))
-    found = grams.groupBy("bucket").agg(F.count("_trusted").alias("good"), F.count(F.lit(1)).alias("all")).collect()
-    good, every = sum(r["good"] for r in found), sum(r["all"] for r in found)
-    ratios = [0.0] * BUCKETS
-    if good:
-        # One imagined gram in each bucket, dealt as the corpus is, keeps rare buckets near zero.
-        for r in found:
-            share = r["all"] / every
-            ratios[r["bucket"]] = math.log((r["good"] + BUCKETS * share) / (good + BUCKETS) / share)
-    return ratios
-
-
-def score_documents(docs: DataFrame, trusted: DataFrame, threshold: float = -0.06) -> DataFrame:
+    chosen = F.broadcast(chosen.limit(trusted_rows).withColumn("_trusted", F.lit(1)))
+    language = F.coalesce("lang", F.lit(""))
+    counted = F.pmod(F.xxhash64("text"), F.lit(2)) == 0
+    sizes = docs.join(chosen, "doc_id").groupBy(language.alias("lang")).agg(
+        F.count_if(counted).alias("counted"), F.count_if(~counted & (F.size(words(F.col("text"))) >= LEAST_WORDS)).alias("held")
+    )
+    names = sorted(r["lang"] for r in sizes.where(F.least("counted", "held") >= LEAST_TRUSTED).collect())
+    if not names:
+        return F.array(F.lit(0.0)), F.lit(-1), F.lit(None).cast("double")
+    number = (F.array_position(F.array(*[F.lit(n) for n in names]), language) - 1).cast("int")
+    marked = docs.select("doc_id", "text", number.alias("_number"))
+    ratios = log_ratios(marked.join(chosen, "doc_id", "left").withColumn("_counted", F.when(counted, F.col("_trusted"))), len(names))
+    held = marked.join(chosen, "doc_id").where(~counted & (F.col("_number") >= 0)).withColumn("_tokens", words(F.col("text")))
+    held = held.where(F.size("_tokens") >= LEAST_WORDS).select("_number", mean_ratio(F.col("_tokens"), ratios, F.col("_number")).alias("score"))
+    spread = {r["_number"]: r["q"] for r in held.groupBy("_number").agg(F.percentile("score", [0.01, 0.1, 0.5]).alias("q")).collect()}
+    lowest = [min(q[0], q[2] - 3 * (q[2] - q[1])) for q in (spread[n] for n in range(len(names)))]
+    return ratios, number, F.get(F.array(*[F.lit(x) for x in lowest]), number)
+
+
+def score_documents(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """``docs`` with word counts, ``score``, ``base_failed`` and ``kept``.
 
     A document fails the plain rules with under 20 words or with over 30 % of its words in
-    repeated runs; null and empty texts fail so. Of the others, those with a score of
-    ``threshold`` or more are kept. Without trusted documents every score is 0. Rows are
-    judged one by one, so repeated rows get equal results; columns of ``docs`` with the new
-    names are replaced.
+    repeated runs; null and empty texts fail so. Of the others, those that reach the threshold
+    of their language (column ``lang``) are kept. In languages with too few trusted documents
+    nothing shows how good text scores: the score is 0 and only the plain rules decide. Rows
+    are judged one by one, so repeated rows get equal results; columns of ``docs`` with the
+    new names are replaced.
     """
-    ratios = F.split(F.lit(",".join(f"{r:.4f}" for r in log_ratios(docs, trusted))), ",").cast("array<double>")
+    ratios, number, threshold = fit_quality(docs, trusted)
     tokens = F.col("_tokens")
-    total = F.aggregate(gram_buckets(tokens), F.lit(0.0), lambda s, b: s + F.get(ratios, b))
-    judged = docs.withColumns({**rule_columns(F.col("text")), "_tokens": words(F.col("text"))})
+    judged = docs.withColumns({**rule_columns(F.col("text")), "_tokens": words(F.col("text")), "_number": number})
     judged = judged.withColumns({
         "n_words": F.size(tokens).cast("long"),
         "n_repeat_words": repeated_words(tokens),
-        "score": F.when(F.size(tokens) > 0, total / (2 * F.size(tokens))).otherwise(0.0),
+        "score": mean_ratio(tokens, ratios, F.col("_number")),
     })
-    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return judged.withColumn("base_failed", failed).withColumn(
-        "kept", ~F.col("base_failed") & (F.col("score") >= threshold)
-    ).drop("_tokens")
+        "kept", ~F.col("base_failed") & F.coalesce(F.col("score") >= threshold, F.lit(True))
+    ).drop("_tokens", "_number")

@@ -98,6 +98,17 @@ def test_quality_counts_equal_brute_force_and_junk_is_dropped(spark, docs):
     assert got[901].base_failed and got[902].base_failed
 
 
+def test_good_text_of_a_language_with_few_trusted_documents_is_kept(spark):
+    rng = random.Random(8)
+    text = lambda lang, kind: " ".join(f"{lang}{kind}{rng.randrange(300)}" for _ in range(80))
+    rows = [(i, text("en", "g"), "en") for i in range(600)] + [(i, text("es", "g"), "es") for i in range(600, 900)]
+    rows += [(i, text("es", "junk"), "es") for i in range(900, 940)] + [(i, text("de", "g"), "de") for i in range(940, 990)]
+    trusted = spark.createDataFrame([(i,) for i in [*range(400), *range(600, 640), 940, 941]], "doc_id long")
+    got = {r.doc_id: r.kept for r in quality.score_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string"), trusted).collect()}
+    share = lambda a, b: sum(got[i] for i in range(a, b)) / (b - a)
+    assert min(share(400, 600), share(640, 900)) > 0.95 and share(900, 940) == 0 and share(940, 990) == 1
+
+
 @pytest.mark.parametrize("size,percent,block", [(4, 85, similar.BLOCK), (5, 80, 5_000), (1, 50, 5_000)])
 def test_similar_groups_equal_brute_force(docs, monkeypatch, size, percent, block):
     monkeypatch.setattr(similar, "BLOCK", block)
