@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tagstream.llm import decontaminate, language, licenses, packing, quality, secrets, sharding, similar, toxicity, url_filter
+from tagstream.llm import decontaminate, language, licenses, nearest, packing, phrases, quality, secrets, sharding, similar, toxicity, url_filter
 from tagstream.llm.text import id_remainder
 from tagstream.sources.files import table_path
 
@@ -115,3 +115,13 @@ def benchmark_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents quote which benchmark items, and where."""
     found = decontaminate.find_quotes(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
     return found.drop("row")
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 vectors with the largest inner product for every twentieth embedding."""
+    return nearest.nearest_vectors(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def document_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 firmest phrases of each language in the documents."""
+    return phrases.collocations(_table(spark, tables_dir, "documents"))
