@@ -57,6 +57,12 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/runs/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def remove_run_dir(spark: SparkSession, run_dir: str) -> None:
+    """Delete a folder that ``new_run_dir`` gave to the caller, with all that it holds."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(run_dir)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS or an object store)."""
     jvm = spark.sparkContext._jvm
