@@ -18,7 +18,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
 from tagstream.llm.similar import _mix
-from tagstream.llm.text import ascii_lower
 from tagstream.sources.files import materialize, new_run_dir, remove_run_dir
 
 #: Entries of the table of frequent phrases.
@@ -49,6 +48,7 @@ def count_block(text: pa.Array, lang: pa.Array, since: np.ndarray, step: int, sh
     """
     begins = np.frombuffer(text.buffers()[1], np.int32)[text.offset : text.offset + len(text) + 1].astype(np.int64)
     data = np.frombuffer(text.buffers()[2] or b"", np.uint8)[begins[0] : begins[-1]]
+    data = data + 32 * ((data >= 65) & (data <= 90)).astype(np.uint8)  # A-Z in lower case
     kind = _KIND[data]
     inside = kind == 0
     after = np.append(False, inside[:-1])
@@ -115,7 +115,7 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int = 4, shards: int
     number of words.
     """
     spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "phrases")
-    text = F.concat(ascii_lower(F.col("text")), F.lit("\n"))
+    text = F.concat("text", F.lit("\n"))
     shard = F.pmod(F.xxhash64("text"), F.lit(shards)).alias("shard")
     docs = docs.where("text IS NOT NULL").select(F.coalesce("lang", F.lit("und")).alias("lang"), text.alias("text"), shard)
     docs.write.partitionBy("shard").parquet(f"{folder}/texts")

@@ -192,12 +192,13 @@ def linked_within(sets: list[np.ndarray], percent: int, first: int = 0) -> list[
 
 
 def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id``, ``row``, ``n_shingles`` and ``component_id`` of every document.
+    """``doc_id``, ``row``, ``n_shingles``, ``component_id`` and ``group`` of every document.
 
     Documents link when the Jaccard similarity of their sets of ``size``-word shingles is
     at least ``percent`` %; ``component_id`` is the smallest ``doc_id`` reachable by links,
     the document's own included. A null or empty text links with nothing. Repeated rows
-    give a row each; ``row`` is a hash of id and text that tells rows apart.
+    give a row each; ``row`` is a hash of id and text that tells rows apart. ``group`` numbers the
+    components by their texts, and so tells them apart even where ids are null or repeat.
     """
     texts = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), "text")
 
@@ -242,19 +243,20 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     groups = connected_components(links).withColumnRenamed("node", "key")
     named = groups.join(firsts, "key").groupBy("component").agg(F.min("least_id").alias("group_id"))
     names = firsts.join(groups.join(named, "component"), "key", "left")
-    names = names.select("key", F.coalesce("group_id", "least_id").alias("component_id"))
+    names = names.select("key", F.coalesce("group_id", "least_id").alias("component_id"), F.coalesce("component", "key").alias("group"))
     own_id = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return measured.join(names, "key", "left").select("doc_id", "row", "n_shingles", own_id.alias("component_id"))
+    return measured.join(names, "key", "left").select("doc_id", "row", "n_shingles", own_id.alias("component_id"), "group")
 
 
 def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group of similar ones, that with the smallest id.
 
-    Documents without words are all kept. Of repeated rows with one id, one stays.
+    Documents without words are all kept, and so are different texts whose ids are null or equal.
+    Of repeated rows with one id and text, one stays.
     """
     groups = similar_groups(docs, size, percent)
     extra = groups.where("n_shingles > 0")
-    kept = extra.groupBy("component_id").agg(F.min(F.struct("doc_id", "row"))["row"].alias("_row"))
+    kept = extra.groupBy("group").agg(F.min(F.struct("doc_id", "row"))["row"].alias("_row"))
     empty = groups.where("n_shingles = 0").select(F.col("row").alias("_row"))
     rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
     return rows.join(kept.select("_row").unionByName(empty).distinct(), "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")

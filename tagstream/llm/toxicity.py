@@ -27,7 +27,7 @@ class Terms:
     before are remembered, up to a fixed number.
     """
 
-    def __init__(self, chosen: np.ndarray | None = None, remember: int = 1 << 19):
+    def __init__(self, chosen: np.ndarray | None = None, remember: int = 1 << 17):
         self.place = None if chosen is None else {int(b): i for i, b in enumerate(chosen)}
         self.seen, self.remember = {}, remember
 

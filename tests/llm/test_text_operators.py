@@ -204,3 +204,11 @@ def test_languages_of_new_texts_are_told_apart(spark, docs):
     found = {r.doc_id: r for r in language.predict_languages(docs(text("aa"), text("bb"), "12 34 !"), langs, shares).collect()}
     assert [found[i].lang_pred for i in (1, 2, 3, 901, 902)] == ["aa", "bb", "und", "und", "und"]
     assert np.isclose(np.exp(shares).sum(axis=0), 1).all() and found[1].score > 0.5
+
+
+def test_different_texts_with_null_or_equal_ids_all_stay(spark):
+    long = " ".join(f"w{i}" for i in range(60))
+    rows = [(None, "one two three four five six"), (None, "seven eight nine ten eleven twelve"), (5, "a b c d e f g"), (5, "h i j k l m n")]
+    rows += [(7, long), (None, long + " more")]
+    kept = similar.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["text"] for r in kept.collect()} >= {text for _, text in rows[:4]} and kept.count() == 5
