@@ -2,7 +2,6 @@
 
 from tagstream.functions.columns import (
     created_epoch_millis,
-    decode_tweet,
     hashtag_lower,
     hashtag_pack,
     hashtag_present,
@@ -14,7 +13,6 @@ from tagstream.functions.columns import (
 
 __all__ = [
     "created_epoch_millis",
-    "decode_tweet",
     "hashtag_lower",
     "hashtag_pack",
     "hashtag_present",

@@ -51,16 +51,6 @@ def valid_utf8_text(value="value") -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
-def decode_tweet(value="value") -> Column:
-    """Parse a message value with the fixed tweet schema into a struct.
-
-    A field that is absent, null or of another type is null while the others are kept;
-    a null, non-UTF-8, empty, cut-off or non-object value gives all fields null. Spark
-    prunes the parse to the fields a query reads.
-    """
-    return F.from_json(valid_utf8_text(value), TWEET)
-
-
 def tweet_json(*cols) -> Column:
     """JSON object of the seven tweet fields in their fixed order, nulls written out."""
     names = cols or TWEET_COLUMNS

@@ -134,10 +134,6 @@ def sliding_hashtag_counts(
     """
     ts = event_time() if time_col is None else time_col
     pane_us = duration_micros(every)
-    horizon_us = duration_micros(horizon)
-    if horizon_us % pane_us:
-        raise ValueError("the horizon must be a whole number of refresh periods")
-    panes = horizon_us // pane_us
     micros = F.unix_micros(ts)
     pane_start = micros - F.pmod(micros, F.lit(pane_us))
     pane_counts = (
@@ -146,6 +142,15 @@ def sliding_hashtag_counts(
         .groupBy("pane", "hashtag")
         .agg(F.count(F.lit(1)).alias("n"))
     )
+    return windows_of_panes(pane_counts, horizon, every)
+
+
+def windows_of_panes(pane_counts: DataFrame, horizon: str = HORIZON, every: str = REFRESH) -> DataFrame:
+    """Sliding window counts from counts ``n`` per tag and ``pane``, its start in microseconds."""
+    pane_us, horizon_us = duration_micros(every), duration_micros(horizon)
+    if horizon_us % pane_us:
+        raise ValueError("the horizon must be a whole number of refresh periods")
+    panes = horizon_us // pane_us
     expanded = pane_counts.select(
         "hashtag",
         "n",

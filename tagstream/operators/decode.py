@@ -20,10 +20,14 @@ def one_object(value, schema: T.StructType):
     """An array with the struct of a value that is one complete JSON object, else with a null.
 
     The value is parsed once, as the only element of a list: text around the object, or a
-    second one, breaks the list or makes it longer. Text fields are read with their JSON
-    type, and one of another type than string is null.
+    second one, breaks the list or makes it longer. Only a value with ``]`` after ``}`` could
+    close that list itself, so it must also parse as a field of an object. Text fields are read
+    with their JSON type, and one of another type than string is null.
     """
-    listed = F.concat(F.lit("["), valid_utf8_text(value), F.lit("]"))
+    text = valid_utf8_text(value)
+    field_of = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "struct<v: struct<>, _bad: string>", {**STRICT, "columnNameOfCorruptRecord": "_bad"})
+    closes = text.rlike(r"\}\s*\]") & field_of["_bad"].isNotNull()
+    listed = F.when(~closes, F.concat(F.lit("["), text, F.lit("]")))
     texts = {f.name for f in schema.fields if f.dataType == T.StringType()}
     typed = T.StructType([T.StructField(f.name, T.VariantType() if f.name in texts else f.dataType) for f in schema.fields])
     parsed = F.from_json(listed, T.ArrayType(typed), STRICT)

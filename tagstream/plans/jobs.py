@@ -24,7 +24,7 @@ from tagstream.plans import defaults as X
 from tagstream.schemas import POSITION, TWEET_COLUMNS
 from tagstream.sources import tables as TB
 from tagstream.sources import topic as TP
-from tagstream.sources.files import materialize, new_run_dir, read_table
+from tagstream.sources.files import new_run_dir, read_table
 
 
 def _statuses(spark, tables_dir):
@@ -102,8 +102,10 @@ def master_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def topic_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Log messages the archive cannot store, with the reason."""
-    return D.topic_rejects(_topic(spark, tables_dir))
+    """Log messages the archive cannot store, with the reason, as set aside in the rejects table."""
+    wh = TB.new_warehouse(spark, new_run_dir(spark, "rejects"))
+    wh.write_rejects(D.topic_rejects(_topic(spark, tables_dir)), "batch")
+    return wh.table(TB.REJECTS).drop("segment")
 
 
 def rejects_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -407,15 +409,10 @@ def serving_view_refresh(spark: SparkSession, tables_dir: str, cutoff=X.CUTOFF)
     return wh.table(TB.SERVING_VIEW)
 
 
-def publish_statuses(spark: SparkSession, statuses: DataFrame, log_dir: str, segment: str, earlier=None) -> DataFrame:
-    """Publish English statuses to a file-backed log; returns the new segment's records.
-
-    ``earlier`` holds records the log continues after, so offsets and log times follow
-    them.
-    """
-    TP.publish_to_log(I.statuses_to_messages(statuses), log_dir, segment, earlier=earlier)
-    log = spark.read.schema(TP.SEGMENTED_TOPIC).parquet(log_dir)
-    return log.filter(F.col("segment") == F.lit(segment)).drop("segment")
+def publish_statuses(spark: SparkSession, statuses: DataFrame, log_dir: str, segment: str) -> DataFrame:
+    """Append English statuses to a log folder; returns the records of this publish."""
+    TP.publish_to_folder(I.statuses_to_messages(statuses), log_dir, segment)
+    return TP.read_topic(spark, f"{log_dir}/segment={segment}", "folder")
 
 
 def ingest_statuses_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -433,9 +430,7 @@ def backfill_log(
     Run again over a log that holds them, it publishes nothing.
     """
     stored = D.decode_fields(log, ["tweet_id"]).unionByName(master.select("tweet_id"))
-    # Written once, because publishing reads its input twice and must number the same rows.
-    missing = materialize(I.missing_statuses(statuses, stored))
-    return publish_statuses(spark, missing, log_dir, segment, earlier=log)
+    return publish_statuses(spark, I.missing_statuses(statuses, stored), log_dir, segment)
 
 
 def ingest_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -450,9 +445,8 @@ def end_to_end_serving(spark: SparkSession, tables_dir: str, cutoff=X.CUTOFF) ->
     """Publish statuses after the existing log, archive it and serve the merged views."""
     run, wh = _warehouse_with(spark, tables_dir, "end-to-end", TB.MASTER)
     landed = _topic(spark, tables_dir)
-    # The new messages continue the landed log in a folder of their own; the landed
-    # records are read where they are, not copied.
-    published = publish_statuses(spark, _statuses(spark, tables_dir), f"{run}/log", "ingest-0", earlier=landed)
+    # The new messages go to a folder of their own; the landed records are read where they are.
+    published = publish_statuses(spark, _statuses(spark, tables_dir), f"{run}/log", "ingest-0")
     log = landed.unionByName(published)
     archive_log(wh, log, "batch")
     refresh_serving(wh, log, X.epoch_millis(cutoff))

@@ -8,6 +8,7 @@ folders, checkpoints and tables are fresh and under the session's shared work fo
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagstream.operators import counts as C
 from tagstream.operators import decode as D
 from tagstream.plans import defaults as X
 from tagstream.plans.jobs import _warehouse_with
@@ -25,8 +26,8 @@ def _cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def _log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return TP.stream_topic(spark, table_path(tables_dir, "tweet_topic"))
+def _log_stream(spark: SparkSession, tables_dir: str, since=None) -> DataFrame:
+    return TP.stream_topic(spark, table_path(tables_dir, "tweet_topic"), since=since)
 
 
 def _run(query) -> None:
@@ -38,7 +39,7 @@ def ingest_statuses_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "ingest-stream")
     statuses = status_source(spark, table_path(tables_dir, "statuses"), streaming=True)
     _run(SJ.stream_ingest(statuses, f"{run}/log", f"{run}/checkpoints/ingest", trigger=_ONCE))
-    log = TP.read_topic(spark, f"{run}/log")
+    log = TP.read_topic(spark, f"{run}/log", "folder")
     return D.tweet_decode(log).select(*TWEET_COLUMNS)
 
 
@@ -67,7 +68,18 @@ def realtime_counts_update(spark: SparkSession, tables_dir: str) -> DataFrame:
         _log_stream(spark, tables_dir), wh, f"{run}/checkpoints/updates", trigger=_ONCE, state_partitions=_cores(spark)
     )
     _run(query)
-    return wh.table(TB.REALTIME_VIEW)
+    return wh.counts(TB.REALTIME_VIEW)
+
+
+def realtime_counts_per_tweet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored realtime view after counting every tweet of the log once, in its latest form."""
+    run = new_run_dir(spark, "realtime-tweets")
+    wh = TB.new_warehouse(spark, run)
+    query = SJ.stream_tweet_counts(
+        _log_stream(spark, tables_dir), wh, f"{run}/checkpoints/tweets", trigger=_ONCE, state_partitions=_cores(spark)
+    )
+    _run(query)
+    return wh.counts(TB.REALTIME_VIEW)
 
 
 def realtime_reset_restart(spark: SparkSession, tables_dir: str, cutoff=X.CUTOFF) -> DataFrame:
@@ -79,7 +91,7 @@ def realtime_reset_restart(spark: SparkSession, tables_dir: str, cutoff=X.CUTOFF
     )
     _run(before)
     after = SJ.stream_restart(
-        before, wh, lambda: _log_stream(spark, tables_dir), f"{run}/checkpoints/after", F.lit(cutoff).cast("timestamp"),
+        before, wh, lambda since: _log_stream(spark, tables_dir, since), f"{run}/checkpoints/after", cutoff,
         trigger=_ONCE, on_batch=None, state_partitions=_cores(spark),
     )
     _run(after)
@@ -98,15 +110,16 @@ def stream_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_sliding_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sliding three-hour windows every 30 minutes, kept by a stream over the log."""
+    """Sliding three-hour windows every 30 minutes, from half-hour panes kept by a stream over the log."""
     run = new_run_dir(spark, "sliding-stream")
     wh = TB.new_warehouse(spark, run)
     query = SJ.stream_window_counts(
-        _log_stream(spark, tables_dir), wh, f"{run}/checkpoints/sliding",
-        duration=X.HORIZON, slide=X.REFRESH, view=SJ.SLIDING_VIEW, trigger=_ONCE, state_partitions=_cores(spark),
+        _log_stream(spark, tables_dir), wh, f"{run}/checkpoints/panes",
+        duration=X.REFRESH, view=SJ.PANE_VIEW, trigger=_ONCE, state_partitions=_cores(spark),
     )
     _run(query)
-    return wh.table(SJ.SLIDING_VIEW).drop(SJ.WINDOW_PARTITION)
+    panes = wh.table(SJ.PANE_VIEW).select("hashtag", F.unix_micros("window_start").alias("pane"), F.col("count").alias("n"))
+    return C.windows_of_panes(panes, X.HORIZON, X.REFRESH)
 
 
 def epoch_hashtag_counts_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -58,7 +58,7 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def remove_run_dir(spark: SparkSession, run_dir: str) -> None:
-    """Delete a folder that ``new_run_dir`` gave to the caller, with all that it holds."""
+    """Delete a folder that the caller itself made in this run, with all that it holds."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(run_dir)
     path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tagstream.operators.counts import FIRST_MS, LAST_MS
 from tagstream.operators.merge import latest_values
 from tagstream.schemas import MASTER_VALUE_COLUMNS, REJECT, TWEET, TWEET_COLUMNS, VIEW, ddl
-from tagstream.sources.files import materialize
+from tagstream.sources.files import materialize, path_exists, remove_run_dir
 
 MASTER = "master_dataset"
 REALTIME_VIEW = "realtime_view"
@@ -134,9 +134,43 @@ class Warehouse:
         created = F.col("created_date")
         return self.table(MASTER).filter(days & (created >= start_ms) & (created < end_ms)).select(*TWEET_COLUMNS)
 
-    def truncate(self, table: str) -> None:
-        """Remove every row of a table, keeping the table and its schema."""
-        self.spark.sql(f"TRUNCATE TABLE {self.name(table)}")
+    def truncate(self, view: str) -> None:
+        """Empty a count view, keeping its schema.
+
+        An empty version is stored, as any other would be, so that a later ``create`` finds it
+        and not the rows of an earlier one.
+        """
+        self.overwrite(view, self.table(view).limit(0))
+
+    def _changes(self, view: str) -> str:
+        """Folder of the counts appended since the view was last written in full.
+
+        It belongs to that version: a new one starts without changes.
+        """
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(view)}")
+        return described.where("col_name = 'Location'").first().data_type.rstrip("/") + "__changes"
+
+    def append_counts(self, view: str, counts: DataFrame, batch: int) -> None:
+        """Append new counts of some tags; writing the same batch again replaces it."""
+        counts.select("hashtag", "count").write.mode("overwrite").parquet(f"{self._changes(view)}/batch={batch}")
+
+    def counts(self, view: str, before=None) -> DataFrame:
+        """A count view with its appended changes: each tag's latest count, without zeros.
+
+        With ``before``, only changes of earlier batches count.
+        """
+        stored, changes = self.table(view).select("hashtag", "count"), self._changes(view)
+        if not path_exists(self.spark, changes):
+            return stored
+        appended = self.spark.read.schema("hashtag string, count bigint, batch bigint").parquet(changes)
+        if before is not None:
+            appended = appended.where(F.col("batch") < before)
+        rows = stored.withColumn("batch", F.lit(-1).cast("bigint")).unionByName(appended)
+        return rows.groupBy("hashtag").agg(F.max_by("count", "batch").alias("count")).where("count <> 0")
+
+    def fold(self, view: str, before=None) -> None:
+        """Write a count view in full with its appended changes, which then start anew."""
+        self.overwrite(view, self.counts(view, before))
 
     def _insert(self, table: str, rows: DataFrame, dynamic: bool) -> None:
         # The overwrite mode is a session setting, read from the session that runs the
@@ -188,8 +222,9 @@ class Warehouse:
         written = self._written.setdefault(table, [])
         written.append(folder)
         if len(written) > 2:
-            path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(written.pop(0))
-            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+            old = written.pop(0)
+            remove_run_dir(self.spark, old)
+            remove_run_dir(self.spark, f"{old}__changes")
 
     def load_master(self, rows: DataFrame) -> None:
         """Replace the master table with flat tweet rows."""

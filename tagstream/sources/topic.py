@@ -1,28 +1,39 @@
 """The message log: reading it in batch or as a stream, and publishing to it.
 
 In production the log is a Kafka topic: Spark's Kafka source yields exactly the record
-columns used here, and publishing writes keyless ``value`` records to it. Without a
-broker the log is a folder of Parquet files with the same columns, partitioned by
-``segment``: every publish writes a segment of its own, so a publish that is retried
-(or a micro-batch that is replayed) overwrites its segment instead of adding copies.
+columns used here, and publishing writes keyless ``value`` records to it. A landed log is a
+folder of Parquet files with the same columns (``fmt="parquet"``). Without a broker, messages
+are appended to a folder as plain files (``fmt="folder"``), and a record's place is that of its
+row in its file.
 """
 
-import zlib
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tagstream.schemas import TOPIC, TOPIC_COLUMNS
-from tagstream.sources.files import path_exists, stream_files
+from tagstream.sources.files import stream_files
 
 #: Name of the log that carries flat tweets.
 TOPIC_NAME = "status_feed"
-#: Partitions of a new file-backed log.
-DEFAULT_PARTITIONS = 4
 
-#: A file-backed log: the record columns plus the segment that wrote them.
-SEGMENTED_TOPIC = T.StructType(TOPIC.fields + [T.StructField("segment", T.StringType())])
+#: What a folder of appended messages stores; ``segment`` names the publish that wrote a row.
+APPENDED = T.StructType([f for f in TOPIC.fields if f.name in ("key", "value", "timestamp")] + [T.StructField("segment", T.StringType())])
+
+
+def _records(appended: DataFrame) -> DataFrame:
+    """Appended messages as log records: each file is a partition, each row an offset."""
+    return appended.select(
+        "key",
+        "value",
+        F.lit(TOPIC_NAME).alias("topic"),
+        (F.xxhash64("_metadata.file_path") % (1 << 31)).cast("int").alias("partition"),
+        F.col("_metadata.row_index").alias("offset"),
+        "timestamp",
+        F.lit(0).alias("timestampType"),
+    )
 
 
 def read_topic(spark: SparkSession, path: str, fmt: str = "parquet", options=None) -> DataFrame:
@@ -30,108 +41,44 @@ def read_topic(spark: SparkSession, path: str, fmt: str = "parquet", options=Non
     options = dict(options or {})
     if fmt == "kafka":
         return spark.read.format("kafka").options(**options).load().select(*TOPIC_COLUMNS)
+    if fmt == "folder":
+        return _records(spark.read.schema(APPENDED).parquet(path))
     return spark.read.schema(TOPIC).options(**options).format(fmt).load(path).select(*TOPIC_COLUMNS)
 
 
 def stream_topic(
-    spark: SparkSession, path: str, fmt: str = "parquet", options=None, files_per_batch=None
+    spark: SparkSession, path: str, fmt: str = "parquet", options=None, files_per_batch=None, since: datetime | None = None
 ) -> DataFrame:
     """The log as a stream of records, with the fixed record schema.
 
-    ``files_per_batch`` bounds each micro-batch of a file source. A topic is read from its
-    start unless ``options`` say otherwise.
+    ``files_per_batch`` bounds each micro-batch of a file source. The stream starts at the
+    beginning of the log or, with ``since``, at the first record logged at that time or later: a
+    broker looks the place up, and of files only the row groups that reach so far are read.
     """
     options = dict(options or {})
     if fmt == "kafka":
-        options = {"startingOffsets": "earliest", **options}
-        return spark.readStream.format("kafka").options(**options).load().select(*TOPIC_COLUMNS)
-    if files_per_batch:
-        options["maxFilesPerTrigger"] = str(files_per_batch)
-    return stream_files(spark, TOPIC, path, fmt, options).select(*TOPIC_COLUMNS)
+        start = {"startingOffsets": "earliest"}
+        if since is not None:
+            start = {"startingTimestamp": str(int(since.timestamp() * 1000)), "startingOffsetsByTimestampStrategy": "latest"}
+        records = spark.readStream.format("kafka").options(**{**start, **options}).load().select(*TOPIC_COLUMNS)
+    else:
+        if files_per_batch:
+            options["maxFilesPerTrigger"] = str(files_per_batch)
+        if fmt == "folder":
+            records = _records(stream_files(spark, APPENDED, path, "parquet", options))
+        else:
+            records = stream_files(spark, TOPIC, path, fmt, options).select(*TOPIC_COLUMNS)
+    return records if since is None else records.where(F.col("timestamp") >= F.lit(since))
 
 
-def log_positions(spark: SparkSession, log_dir: str, exclude_segment=None, earlier=None) -> DataFrame:
-    """Next offset and last log time per partition of a file-backed log.
+def publish_to_folder(messages: DataFrame, log_dir: str, segment: str) -> None:
+    """Append keyless messages to a folder, all with the time of the publish.
 
-    Only the partition, offset and timestamp columns are read. A segment being
-    rewritten is left out, so a retried publish numbers its messages as before.
-    ``earlier`` holds records that precede the folder's, such as a landed log that the
-    folder continues.
+    A publish under the name of an earlier one replaces it, so that one that is run again adds no
+    copies.
     """
-    parts = []
-    if path_exists(spark, log_dir):
-        log = spark.read.schema(SEGMENTED_TOPIC).parquet(log_dir)
-        if exclude_segment is not None:
-            log = log.filter(F.col("segment") != F.lit(exclude_segment))
-        parts.append(log.select("topic", "partition", "offset", "timestamp"))
-    if earlier is not None:
-        parts.append(earlier.select("topic", "partition", "offset", "timestamp"))
-    if not parts:
-        return spark.createDataFrame([], "topic string, partition int, next_offset bigint, last_ts timestamp")
-    records = parts[0]
-    for more in parts[1:]:
-        records = records.unionByName(more)
-    return records.groupBy("topic", "partition").agg(
-        (F.max("offset") + 1).alias("next_offset"), F.max("timestamp").alias("last_ts")
-    )
-
-
-def publish_to_log(
-    messages: DataFrame,
-    log_dir: str,
-    segment: str,
-    topic: str = TOPIC_NAME,
-    partitions=None,
-    earlier=None,
-) -> None:
-    """Append keyless messages to a file-backed log as one segment.
-
-    ``earlier`` holds records that the log continues (see ``log_positions``).
-
-    Each source task writes to one of the log's partitions, so payloads are never
-    shuffled. Offsets continue each partition's sequence without gaps, in the order
-    messages arrive (source task, then position in it); the input must read the same way
-    twice, as a file scan or a micro-batch does. All messages of a publish get the publish
-    time, never earlier than the last message already logged. Writing the segment again
-    replaces it, which makes a retried publish idempotent.
-    """
-    spark = messages.sparkSession
-    # One row per partition of the log: small by construction, and taken to the driver
-    # so that the write below does not read the folder it writes into.
-    positions = log_positions(spark, log_dir, exclude_segment=segment, earlier=earlier)
-    known = positions.filter(F.col("topic") == topic).collect()
-    n_parts = partitions or (len(known) if known else DEFAULT_PARTITIONS)
-    last_ts = max((r["last_ts"] for r in known), default=None)
-    publish_ts = F.current_timestamp()
-    if last_ts is not None:
-        publish_ts = F.greatest(publish_ts, F.lit(last_ts) + F.expr("INTERVAL 1 MILLISECOND"))
-    # Segments start at different partitions, so that many small ones fill all of them.
-    turn = zlib.crc32(segment.encode())
-    task = F.spark_partition_id().alias("_task")
-    sizes = messages.select(task).groupBy("_task").agg(F.count(F.lit(1)).alias("_size"))
-    sizes = sizes.withColumn("partition", F.pmod(F.col("_task") + F.lit(turn), F.lit(n_parts)).cast("int"))
-    starts = spark.createDataFrame(
-        [(r["partition"], r["next_offset"]) for r in known], "partition int, next_offset bigint"
-    )
-    before = Window.partitionBy("partition").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per source task: small enough to broadcast for any amount of messages.
-    tasks = sizes.join(F.broadcast(starts), "partition", "left").select(
-        "_task",
-        "partition",
-        (F.coalesce(F.col("next_offset"), F.lit(0)) + F.coalesce(F.sum("_size").over(before), F.lit(0))).alias("_first"),
-    )
-    # The lower 33 bits of this id number the rows of a task from 0.
-    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)).alias("_n")
-    out = messages.select("key", "value", task, place).join(F.broadcast(tasks), "_task").select(
-        "key",
-        "value",
-        F.lit(topic).alias("topic"),
-        "partition",
-        (F.col("_first") + F.col("_n")).alias("offset"),
-        publish_ts.alias("timestamp"),
-        F.lit(0).alias("timestampType"),
-    )
-    out.write.mode("overwrite").parquet(f"{log_dir.rstrip('/')}/segment={segment}")
+    rows = messages.select("key", "value", F.current_timestamp().alias("timestamp"))
+    rows.write.mode("overwrite").parquet(f"{log_dir.rstrip('/')}/segment={segment}")
 
 
 def publish_to_kafka(messages: DataFrame, topic: str, options) -> None:
@@ -139,9 +86,9 @@ def publish_to_kafka(messages: DataFrame, topic: str, options) -> None:
     messages.select("key", "value").write.format("kafka").option("topic", topic).options(**options).save()
 
 
-def topic_publish(messages: DataFrame, target: str, segment: str, fmt: str = "parquet", options=None) -> None:
-    """Append messages to the log at ``target``: a Kafka topic or a file-backed log."""
+def topic_publish(messages: DataFrame, target: str, segment: str, fmt: str = "folder", options=None) -> None:
+    """Append messages to the log at ``target``: a Kafka topic or a folder."""
     if fmt == "kafka":
         publish_to_kafka(messages, target, dict(options or {}))
     else:
-        publish_to_log(messages, target, segment)
+        publish_to_folder(messages, target, segment)

@@ -20,10 +20,12 @@ from tagstream.operators import ingest as I
 from tagstream.operators import tags as G
 from tagstream.sources import tables as TB
 from tagstream.sources import topic as TP
+from tagstream.sources.files import path_exists
+from tagstream.streaming.tweets import tweet_tag_changes
 
 #: Names of the windowed views the window-count streams keep.
 WINDOW_VIEW = "window_counts"
-SLIDING_VIEW = "sliding_counts"
+PANE_VIEW = "pane_counts"
 _WINDOW_DDL = "window_start timestamp, window_end timestamp, hashtag string, count bigint, window_hour bigint"
 #: Partition column of windowed views: hours since the epoch of the window start.
 WINDOW_PARTITION = "window_hour"
@@ -59,13 +61,13 @@ def _start(writer, checkpoint: str, trigger=None, name=None, state_partitions=No
 
 
 def stream_ingest(
-    statuses: DataFrame, target: str, checkpoint: str, name: str = "ingest", trigger=None, fmt: str = "parquet", options=None
+    statuses: DataFrame, target: str, checkpoint: str, name: str = "ingest", trigger=None, fmt: str = "folder", options=None
 ) -> StreamingQuery:
     """Continuously publish English statuses to a log: a folder or, with ``fmt="kafka"``, a topic.
 
-    In a folder, each micro-batch becomes one segment named by the stream and batch id, so a
-    batch replayed after a failure replaces its own segment: no message is lost or
-    repeated across stops and restarts. A topic may get a replayed batch twice.
+    In a folder, each micro-batch is appended under the name of the stream and the batch id, so a
+    batch that is run again after a failure replaces itself: no message is lost or repeated
+    across stops and restarts. A topic may get such a batch twice.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -94,13 +96,6 @@ def stream_archive(
     return _start(messages.writeStream.foreachBatch(merge), checkpoint, trigger)
 
 
-def stream_tokens(messages: DataFrame, cutoff=None, *fields: str) -> DataFrame:
-    """Hashtag tokens of a record stream, optionally only of records logged at or after ``cutoff``."""
-    if cutoff is not None:
-        messages = messages.filter(F.col("timestamp") >= F.lit(cutoff))
-    return G.message_tokens(messages, *fields)
-
-
 def show_leaders(counts: DataFrame, batch_id: int, k: int = C.TOP_K) -> None:
     """Print the ``k`` leading tags of a micro-batch's counts, ties by tag."""
     print(f"micro-batch {batch_id}: leading hashtags")
@@ -111,7 +106,6 @@ def stream_hashtag_counts(
     messages: DataFrame,
     wh: TB.Warehouse,
     checkpoint: str,
-    cutoff=None,
     on_batch=show_leaders,
     trigger=None,
     state_partitions=None,
@@ -121,7 +115,7 @@ def stream_hashtag_counts(
     Complete mode keeps one state row per tag and re-emits all of them; the stored view
     is replaced each time, so replayed batches store the same counts.
     """
-    running = C.hashtag_count(stream_tokens(messages, cutoff))
+    running = C.hashtag_count(G.message_tokens(messages))
 
     def store(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -136,22 +130,54 @@ def stream_hashtag_counts(
     return _start(writer, checkpoint, trigger, state_partitions=state_partitions, session=messages.sparkSession)
 
 
+#: Appended changes of a count view are folded into it once in so many micro-batches.
+FOLD_EVERY = 100
+
+
+def _append(wh: TB.Warehouse, counts: DataFrame, batch_id: int) -> None:
+    if batch_id % FOLD_EVERY == FOLD_EVERY - 1:
+        wh.fold(TB.REALTIME_VIEW, before=batch_id)
+    wh.append_counts(TB.REALTIME_VIEW, counts, batch_id)
+
+
+def _start_appending(wh: TB.Warehouse, checkpoint: str) -> None:
+    """Fold what an earlier stream appended: a new one numbers its micro-batches from 0 again."""
+    if not path_exists(wh.spark, f"{checkpoint}/offsets"):
+        wh.fold(TB.REALTIME_VIEW)
+
+
 def stream_hashtag_updates(
-    messages: DataFrame, wh: TB.Warehouse, checkpoint: str, cutoff=None, trigger=None, state_partitions=None
+    messages: DataFrame, wh: TB.Warehouse, checkpoint: str, trigger=None, state_partitions=None
 ) -> StreamingQuery:
     """Speed layer for many tags: only the tags a micro-batch changed are written.
 
-    Update mode emits the new running count of each tag seen in the batch; they replace
-    the stored counts of those tags and every other stored tag stays.
+    Update mode emits the new running count of each tag seen in the batch. They are appended to
+    the realtime view, which is read with ``Warehouse.counts``; other stored tags stay.
+    """
+    _start_appending(wh, checkpoint)
+    running = C.hashtag_count(G.message_tokens(messages))
+    writer = running.writeStream.outputMode("update").foreachBatch(lambda batch, batch_id: _append(wh, batch, batch_id))
+    return _start(writer, checkpoint, trigger, state_partitions=state_partitions, session=messages.sparkSession)
+
+
+def stream_tweet_counts(
+    messages: DataFrame, wh: TB.Warehouse, checkpoint: str, trigger=None, state_partitions=None
+) -> StreamingQuery:
+    """Speed layer that counts every tweet once, with the tags of its latest message.
+
+    Each micro-batch adds what its tweets gain and lose to the stored counts of those tags, and
+    appends the sums to the realtime view, which is read with ``Warehouse.counts``. A new stream
+    starts from an empty view. A micro-batch that is run again adds to the counts before it.
     """
-    running = C.hashtag_count(stream_tokens(messages, cutoff))
+    if not path_exists(wh.spark, f"{checkpoint}/offsets"):
+        wh.truncate(TB.REALTIME_VIEW)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        # Count views hold one row per tag, far fewer than the log, so rewriting the
-        # view with the changed tags replaced stays cheap.
-        wh.upsert_view(TB.REALTIME_VIEW, batch)
+        changes = batch.groupBy("hashtag").agg(F.sum("change").alias("change")).where("change <> 0")
+        sums = changes.join(wh.counts(TB.REALTIME_VIEW, before=batch_id), "hashtag", "left")
+        _append(wh, sums.select("hashtag", (F.coalesce("count", F.lit(0)) + F.col("change")).alias("count")), batch_id)
 
-    writer = running.writeStream.outputMode("update").foreachBatch(store)
+    writer = tweet_tag_changes(messages).writeStream.outputMode("update").foreachBatch(store)
     return _start(writer, checkpoint, trigger, state_partitions=state_partitions, session=messages.sparkSession)
 
 
@@ -168,14 +194,15 @@ def stream_restart(
     """Reset the speed layer: stop counting, empty the view, count again from ``cutoff``.
 
     The old query is stopped before the view is emptied, so it cannot write stale counts
-    back. The new query gets a new checkpoint, hence empty state, and counts only
-    records logged at or after ``cutoff``. ``query`` may be None for the first start.
+    back. The new query gets a new checkpoint, hence empty state. ``messages_factory(cutoff)``
+    returns the record stream that starts there, as ``stream_topic(..., since=cutoff)`` does.
+    ``query`` may be None for the first start.
     """
     if query is not None:
         query.stop()
     wh.truncate(TB.REALTIME_VIEW)
     return stream_hashtag_counts(
-        messages_factory(), wh, checkpoint, cutoff=cutoff, on_batch=on_batch, trigger=trigger, state_partitions=state_partitions
+        messages_factory(cutoff), wh, checkpoint, on_batch=on_batch, trigger=trigger, state_partitions=state_partitions
     )
 
 
@@ -197,14 +224,13 @@ def keep_resetting(wh: TB.Warehouse, messages_factory, checkpoint_root: str, per
     return query
 
 
-def _windowed_counts(messages: DataFrame, duration: str, slide=None, watermark=None) -> DataFrame:
-    tokens = stream_tokens(messages, None, "created_date").filter(F.col("created_date").isNotNull())
+def _windowed_counts(messages: DataFrame, duration: str, watermark=None) -> DataFrame:
+    tokens = G.message_tokens(messages, "created_date").filter(F.col("created_date").isNotNull())
     tokens = tokens.withColumn("event_time", C.event_time())
     if watermark:
         tokens = tokens.withWatermark("event_time", watermark)
-    w = F.window("event_time", duration, slide) if slide else F.window("event_time", duration)
     return (
-        tokens.groupBy(w.alias("w"), "hashtag")
+        tokens.groupBy(F.window("event_time", duration).alias("w"), "hashtag")
         .agg(F.count(F.lit(1)).alias("count"))
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "hashtag", "count")
     )
@@ -215,7 +241,6 @@ def stream_window_counts(
     wh: TB.Warehouse,
     checkpoint: str,
     duration: str = C.PERIOD,
-    slide=None,
     view: str = WINDOW_VIEW,
     trigger=None,
     state_partitions=None,
@@ -227,7 +252,7 @@ def stream_window_counts(
     rewrites only the hours it touched, not the whole history.
     """
     wh.create_keyed_view(view, _WINDOW_DDL, partition=WINDOW_PARTITION)
-    counts = _windowed_counts(messages, duration, slide)
+    counts = _windowed_counts(messages, duration)
     hour = F.floor(F.unix_seconds("window_start") / 3600).cast("bigint")
 
     def store(batch: DataFrame, batch_id: int) -> None:

@@ -68,19 +68,3 @@ def test_window_top_k_per_window(spark):
     df = spark.createDataFrame(rows, "window_start string, hashtag string, count long")
     got = sorted((r.window_start, r.hashtag, r["rank"]) for r in C.window_top_k(df, 2).collect())
     assert got == [("w1", "a", 1), ("w1", "b", 2), ("w2", "d", 1)]
-
-
-def test_api_batch_views_agree(spark):
-    from tagstream import api
-
-    master = spark.createDataFrame(
-        [(1, "A,b", 0), (2, "a", 3 * 3600 * 1000 - 1), (3, "null", 100), (4, "c", 3 * 3600 * 1000), (5, "d", None)],
-        "tweet_id long, hashtag string, created_date long",
-    )
-    as_of = 3 * 3600 * 1000
-    view = {r.hashtag: r["count"] for r in api.batch_view(master, as_of).collect()}
-    assert view == {"a": 2, "b": 1}
-    history = {r.hashtag: r["count"] for r in api.batch_view_history(master).filter(F.col("as_of") == F.timestamp_millis(F.lit(as_of))).collect()}
-    assert history == view
-    windows = api.epoch_hashtag_counts(master.select("created_date", F.explode(api.hashtag_tokens("hashtag")).alias("hashtag")))
-    assert sum(r["count"] for r in windows.collect()) == 4

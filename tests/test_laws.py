@@ -10,8 +10,6 @@ from tagstream.plans import defaults as X
 from tagstream.plans import jobs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
-# The bounded-memory top-k counts each task's tokens with pandas by design.
-PANDAS_REPORTS = {"approx_hashtag_top_k"}
 
 
 def _counts(df, key="hashtag"):
@@ -63,6 +61,4 @@ def test_no_python_in_plans(spark, sf0001, name):
     if getattr(job, "__module__", None) != jobs.__name__ or list(inspect.signature(job).parameters)[:2] != ["spark", "tables_dir"]:
         pytest.skip("not a report")
     plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
-    if name in PANDAS_REPORTS:
-        return
     assert not any(node in plan for node in PYTHON_NODES)

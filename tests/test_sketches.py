@@ -96,3 +96,9 @@ def test_approx_top_k_on_landed_log(spark, sf001):
     for r in got:
         assert exact[r.hashtag] <= r.approx_count <= exact[r.hashtag] + 0.001 * n
         assert exact[r.hashtag] >= c20 - 0.001 * n
+
+
+def test_many_equal_tags_still_give_k_leaders(spark):
+    tags = spark.range(40_000).selectExpr("concat('t', id) AS hashtag")
+    got = S.approx_hashtag_top_k(tags, 20).collect()
+    assert len({r.hashtag for r in got}) == 20 and {r.approx_count for r in got} == {1}

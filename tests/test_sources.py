@@ -4,7 +4,7 @@ import os
 from pyspark.sql import functions as F
 
 from helpers import rows
-from tagstream import api
+from tagstream.operators import decode as D
 from tagstream.operators import ingest as I
 from tagstream.schemas import STATUS
 from tagstream.sources import topic as TP
@@ -37,23 +37,14 @@ def test_landed_parquet_streams_through_a_single_file(spark, sf0001, scratch):
     assert rows(spark.table("landed_log")) == rows(read_table(spark, sf0001, "tweet_topic"))
 
 
-def test_tables_through_the_api(spark, scratch):
-    wh = api.tables_create(spark, "tagstream_case_api", f"{scratch}/api")
-    wh.overwrite("realtime_view", spark.createDataFrame([("a", 1)], "hashtag string, count long"))
-    api.view_truncate(spark, wh.name("realtime_view"))
-    assert wh.table("realtime_view").count() == 0
-    api.tables_drop(spark, "tagstream_case_api")
-    assert not spark.catalog.databaseExists("tagstream_case_api")
-
-
 def test_publish_then_subscribe_round_trip(spark, sf0001, scratch):
     statuses = read_table(spark, sf0001, "statuses")
     log = f"{scratch}/topic"
-    api.topic_publish(I.statuses_to_messages(statuses), log, "s1")
-    stream = api.topic_subscribe(spark, log)
+    TP.topic_publish(I.statuses_to_messages(statuses), log, "s1")
+    stream = TP.stream_topic(spark, log, "folder")
     query = stream.writeStream.format("memory").queryName("published_log").option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start()
     query.awaitTermination()
-    decoded = api.tweet_decode(spark.table("published_log")).select("tweet_id", "hashtag", "created_date")
+    decoded = D.tweet_decode(spark.table("published_log")).select("tweet_id", "hashtag", "created_date")
     expected = I.status_flatten(I.language_filter(statuses)).select("tweet_id", "hashtag", "created_date")
     assert rows(decoded) == rows(expected)
     assert spark.table("published_log").filter(F.col("key").isNotNull()).count() == 0

@@ -1,6 +1,7 @@
 import glob
 import os
 import time
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -53,9 +54,9 @@ def _view(wh, table=TB.REALTIME_VIEW):
     return {r.hashtag: r["count"] for r in wh.table(table).collect()}
 
 
-def _counts_once(spark, scratch, wh, checkpoint, cutoff=None):
+def _counts_once(spark, scratch, wh, checkpoint):
     stream = TP.stream_topic(spark, f"{scratch}/log", files_per_batch=1)
-    SJ.stream_hashtag_counts(stream, wh, checkpoint, cutoff=cutoff, on_batch=None, trigger=ONCE).awaitTermination()
+    SJ.stream_hashtag_counts(stream, wh, checkpoint, on_batch=None, trigger=ONCE).awaitTermination()
 
 
 def test_running_view_after_each_batch_and_resume(spark, scratch):
@@ -80,9 +81,9 @@ def test_reset_counts_only_from_cutoff(spark, scratch):
     _counts_once(spark, scratch, wh, f"{scratch}/ck1")
     assert _view(wh) == {"b": 3, "a": 2, "c": 1}
     _feed(spark, scratch, 3, start=2)
-    cutoff = F.timestamp_millis(F.lit(BASE_MS + 2 * 60_000))
+    cutoff = datetime.fromtimestamp(BASE_MS / 1000 + 2 * 60, timezone.utc)
     query = SJ.stream_restart(
-        None, wh, lambda: TP.stream_topic(spark, f"{scratch}/log", files_per_batch=1), f"{scratch}/ck2", cutoff, trigger=ONCE, on_batch=None
+        None, wh, lambda since: TP.stream_topic(spark, f"{scratch}/log", files_per_batch=1, since=since), f"{scratch}/ck2", cutoff, trigger=ONCE, on_batch=None
     )
     query.awaitTermination()
     assert _view(wh) == {"c": 1}
@@ -91,7 +92,7 @@ def test_reset_counts_only_from_cutoff(spark, scratch):
 def test_window_counts_without_watermark(spark, scratch):
     wh = _warehouse(spark, scratch)
     _feed(spark, scratch, 2)
-    stream = lambda: TP.stream_topic(spark, f"{scratch}/log", files_per_batch=1)
+    stream = lambda: TP.stream_topic(spark, f"{scratch}/log", files_per_batch=1)
     SJ.stream_window_counts(stream(), wh, f"{scratch}/ck", trigger=ONCE).awaitTermination()
     _feed(spark, scratch, 5, start=2)
     SJ.stream_window_counts(stream(), wh, f"{scratch}/ck", trigger=ONCE).awaitTermination()
@@ -136,7 +137,7 @@ def test_archive_stream_equals_batch_for_splits_restart_and_replay(spark, sf0001
     wh = _warehouse(spark, scratch)
     wh.load_master(read_table(spark, sf0001, "master_dataset"))
     ck = f"{scratch}/ck"
-    stream = lambda: TP.stream_topic(spark, folder, files_per_batch=1)
+    stream = lambda: TP.stream_topic(spark, folder, files_per_batch=1)
     SJ.stream_archive(stream(), wh, ck, trigger=ONCE).awaitTermination()
     expected = M.master_upsert(read_table(spark, sf0001, "master_dataset"), D.master_mapping(read_table(spark, sf0001, "tweet_topic")))
     assert rows(wh.master()) == rows(expected)
@@ -163,43 +164,87 @@ def test_ingest_stream_resumes_without_loss_or_repeats(spark, sf0001, scratch):
     SJ.stream_ingest(status_source(spark, folder, streaming=True), log, ck, trigger=ONCE).awaitTermination()
     _drop_last_commit(ck)
     SJ.stream_ingest(status_source(spark, folder, streaming=True), log, ck, trigger=ONCE).awaitTermination()
-    published = D.tweet_decode(TP.read_topic(spark, log)).select(*TWEET_COLUMNS)
+    published = D.tweet_decode(TP.read_topic(spark, log, "folder")).select(*TWEET_COLUMNS)
     expected = I.status_flatten(I.language_filter(read_table(spark, sf0001, "statuses")))
     assert rows(published) == rows(expected)
-    positions = TP.read_topic(spark, log).groupBy("partition").agg(F.count("*").alias("n"), F.max("offset").alias("m")).collect()
-    assert all(r.m == r.n - 1 for r in positions)
+    places = TP.read_topic(spark, log, "folder").select("partition", "offset")
+    assert places.count() == places.distinct().count()
 
 
 def test_update_mode_writes_changed_tags_only(spark, scratch):
     wh = _warehouse(spark, scratch)
     wh.overwrite(TB.REALTIME_VIEW, spark.createDataFrame([("a", 100), ("zz", 7)], "hashtag string, count long"))
-    _feed(spark, scratch, 5)
-    stream = TP.stream_topic(spark, f"{scratch}/log", files_per_batch=1)
-    SJ.stream_hashtag_updates(stream, wh, f"{scratch}/ck", trigger=ONCE).awaitTermination()
-    assert _view(wh) == {"a": 3, "b": 3, "c": 2, "d": 1, "zz": 7}
+    counts = lambda: {r.hashtag: r["count"] for r in wh.counts(TB.REALTIME_VIEW).collect()}
+    stream = lambda: TP.stream_topic(spark, f"{scratch}/log", files_per_batch=1)
+    _feed(spark, scratch, 4)
+    SJ.stream_hashtag_updates(stream(), wh, f"{scratch}/ck", trigger=ONCE).awaitTermination()
+    assert counts() == {"a": 2, "b": 3, "c": 2, "d": 1, "zz": 7}
+    # The last batches touched one tag each, and each wrote one row.
+    written = spark.read.parquet(wh._changes(TB.REALTIME_VIEW)).groupBy("batch").count()
+    assert {r["batch"]: r["count"] for r in written.collect()} == {0: 2, 1: 2, 2: 1, 3: 1}
+    _drop_last_commit(f"{scratch}/ck")
+    _feed(spark, scratch, 5, start=4)
+    SJ.stream_hashtag_updates(stream(), wh, f"{scratch}/ck", trigger=ONCE).awaitTermination()
+    expected = {"a": 3, "b": 3, "c": 2, "d": 1, "zz": 7}
+    assert counts() == expected
+    # Another stream numbers its batches anew; what the first one stored stays.
+    SJ.stream_hashtag_updates(stream(), wh, f"{scratch}/other", trigger=ONCE).awaitTermination()
+    assert counts() == expected
+
+
+def _tweets(spark, scratch, batches):
+    """Log files, one per micro-batch, of (log second, tweet id, packed tags or None)."""
+    os.makedirs(f"{scratch}/tweets", exist_ok=True)
+    for k, batch in enumerate(batches):
+        values = [tweet_value(tweet_id=i, hashtag=tags) for _, i, tags in batch]
+        seconds = [F.when(F.col("offset") == n, F.lit(second)) for n, (second, _, _) in enumerate(batch)]
+        log = topic_from_values(spark, values).withColumn("timestamp", F.timestamp_seconds(F.coalesce(*seconds)))
+        log.withColumn("offset", F.col("offset") + 100 * k).coalesce(1).write.parquet(f"{scratch}/tmp-{k}")
+        os.rename(glob.glob(f"{scratch}/tmp-{k}/part-*.parquet")[0], f"{scratch}/tweets/{k:03d}.parquet")
+
+
+def test_each_tweet_counts_once_in_its_latest_form(spark, scratch, monkeypatch):
+    monkeypatch.setattr(SJ, "FOLD_EVERY", 3)
+    _tweets(spark, scratch, [
+        [(10, 1, "A,b,a"), (11, 2, "b"), (12, 1, "A,b,a"), (13, None, "x")],
+        [(20, 1, "c"), (21, 2, None)],  # a correction, and one that states no tags
+        [(15, 1, "late"), (5, 3, "old"), (22, 4, "null")],  # read out of log order
+        [(30, 2, ""), (31, 4, "d")],
+    ])
+    wh = _warehouse(spark, scratch)
+    wh.overwrite(TB.REALTIME_VIEW, spark.createDataFrame([("stale", 9)], "hashtag string, count long"))
+    for _ in range(2):
+        stream = TP.stream_topic(spark, f"{scratch}/tweets", files_per_batch=1)
+        SJ.stream_tweet_counts(stream, wh, f"{scratch}/ck", trigger=ONCE).awaitTermination()
+        assert {r.hashtag: r["count"] for r in wh.counts(TB.REALTIME_VIEW).collect()} == {"c": 1, "old": 1, "d": 1}
+        _drop_last_commit(f"{scratch}/ck")
 
 
-def test_published_batch_continues_offsets(spark, scratch):
+def test_publishing_again_replaces_and_places_stay_unique(spark, scratch):
     lines = [
         '{"id":%d,"created_at":"2024-01-01T00:00:0%dZ","text":"t","lang":"en","user":{"id":1},"entities":{"hashtags":[{"text":"x"}]}}' % (i, i)
         for i in range(6)
     ]
     log = f"{scratch}/topic"
-    TP.publish_to_log(I.statuses_to_messages(statuses_from_json(spark, lines)), log, "one", partitions=2)
-    TP.publish_to_log(I.statuses_to_messages(statuses_from_json(spark, lines)), log, "two")
-    TP.publish_to_log(I.statuses_to_messages(statuses_from_json(spark, lines)), log, "two")
-    records = TP.read_topic(spark, log)
-    assert records.count() == 12
-    per_part = records.groupBy("partition").agg(F.count("*").alias("n"), F.countDistinct("offset").alias("d"), F.max("offset").alias("m"))
-    assert all(r.n == r.d == r.m + 1 for r in per_part.collect())
+    for name in ("one", "two", "two"):
+        TP.topic_publish(I.statuses_to_messages(statuses_from_json(spark, lines)), log, name)
+    records = TP.read_topic(spark, log, "folder")
+    assert records.count() == records.select("partition", "offset").distinct().count() == 12
     assert records.select("key").distinct().collect()[0].key is None
 
 
+def test_a_later_start_reads_only_what_was_logged_since(spark, sf0001):
+    since = datetime(2025, 3, 10, 6, tzinfo=timezone.utc)
+    log = TP.stream_topic(spark, f"{sf0001}/tweet_topic.parquet", since=since)
+    batch = read_table(spark, sf0001, "tweet_topic").where(F.col("timestamp") >= F.lit(since))
+    assert log.isStreaming and "GreaterThanOrEqual(timestamp" in batch._jdf.queryExecution().executedPlan().toString()
+
+
 def test_periodic_resets_count_what_is_logged_after_them(spark, scratch):
     wh = _warehouse(spark, scratch)
     _feed(spark, scratch, 5)
     wh.overwrite(TB.REALTIME_VIEW, spark.createDataFrame([("stale", 9)], "hashtag string, count long"))
-    source = lambda: TP.stream_topic(spark, f"{scratch}/log", files_per_batch=1)
+    source = lambda since: TP.stream_topic(spark, f"{scratch}/log", files_per_batch=1, since=since)
     query = SJ.keep_resetting(wh, source, f"{scratch}/ck", period_seconds=0.1, repeats=2)
     query.processAllAvailable()
     # The first records were logged in 2024, before any reset made now.

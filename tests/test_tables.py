@@ -31,8 +31,10 @@ def test_create_is_idempotent_and_drop_removes(spark, scratch):
 
 def test_truncate_keeps_schema(spark, scratch):
     wh = TB.new_warehouse(spark, scratch)
-    wh.overwrite(TB.REALTIME_VIEW, spark.createDataFrame([("a", 1), ("b", 2)], "hashtag string, count long"))
+    for _ in range(2):
+        wh.overwrite(TB.REALTIME_VIEW, spark.createDataFrame([("a", 1), ("b", 2)], "hashtag string, count long"))
     wh.truncate(TB.REALTIME_VIEW)
+    wh.create()  # as after a restart; no earlier version comes back
     view = wh.table(TB.REALTIME_VIEW)
     assert view.count() == 0
     assert [(f.name, f.dataType.simpleString()) for f in view.schema.fields] == [("hashtag", "string"), ("count", "bigint")]
@@ -140,8 +142,13 @@ def test_dates_beyond_any_calendar_are_stored_and_fall_in_no_window(spark, scrat
     late_message_report(log).collect()
 
 
-@pytest.mark.parametrize("value", ['{"tweet_id":1} x', '{"tweet_id":1}{"tweet_id":2}', '{"tweet_id":1}}', "{'tweet_id':1}"])
+@pytest.mark.parametrize("value", ['{"tweet_id":1} x', '{"tweet_id":1}{"tweet_id":2}', '{"tweet_id":1}}', "{'tweet_id':1}", '{"tweet_id":1}]', '{"tweet_id":1}] x', '{"tweet_id":1}] }'])
 def test_only_one_complete_object_is_a_tweet(spark, value):
     log = topic_from_values(spark, [value])
     assert [r.tweet_id for r in D.tweet_decode(log).collect()] == [None]
     assert [r.reason for r in D.topic_rejects(log).collect()] == [D.REASON_MALFORMED]
+
+
+def test_closing_brackets_inside_an_object_are_fine(spark):
+    values = ['{"tweet_id":1,"more":[{"a":1}]}', '{"tweet_id":2,"content":"}] x"}', ' {"tweet_id":3,"more":[{"a":[{}]} ]} ']
+    assert [r.tweet_id for r in D.tweet_decode(topic_from_values(spark, values)).collect()] == [1, 2, 3]
