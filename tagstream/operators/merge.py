@@ -40,6 +40,18 @@ def master_upsert(current: DataFrame, changes: DataFrame, order_cols=LOG_ORDER)
     )
 
 
+def without_removed(tweets: DataFrame, deletions: DataFrame, scrubs: DataFrame) -> DataFrame:
+    """Tweets as removal notices leave them; notices may repeat.
+
+    ``deletions`` names tweets by ``tweet_id``. ``scrubs`` takes the location from the tweets of a
+    ``user_id`` up to the tweet id ``up_to``.
+    """
+    limits = scrubs.where("user_id IS NOT NULL").groupBy("user_id").agg(F.max("up_to").alias("up_to"))
+    kept = tweets.join(deletions.select("tweet_id").distinct(), "tweet_id", "left_anti").join(limits, "user_id", "left")
+    scrubbed = F.when(F.col("up_to").isNull() | (F.col("tweet_id") > F.col("up_to")), F.col("user_loc"))
+    return kept.withColumn("user_loc", scrubbed).select(tweets.columns)
+
+
 def view_upsert(current: DataFrame, counts: DataFrame) -> DataFrame:
     """A count view after writing ``counts``: they replace stored counts, other tags stay."""
     counts = counts.select("hashtag", "count")

@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tagstream.functions import hashtag_tokens
-from tagstream.operators.decode import decode_fields
+from tagstream.operators.components import connected_components
+from tagstream.operators.decode import decode_fields, one_object
 from tagstream.operators.tags import message_tokens
-from tagstream.schemas import POSITION
+from tagstream.schemas import POSITION, TWEET
 from tagstream.sources.files import materialize
 
 #: Lag after which a message counts as late: the realtime reset period.
@@ -168,3 +170,59 @@ def from_positions(messages: DataFrame, starts: DataFrame) -> DataFrame:
     first = F.broadcast(starts.select("topic", "partition", "start_offset"))
     kept = messages.join(first, ["topic", "partition"], "left")
     return kept.filter("start_offset IS NULL OR offset >= start_offset").select(messages.columns)
+
+
+def hashtag_groups(tweets: DataFrame) -> DataFrame:
+    """Tags that people use for one subject, with the tweets of each tag and of its whole group.
+
+    ``tweets`` has ``tweet_id``, once per row, and ``hashtag``. Two tags are linked when at least
+    half of the tweets with either carry both; chains of links make a group, named by its tag
+    with most tweets. A tag that a tweet repeats counts once for it.
+    """
+    used = tweets.select("tweet_id", F.explode(F.array_distinct(hashtag_tokens("hashtag"))).alias("hashtag"))
+    own = used.groupBy("hashtag").agg(F.count(F.lit(1)).alias("tweets"))
+    links = hashtag_pairs(tweets).where("3 * tweets >= tweets_a + tweets_b")
+    linked = connected_components(links.select(F.col("hashtag_a").alias("a"), F.col("hashtag_b").alias("b")))
+    linked = materialize(linked.select(F.col("node").alias("hashtag"), "component"))
+    reached = used.join(linked, "hashtag").select("component", "tweet_id").distinct()
+    reached = reached.groupBy("component").agg(F.count(F.lit(1)).alias("group_tweets"))
+    tags = own.join(linked, "hashtag", "left")
+    names = tags.where("component IS NOT NULL").groupBy("component").agg(
+        F.min(F.struct(-F.col("tweets"), "hashtag"))["hashtag"].alias("group_tag"), F.count(F.lit(1)).alias("group_tags")
+    )
+    return tags.join(names.join(reached, "component"), "component", "left").select(
+        "hashtag",
+        F.coalesce("group_tag", "hashtag").alias("group_tag"),
+        "tweets",
+        F.coalesce("group_tags", F.lit(1)).cast("bigint").alias("group_tags"),
+        F.coalesce("group_tweets", "tweets").alias("group_tweets"),
+    )
+
+
+#: JSON forms that the fixed schema keeps, by tweet field.
+_KEPT_FORMS = {f.name: "string" if f.dataType == T.StringType() else "integer" for f in TWEET.fields}
+
+
+def topic_field_report(messages: DataFrame) -> DataFrame:
+    """Which fields the log's JSON objects carry and in which form, and whether reading loses them.
+
+    ``form`` is the JSON type of the value, ``integer`` for a whole number of 64 bits, or
+    ``absent`` for a tweet field that an object lacks. Messages that are not one complete JSON
+    object take no part.
+    """
+    is_object = one_object("value", T.StructType(TWEET.fields[:1]))[0].isNotNull()
+    fields = F.map_entries(F.from_json(F.col("value").cast("string"), T.MapType(T.StringType(), T.VariantType())))
+    kind = lambda value: F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
+    form = lambda kind: (
+        F.when(kind == "VOID", "null").when(kind == "BIGINT", "integer").when(kind.isin("STRING", "BOOLEAN"), F.lower(kind))
+        .when(kind.startswith("ARRAY"), "array").when(kind.startswith("OBJECT"), "object").otherwise("number")
+    )
+    found = messages.where(is_object).select("timestamp", F.transform(fields, lambda f: F.struct(f["key"].alias("field"), form(kind(f["value"])).alias("form"))).alias("found"))
+    known = F.array(*[F.lit(name) for name in _KEPT_FORMS])
+    lacking = F.transform(F.array_except(known, F.col("found.field")), lambda name: F.struct(name.alias("field"), F.lit("absent").alias("form")))
+    each = found.select("timestamp", F.inline(F.concat("found", lacking)))
+    kept = F.create_map(*[F.lit(x) for pair in _KEPT_FORMS.items() for x in pair])
+    lost = ~F.coalesce(F.col("form").isin("null", "absent") | (kept[F.col("field")] == F.col("form")), F.lit(False))
+    return each.groupBy("field", "form").agg(
+        F.count(F.lit(1)).alias("messages"), F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts")
+    ).select("field", "form", lost.alias("lost"), "messages", "first_ts", "last_ts")

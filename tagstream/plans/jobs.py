@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tagstream import functions as FN
 from tagstream.operators import counts as C
 from tagstream.operators import decode as D
+from tagstream.operators import history as H
 from tagstream.operators import ingest as I
 from tagstream.operators import merge as M
 from tagstream.operators import reports as R
@@ -143,6 +144,11 @@ def reset_start_positions(spark: SparkSession, tables_dir: str, reset_at=X.CUTOF
     return R.reset_start_positions(_topic(spark, tables_dir), reset_at)
 
 
+def topic_field_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which fields the log's messages carry, in which JSON form, and which of them are lost."""
+    return R.topic_field_report(_topic(spark, tables_dir))
+
+
 def hashtag_present_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages whose raw hashtag string is present and not the sentinel 'null'."""
     return G.hashtag_present_filter(G.decoded_hashtags(_topic(spark, tables_dir)))
@@ -256,6 +262,44 @@ def hashtag_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.hashtag_pairs(master_upsert(spark, tables_dir).select("hashtag"))
 
 
+def hashtag_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tags used for the same subject in the merged archive, and the tweets of each group."""
+    return R.hashtag_groups(master_upsert(spark, tables_dir).select("tweet_id", "hashtag"))
+
+
+def archive_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each archived tweet, with the time it held."""
+    return H.archive_versions(_master(spark, tables_dir), D.master_mapping(_topic(spark, tables_dir)))
+
+
+def leading_spells(spark: SparkSession, tables_dir: str, k: int = X.TOP_K, horizon: str = X.HORIZON, every: str = X.REFRESH) -> DataFrame:
+    """When and how long each tag was among the ``k`` leading ones of the batch view."""
+    tags = G.table_tokens(master_upsert(spark, tables_dir).select("created_date", "hashtag"), "created_date")
+    # Years 1 to 9998, so that every refresh time has a date.
+    created = F.when(F.col("created_date").between(-62_135_596_800_000, 253_370_764_799_999), F.timestamp_millis("created_date"))
+    windows = C.sliding_hashtag_counts(tags, horizon, every, time_col=created)
+    return H.leading_spells(C.window_top_k(windows, k).withColumnRenamed("window_end", "as_of"), every)
+
+
+def serving_cycles(spark: SparkSession, tables_dir: str, every: str = X.REFRESH, horizon: str = X.HORIZON) -> DataFrame:
+    """Run the system on its schedule over the whole log; what each cycle served, as stored.
+
+    The archive of every refresh is read from the tweets' versions, so that the log is archived
+    once. Afterwards both views hold the last cycle.
+    """
+    _, wh = _warehouse_with(spark, tables_dir, "cycles", TB.MASTER)
+    messages = _topic(spark, tables_dir)
+    served = H.serving_cycles(H.archive_versions(wh.master(), D.master_mapping(messages)), messages, every, horizon)
+    wh.create_keyed_view(TB.CYCLES, "refreshed_at timestamp, hashtag string, batch_count bigint, realtime_count bigint, count bigint")
+    wh.overwrite(TB.CYCLES, served)
+    archive_log(wh, messages, "cycles")
+    cycles = wh.table(TB.CYCLES)
+    last = cycles.where(F.col("refreshed_at") == F.lit(cycles.agg(F.max("refreshed_at")).first()[0]))
+    for view, side in ((TB.BATCH_VIEW, "batch_count"), (TB.REALTIME_VIEW, "realtime_count")):
+        wh.overwrite(view, last.where(F.col(side) > 0).select("hashtag", F.col(side).alias("count")))
+    return cycles
+
+
 def batch_view_as_of(
     spark: SparkSession, tables_dir: str, as_of=X.CUTOFF, horizon: str = X.HORIZON
 ) -> DataFrame:

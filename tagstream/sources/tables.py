@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagstream.operators.counts import FIRST_MS, LAST_MS
-from tagstream.operators.merge import latest_values
+from tagstream.operators.merge import latest_values, without_removed
 from tagstream.schemas import MASTER_VALUE_COLUMNS, REJECT, TWEET, TWEET_COLUMNS, VIEW, ddl
 from tagstream.sources.files import materialize, path_exists, remove_run_dir
 
@@ -27,6 +27,10 @@ REALTIME_VIEW = "realtime_view"
 BATCH_VIEW = "batch_view"
 SERVING_VIEW = "serving_view"
 REJECTS = "rejects"
+#: Removal notices, kept so that what the log sends later can't undo them.
+DELETIONS, SCRUBS = "deletions", "scrubs"
+#: What was served in each cycle.
+CYCLES = "served_cycles"
 
 _DAY_MS = 86_400_000
 
@@ -90,6 +94,8 @@ class Warehouse:
             f"CREATE TABLE IF NOT EXISTS {self.name(REJECTS)} ({ddl(REJECT)}, segment string) "
             "USING parquet PARTITIONED BY (segment)"
         )
+        sql(f"CREATE TABLE IF NOT EXISTS {self.name(DELETIONS)} (tweet_id bigint) USING parquet")
+        sql(f"CREATE TABLE IF NOT EXISTS {self.name(SCRUBS)} (user_id bigint, up_to bigint) USING parquet")
         if recover:
             for table in (MASTER, REJECTS):
                 sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
@@ -250,6 +256,29 @@ class Warehouse:
         finally:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.name(staged)}")
 
+    def remove(self, deletions: DataFrame, scrubs: DataFrame) -> None:
+        """Honour removal notices for good: in the stored master table and in all later merges.
+
+        See ``without_removed`` for the notices. Only creation days that hold a tweet concerned are
+        rewritten.
+        """
+        for table, notices in ((DELETIONS, deletions.select("tweet_id")), (SCRUBS, scrubs.select("user_id", "up_to"))):
+            notices.write.insertInto(self.name(table))
+        deletions, scrubs, current = self.table(DELETIONS), self.table(SCRUBS), self.table(MASTER)
+        concerned = current.select("created_day", "tweet_id").join(deletions, "tweet_id", "left_semi").select("created_day")
+        concerned = concerned.unionByName(current.select("created_day", "user_id").join(scrubs, "user_id", "left_semi").select("created_day"))
+        days = {r[0] for r in concerned.distinct().collect()}
+        cleaned = materialize(without_removed(current.where(F.col("created_day").isin(sorted(days))), deletions, scrubs))
+        left = {r[0] for r in cleaned.select("created_day").distinct().collect()}
+        self._insert(MASTER, self._by_bucket(cleaned.select(*TWEET_COLUMNS, "created_day")), dynamic=True)
+        self._drop_days(days - left)
+
+    def _drop_days(self, days) -> None:
+        for day in sorted(days):
+            self.spark.sql(f"ALTER TABLE {self.name(MASTER)} DROP IF EXISTS PARTITION (created_day = {day})")
+        if days:
+            self.spark.catalog.refreshTable(self.name(MASTER))
+
     def _stored_rows(self, current: DataFrame, latest: DataFrame) -> DataFrame:
         """Stored rows of the changed tweet ids."""
         ids = latest.select("tweet_id")
@@ -267,6 +296,9 @@ class Warehouse:
             F.col("o.tweet_id").isNotNull().alias("stored"),
         )
         updated = updated.withColumn("created_day", created_day())
+        deletions, scrubs = self.table(DELETIONS), self.table(SCRUBS)
+        if not (deletions.isEmpty() and scrubs.isEmpty()):
+            updated = without_removed(updated, deletions, scrubs)
         # The merged rows of touched tweets are staged: they feed both the choice of days
         # and the rewrite.
         staged = f"{MASTER}__merged_{uuid.uuid4().hex[:8]}"
@@ -293,10 +325,7 @@ class Warehouse:
                 updated.select(*TWEET_COLUMNS, "created_day")
             )
             self._staged_insert(MASTER, self._by_bucket(rows), dynamic=True)
-            for day in sorted(emptied):
-                self.spark.sql(f"ALTER TABLE {self.name(MASTER)} DROP IF EXISTS PARTITION (created_day = {day})")
-            if emptied:
-                self.spark.catalog.refreshTable(self.name(MASTER))
+            self._drop_days(emptied)
         finally:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.name(staged)}")
 
