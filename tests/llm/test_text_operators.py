@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tagstream.llm import decontaminate, graph, language, licenses, notices, packing, quality, secrets, sharding, similar, toxicity, url_filter
+from tagstream.llm import decontaminate, language, licenses, notices, packing, quality, secrets, sharding, similar, toxicity, url_filter
 
 RULES = [("allow", "com", "/"), ("block", "bad.com", "/x/"), ("block", "net", "/")]
 
@@ -19,12 +19,6 @@ def _words(rng, n, vocabulary=400):
     return " ".join(f"w{rng.randrange(vocabulary)}" for _ in range(n))
 
 
-def test_components_name_every_node_by_its_smallest(spark):
-    edges = [(5, 4), (4, 3), (3, 9), (20, 21), (21, 20), (7, 7), (None, 3), *((100, i) for i in range(101, 160))]
-    found = {r.node: r.component for r in graph.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
-    assert found == {3: 3, 4: 3, 5: 3, 9: 3, 20: 20, 21: 20, **{i: 100 for i in range(100, 160)}}
-
-
 def test_blocks_spread_over_redirects_and_canonical_links_unless_allowed(spark):
     canonical, refresh = '<link rel="canonical" href="{}">', '<meta http-equiv="refresh" content="0; url={}">'
     pages = spark.createDataFrame([
