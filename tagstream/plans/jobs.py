@@ -403,7 +403,19 @@ def refresh_batch_view(wh: TB.Warehouse, as_of_ms: int, horizon: str = X.HORIZON
     """
     start_ms = as_of_ms - C.duration_micros(horizon) // 1000
     rows = wh.master_created_between(start_ms, as_of_ms)
-    wh.overwrite(TB.BATCH_VIEW, C.hashtag_count(G.table_tokens(rows.select("hashtag"))))
+    wh.overwrite(TB.BATCH_VIEW, C.hashtag_count(G.table_tokens(rows.select("hashtag"))), as_of_ms)
+
+
+def serve(wh: TB.Warehouse) -> bool:
+    """Merge the batch and the realtime view into the serving view, if both belong to one refresh.
+
+    While one of them is a refresh ahead, what was served last stays.
+    """
+    as_of_ms = wh.as_of(TB.BATCH_VIEW)
+    if as_of_ms != wh.as_of(TB.REALTIME_VIEW):
+        return False
+    wh.overwrite(TB.SERVING_VIEW, M.serving_sides(wh.table(TB.BATCH_VIEW), wh.counts(TB.REALTIME_VIEW)), as_of_ms)
+    return True
 
 
 def keep_refreshing(
@@ -440,8 +452,8 @@ def refresh_serving(wh: TB.Warehouse, messages: DataFrame, cutoff_ms: int, horiz
     refresh_batch_view(wh, cutoff_ms, horizon)
     decoded = D.decode_fields(messages, ["created_date", "hashtag"])
     recent = G.table_tokens(decoded.filter(F.col("created_date") >= F.lit(cutoff_ms)))
-    wh.overwrite(TB.REALTIME_VIEW, C.hashtag_count(recent))
-    wh.overwrite(TB.SERVING_VIEW, M.serving_sides(wh.table(TB.BATCH_VIEW), wh.table(TB.REALTIME_VIEW)))
+    wh.overwrite(TB.REALTIME_VIEW, C.hashtag_count(recent), cutoff_ms)
+    serve(wh)
 
 
 def serving_view_refresh(spark: SparkSession, tables_dir: str, cutoff=X.CUTOFF) -> DataFrame:

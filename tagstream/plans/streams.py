@@ -5,13 +5,16 @@ waits until everything has been processed and returns what the stream stored. Wo
 folders, checkpoints and tables are fresh and under the session's shared work folder.
 """
 
+import time
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagstream.operators import counts as C
 from tagstream.operators import decode as D
 from tagstream.plans import defaults as X
-from tagstream.plans.jobs import _warehouse_with
+from tagstream.plans.jobs import _warehouse_with, archive_log, refresh_batch_view
 from tagstream.schemas import TWEET_COLUMNS
 from tagstream.sources import tables as TB
 from tagstream.sources import topic as TP
@@ -34,6 +37,30 @@ def _run(query) -> None:
     query.awaitTermination()
 
 
+def keep_serving(
+    wh: TB.Warehouse, log_between, log_since, checkpoint_root: str, every: str = X.REFRESH, horizon: str = X.HORIZON, repeats=None, clock=time.time
+):
+    """Refresh the batch layer and reset the speed layer on one schedule, with one cutoff for both.
+
+    At each multiple of ``every``, the messages logged since the last refresh are archived, the
+    batch view is computed as of that time, and realtime counting starts anew from it.
+    ``log_between(start, end)`` returns stored records (``start`` is None at first) and
+    ``log_since(start)`` a record stream. Runs in the calling thread for ``repeats`` refreshes,
+    forever when None, and returns the running query; ``jobs.serve`` merges the views at any time.
+    """
+    period, query, last, done = C.duration_micros(every) / 1e6, None, None, 0
+    while repeats is None or done < repeats:
+        seconds = clock() // period * period
+        as_of = datetime.fromtimestamp(seconds, timezone.utc)
+        archive_log(wh, log_between(last, as_of), f"refresh-{int(seconds)}")
+        refresh_batch_view(wh, int(seconds * 1000), horizon)
+        query = SJ.stream_restart(query, wh, log_since, f"{checkpoint_root}/reset-{int(seconds)}", as_of, on_batch=None)
+        last, done = as_of, done + 1
+        if repeats is None or done < repeats:
+            time.sleep(max(0.0, seconds + period - clock()))
+    return query
+
+
 def ingest_statuses_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish landed statuses as a stream; the published messages read back and decoded."""
     run = new_run_dir(spark, "ingest-stream")

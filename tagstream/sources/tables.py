@@ -12,9 +12,10 @@ rows.
 import threading
 import time
 import uuid
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagstream.operators.counts import FIRST_MS, LAST_MS
@@ -33,6 +34,10 @@ DELETIONS, SCRUBS = "deletions", "scrubs"
 CYCLES = "served_cycles"
 
 _DAY_MS = 86_400_000
+#: Marks the refresh in the name of a stored view's folder.
+_AS_OF = "__as-of-"
+#: Most ranges of tweet ids that a scan for changed tweets is limited to.
+_RANGES = 64
 
 #: Session setting that makes an overwrite replace only the partitions written.
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
@@ -56,6 +61,20 @@ def created_day(created_date="created_date"):
     return F.coalesce(day, F.lit(UNDATED_DAY).cast("bigint"))
 
 
+def _id_ranges(ids: DataFrame):
+    """A condition on ``tweet_id`` that holds for all ``ids`` and few others.
+
+    Ids grow with creation time, so the changes of a micro-batch lie close together, but for some
+    old tweets. Parquet files and row groups that hold no id of any range are skipped unread.
+    """
+    first, last = ids.agg(F.min("tweet_id"), F.max("tweet_id")).first()
+    if first is None:
+        return F.lit(False)
+    part = F.floor((F.col("tweet_id").cast("double") - first) / (float(last) - first + 1) * _RANGES)
+    ranges = ids.groupBy(part.alias("part")).agg(F.min("tweet_id").alias("a"), F.max("tweet_id").alias("b")).collect()
+    return reduce(Column.__or__, [F.col("tweet_id").between(r.a, r.b) for r in ranges])
+
+
 class Warehouse:
     """The catalog database of one deployment, at a shared ``location``.
 
@@ -140,21 +159,30 @@ class Warehouse:
         created = F.col("created_date")
         return self.table(MASTER).filter(days & (created >= start_ms) & (created < end_ms)).select(*TWEET_COLUMNS)
 
-    def truncate(self, view: str) -> None:
+    def truncate(self, view: str, as_of_ms=None) -> None:
         """Empty a count view, keeping its schema.
 
         An empty version is stored, as any other would be, so that a later ``create`` finds it
         and not the rows of an earlier one.
         """
-        self.overwrite(view, self.table(view).limit(0))
+        self.overwrite(view, self.table(view).limit(0), as_of_ms)
+
+    def _folder(self, view: str) -> str:
+        """Where the stored version of a view lies."""
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(view)}")
+        return described.where("col_name = 'Location'").first().data_type.rstrip("/")
+
+    def as_of(self, view: str):
+        """The refresh (epoch milliseconds) that a stored view belongs to, or None."""
+        stamp = self._folder(view).rpartition(_AS_OF)
+        return int(stamp[2]) if stamp[1] else None
 
     def _changes(self, view: str) -> str:
         """Folder of the counts appended since the view was last written in full.
 
         It belongs to that version: a new one starts without changes.
         """
-        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(view)}")
-        return described.where("col_name = 'Location'").first().data_type.rstrip("/") + "__changes"
+        return f"{self._folder(view)}__changes"
 
     def append_counts(self, view: str, counts: DataFrame, batch: int) -> None:
         """Append new counts of some tags; writing the same batch again replaces it."""
@@ -214,14 +242,15 @@ class Warehouse:
         finally:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.name(staging)}")
 
-    def overwrite(self, table: str, rows: DataFrame) -> None:
+    def overwrite(self, table: str, rows: DataFrame, as_of_ms=None) -> None:
         """Replace the rows of an unpartitioned table with ``rows``, which may read the table.
 
         The rows are written in full to a new folder before the table is switched to it, so
         a failed write leaves the stored rows as they were and readers always see one whole
-        version. The version before the last is removed if this object wrote it.
+        version. The version before the last is removed if this object wrote it. ``as_of_ms`` is the
+        refresh that the rows belong to; it switches together with them.
         """
-        folder = f"{self.location}/{table}__{time.time_ns():020d}"
+        folder = f"{self.location}/{table}__{time.time_ns():020d}" + (f"{_AS_OF}{as_of_ms}" if as_of_ms is not None else "")
         rows.select(*self.table(table).columns).write.parquet(folder)
         self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{folder}'")
         self.spark.catalog.refreshTable(self.name(table))
@@ -282,7 +311,7 @@ class Warehouse:
     def _stored_rows(self, current: DataFrame, latest: DataFrame) -> DataFrame:
         """Stored rows of the changed tweet ids."""
         ids = latest.select("tweet_id")
-        found = current.select("tweet_id", "created_day").join(ids, "tweet_id", "left_semi")
+        found = current.where(_id_ranges(ids)).select("tweet_id", "created_day").join(ids, "tweet_id", "left_semi")
         days = [r[0] for r in found.select("created_day").distinct().collect()]
         return current.filter(F.col("created_day").isin(days)).join(ids, "tweet_id", "left_semi")
 

@@ -109,18 +109,20 @@ def stream_hashtag_counts(
     on_batch=show_leaders,
     trigger=None,
     state_partitions=None,
+    as_of_ms=None,
 ) -> StreamingQuery:
     """Speed layer: running counts per tag, the whole result stored after every micro-batch.
 
     Complete mode keeps one state row per tag and re-emits all of them; the stored view
-    is replaced each time, so replayed batches store the same counts.
+    is replaced each time, so replayed batches store the same counts. ``as_of_ms`` is the
+    refresh that the counts follow.
     """
     running = C.hashtag_count(G.message_tokens(messages))
 
     def store(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            wh.overwrite(TB.REALTIME_VIEW, batch)
+            wh.overwrite(TB.REALTIME_VIEW, batch, as_of_ms)
             if on_batch is not None:
                 on_batch(batch, batch_id)
         finally:
@@ -200,9 +202,10 @@ def stream_restart(
     """
     if query is not None:
         query.stop()
-    wh.truncate(TB.REALTIME_VIEW)
+    as_of_ms = int(cutoff.timestamp() * 1000)
+    wh.truncate(TB.REALTIME_VIEW, as_of_ms)
     return stream_hashtag_counts(
-        messages_factory(cutoff), wh, checkpoint, on_batch=on_batch, trigger=trigger, state_partitions=state_partitions
+        messages_factory(cutoff), wh, checkpoint, on_batch, trigger, state_partitions, as_of_ms
     )
 
 

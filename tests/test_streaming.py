@@ -292,3 +292,27 @@ def test_state_partitions_are_fixed_at_first_start(spark, scratch):
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     assert len(glob.glob(f"{scratch}/ck/state/0/[0-9]*")) == 3
     assert _view(wh) == {"a": 2, "b": 3, "c": 1}
+
+
+def test_both_layers_share_one_cutoff(spark, scratch):
+    from tagstream.plans import jobs, streams
+
+    hour, log = 3600, f"{scratch}/log"
+    # Made-up tweets, logged when they were created, before and after the refresh at 05:30 of the first day.
+    times = [(4.0, "a"), (5.4, "a,b"), (5.5, "b"), (5.6, "c")]
+    values = [tweet_value(tweet_id=i, hashtag=tags, created_date=int(h * hour * 1000)) for i, (h, tags) in enumerate(times)]
+    logged = F.element_at(F.array(*[F.lit(int(h * hour)) for h, _ in times]), (F.col("offset") + 1).cast("int"))
+    topic_from_values(spark, values).withColumn("timestamp", F.timestamp_seconds(logged)).write.parquet(log)
+    wh = _warehouse(spark, scratch)
+    between = lambda start, end: TP.read_topic(spark, log).where(F.col("timestamp") < F.lit(end))
+    since = lambda start: TP.stream_topic(spark, log, since=start)
+    query = streams.keep_serving(wh, between, since, f"{scratch}/ck", repeats=1, clock=lambda: 5.7 * hour)
+    query.processAllAvailable()
+    query.stop()
+    assert wh.as_of(TB.BATCH_VIEW) == wh.as_of(TB.REALTIME_VIEW) == 5.5 * hour * 1000
+    assert jobs.serve(wh)
+    served = lambda: {r.hashtag: (r.batch_count, r.realtime_count) for r in wh.table(TB.SERVING_VIEW).collect()}
+    assert served() == {"a": (2, 0), "b": (1, 1), "c": (0, 1)}
+    # The batch view is a refresh ahead: what was served stays.
+    jobs.refresh_batch_view(wh, 6 * hour * 1000)
+    assert not jobs.serve(wh) and served() == {"a": (2, 0), "b": (1, 1), "c": (0, 1)}

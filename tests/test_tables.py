@@ -152,3 +152,14 @@ def test_only_one_complete_object_is_a_tweet(spark, value):
 def test_closing_brackets_inside_an_object_are_fine(spark):
     values = ['{"tweet_id":1,"more":[{"a":1}]}', '{"tweet_id":2,"content":"}] x"}', ' {"tweet_id":3,"more":[{"a":[{}]} ]} ']
     assert [r.tweet_id for r in D.tweet_decode(topic_from_values(spark, values)).collect()] == [1, 2, 3]
+
+
+def test_the_scan_for_changed_tweets_skips_other_ids(spark, scratch):
+    wh = TB.new_warehouse(spark, scratch)
+    wh.load_master(spark.createDataFrame([(i, 1, "n", "l", "c", "t", i) for i in (3, 10**15, 10**18, 10**18 + 5)], TWEET))
+    ids = spark.createDataFrame([(3,), (10**18 + 5,), (10**18 + 9,)], "tweet_id long")
+    near = wh.master().where(TB._id_ranges(ids))
+    assert {r.tweet_id for r in near.collect()} == {3, 10**18 + 5}
+    assert "PushedFilters: [Or(And(GreaterThanOrEqual(tweet_id" in near._jdf.queryExecution().executedPlan().toString()
+    wh.upsert_master(D.master_mapping(topic_from_values(spark, [tweet_value(tweet_id=3, content="old resend"), tweet_value(tweet_id=10**18 + 5, content="new")])))
+    assert {r.tweet_id: r.content for r in wh.master().collect()} == {3: "old resend", 10**15: "c", 10**18: "c", 10**18 + 5: "new"}
