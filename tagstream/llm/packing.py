@@ -6,6 +6,7 @@ piece then takes the planned slot that its rank within its length names.
 """
 
 import base64
+import re
 import zlib
 from collections import defaultdict
 
@@ -33,6 +34,27 @@ def load_encoding(ranks_file: str):
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
+#: Longer runs of white space are more than the splitting pattern can take.
+LONG_RUN = re.compile(r"([\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{50000,})")
+
+
+def token_ids(encoding, text: str) -> np.ndarray:
+    """The token ids of a whole text.
+
+    A long run of white space is encoded apart, without its last character if a word follows:
+    the vocabulary's pattern parts them there too, so the ids stay the same.
+    """
+    encode = lambda part: encoding.encode_to_numpy(part, allowed_special="all", disallowed_special=())
+    parts = LONG_RUN.split(text)
+    if len(parts) == 1:
+        return encode(text)
+    found = [encode(parts[0])]
+    for run, rest in zip(parts[1::2], parts[2::2]):
+        kept = len(run) - bool(rest)
+        found += [encoding._encode_single_piece(run[:kept]), encode(run[kept:] + rest)]
+    return np.concatenate(found)
+
+
 def token_pieces(docs: DataFrame, ranks_file: str, capacity: int, end_id: int = 0) -> DataFrame:
     """The token ids of each text with ``end_id`` after them, cut into pieces that fit.
 
@@ -46,8 +68,7 @@ def token_pieces(docs: DataFrame, ranks_file: str, capacity: int, end_id: int =
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                found = encoding.encode_to_numpy(text or "", allowed_special="all", disallowed_special=())
-                ids = np.append(found, end_id).astype("<u4")
+                ids = np.append(token_ids(encoding, text or ""), end_id).astype("<u4")
                 starts = [0, *range(len(ids) % capacity or capacity, len(ids), capacity)]
                 for piece, (a, b) in enumerate(zip(starts, [*starts[1:], len(ids)])):
                     rows.append((doc_id, piece, a, b - a, zlib.crc32(ids[a:b].tobytes())))

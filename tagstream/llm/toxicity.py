@@ -14,6 +14,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
+from tagstream.sources.files import materialize
+
 BUCKETS = 1 << 20
 _WORD = re.compile(r"[^\W\d_]{3,}")
 #: Word starts of these lengths are terms too, so that inflected forms share what is learned.
@@ -66,36 +68,53 @@ class FactorizationMachine:
         return float(1 / (1 + np.exp(-np.clip(logit, -50, 50))))
 
 
-def fit_toxicity(
-    labelled: DataFrame, max_rows: int = 20_000, max_terms: int = 2_048, rank: int = 4, steps: int = 200
-) -> FactorizationMachine:
-    """Learn from ``labelled``: ``text`` and ``toxic`` (0 or 1), at most about ``max_rows`` rows.
+def _telling_terms(sample: DataFrame, beside: np.ndarray | None, bar: float, most: int) -> np.ndarray:
+    """Buckets that occur in more toxic texts than chance explains, by at least ``bar`` deviations.
 
-    Executors count in how many texts of each label a bucket occurs; the ``max_terms``
-    buckets that tell the labels apart best are kept. Only the kept terms of each sampled
-    text reach the driver, which fits the machine. Rows with a null text or label are
-    ignored; without both labels every text gets the observed share.
+    With ``beside``, only texts with one of those buckets count, so that terms show which are
+    harmless by themselves.
     """
-    known = labelled.where("text IS NOT NULL AND toxic IS NOT NULL").select("text", F.col("toxic").cast("int").alias("toxic"))
-    sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
-    share = min(1.0, max_rows / max(1, sum(sizes.values())))
-    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)))
 
     def count(batches):
-        terms, totals = Terms(), np.zeros((2, BUCKETS), np.int64)
+        terms, totals, texts = Terms(), np.zeros((2, BUCKETS), np.int64), np.zeros(2, np.int64)
+        near = np.zeros(BUCKETS, bool)
+        near[beside if beside is not None else slice(None)] = True
         for batch in batches:
             for text, toxic in zip(batch["text"], batch["toxic"]):
-                totals[toxic, terms(text)] += 1
+                found = terms(text)
+                if near[found].any():
+                    totals[toxic, found] += 1
+                    texts[toxic] += 1
         at = np.flatnonzero(totals.sum(axis=0))
-        yield pd.DataFrame({"bucket": at, "clean": totals[0, at], "toxic": totals[1, at]})
+        yield pd.DataFrame({"bucket": [-1, *at], "clean": [texts[0], *totals[0, at]], "toxic": [texts[1], *totals[1, at]]})
 
     counts = sample.mapInPandas(count, "bucket int, clean long, toxic long").groupBy("bucket")
-    counts = counts.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    clean, toxic = (float(max(1, sizes.get(label, 0) * share)) for label in (0, 1))
-    expected = (F.col("clean") + F.col("toxic")) * toxic / (clean + toxic)
-    surprise = (F.abs(F.col("toxic") - expected) - 0.5) / F.sqrt(expected)
-    best = counts.where(F.col("clean") + F.col("toxic") >= 3).where(surprise > 6).orderBy(surprise.desc(), "bucket")
-    buckets = np.sort(np.array([r["bucket"] for r in best.limit(max_terms).collect()], np.int64))
+    counts = materialize(counts.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
+    texts = counts.where("bucket = -1").first()
+    if texts is None or not texts["toxic"]:
+        return np.empty(0, np.int64)
+    expected = (F.col("clean") + F.col("toxic")) * (texts["toxic"] / (texts["clean"] + texts["toxic"]))
+    surprise = (F.col("toxic") - expected - 0.5) / F.sqrt(expected)
+    best = counts.where("bucket >= 0 AND clean + toxic >= 3").where(surprise > bar).orderBy(surprise.desc(), "bucket")
+    return np.sort(np.array([r["bucket"] for r in best.limit(most).collect()], np.int64))
+
+
+def fit_toxicity(
+    labelled: DataFrame, max_rows: int = 20_000, max_terms: int = 2_048, rank: int = 4, steps: int = 300
+) -> FactorizationMachine:
+    """Learn from ``labelled``: ``text`` and ``toxic`` (0 or 1), at most about ``max_rows`` rows.
+
+    Executors count in how many texts of each label a bucket occurs. Kept are buckets that tell
+    the labels apart by themselves, and those that do so in texts with one of the first kind: the
+    other halves of harmful pairs. Only the kept terms of each sampled text reach the driver, which
+    fits the machine. Rows with a null text or label are ignored; without both labels every text
+    gets the observed share.
+    """
+    known = labelled.where("text IS NOT NULL AND toxic IS NOT NULL").select("text", F.col("toxic").cast("int").alias("toxic"))
+    share = min(1.0, max_rows / max(1, known.count()))
+    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    alone = _telling_terms(sample, None, 5, max_terms // 2)
+    buckets = np.union1d(alone, _telling_terms(sample, alone, 1.5, max_terms // 2)) if len(alone) else alone
 
     def keep(batches):
         terms = Terms(buckets)

@@ -206,3 +206,34 @@ def test_different_texts_with_null_or_equal_ids_all_stay(spark):
     rows += [(7, long), (None, long + " more")]
     kept = similar.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
     assert {r["text"] for r in kept.collect()} >= {text for _, text in rows[:4]} and kept.count() == 5
+
+
+def test_long_runs_of_white_space_keep_their_ids(monkeypatch):
+    import regex
+
+    encoding = packing.load_encoding(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    texts = ["a" + " " * 60 + "b", "a" + "\n \t" * 30 + "b c", " " * 50, "x" + "\n" * 55, "\u3000" * 60 + "'s", "a" + " " * 70 + "b" + " " * 51 + "c"]
+    whole = [packing.token_ids(encoding, t).tolist() for t in texts]
+    monkeypatch.setattr(packing, "LONG_RUN", regex.compile(packing.LONG_RUN.pattern.replace("50000", "50")))
+    assert [packing.token_ids(encoding, t).tolist() for t in texts] == whole
+    monkeypatch.undo()
+    spaces = packing.token_ids(encoding, "a" + " " * 1_000_000 + "b")
+    assert encoding.decode(spaces.tolist()) == "a" + " " * 1_000_000 + "b"
+
+
+def test_toxic_pairs_are_learned_though_neither_word_is_toxic_alone(spark):
+    # Made-up words stand for insults and group names; only a text with both is toxic.
+    choose = random.Random(2)
+    name = lambda: "".join(choose.choices("abcdefghijklmnop", k=8))
+    words, insults, groups = [name() for _ in range(1500)], [name() for _ in range(3)], [name() for _ in range(40)]
+    plain = lambda *more: " ".join(choose.sample([*choose.choices(words, k=20), *more], 20 + len(more)))
+
+    def texts(times):
+        both = [(plain(choose.choice(insults), g), 1) for g in groups for _ in range(times)]
+        alone = [(plain(w), 0) for g in groups for w in (g,) * 20 * times + (choose.choice(insults),) * 3 * times]
+        return both + alone + [(plain(), 0) for _ in range(3000)]
+
+    model = toxicity.fit_toxicity(spark.createDataFrame(texts(5), "text string, toxic int").repartition(4))
+    scored = toxicity.score_toxicity(spark.createDataFrame(texts(1), "text string, toxic int"), model).collect()
+    assert np.mean([r.toxicity >= 0.7 for r in scored if r.toxic]) >= 0.9
+    assert np.mean([r.toxicity >= 0.7 for r in scored if not r.toxic]) <= 0.001
