@@ -237,3 +237,28 @@ def test_toxic_pairs_are_learned_though_neither_word_is_toxic_alone(spark):
     scored = toxicity.score_toxicity(spark.createDataFrame(texts(1), "text string, toxic int"), model).collect()
     assert np.mean([r.toxicity >= 0.7 for r in scored if r.toxic]) >= 0.9
     assert np.mean([r.toxicity >= 0.7 for r in scored if not r.toxic]) <= 0.001
+
+
+def test_quotes_of_items_of_any_length_equal_a_word_by_word_comparison(spark):
+    choose = random.Random(8)
+    words = [f"w{i}" for i in range(30)]
+    items = {n: choose.choices(words, k=n) for n in range(20)}
+    texts = []
+    for n, item in items.items():
+        for replaced in range(4):
+            quote = list(item)
+            for at in choose.sample(range(n), min(replaced, n)):
+                quote[at] = "changed"
+            texts.append(choose.choices(words, k=choose.randrange(5)) + quote + choose.choices(words, k=3))
+
+    def quotes(text, item):
+        width = min(13, len(item))
+        for start in range(-len(item), len(text)):
+            equal = [0 <= start + i < len(text) and text[start + i] == w for i, w in enumerate(item)]
+            if width and max(sum(equal[i : i + width]) for i in range(len(item) - width + 1)) >= (width if width < 6 else 0.8 * width):
+                return True
+
+    expected = {(d, n) for d, text in enumerate(texts) for n, item in items.items() if quotes(text, item)}
+    docs = spark.createDataFrame([(d, " ".join(t)) for d, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([*((n, " ".join(i)) for n, i in items.items()), (None, texts[70][0])], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontaminate.find_quotes(docs, benchmark).collect()} == expected
