@@ -7,6 +7,7 @@ family share most of their words, so the few words that tell them apart must agr
 """
 
 import re
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterable
 from zlib import crc32
@@ -100,23 +101,24 @@ class NoticeIndex:
     def places(self, ids: np.ndarray) -> list[tuple[int, int, int]]:
         """Notice, diagonal and band of each place where enough fingerprints of a notice stand.
 
-        Even with a fifth of its words replaced, a full text keeps far more than one
-        fingerprint in 20 words.
+        Even with every fifth word replaced, a notice keeps about two fingerprints in eight words;
+        one in eight is asked for, each from another place of the notice.
         """
         grams, shifts = _triples(ids), defaultdict(list)
         near = np.minimum(np.searchsorted(self.keys, grams), len(self.keys) - 1)
         for at in np.flatnonzero(self.keys[near] == grams) if len(self.keys) else ():
             for notice, place in self.index[int(grams[at])]:
-                shifts[notice].append(int(at) - place)
+                shifts[notice].append((int(at) - place, place))
         out = []
         for notice, found in sorted(shifts.items()):
             n = len(self.notices[notice][1])
-            band, found = 2 + n // 8, sorted(found)
-            while found:
-                group = [s for s in found if s <= found[0] + band]
-                found = found[len(group) :]
-                if len(group) >= max(1, n // 20):
-                    out.append((notice, (group[0] + group[-1]) // 2, band + (group[-1] - group[0] + 1) // 2))
+            band, found, at = 2 + n // 8, sorted(found), 0
+            while at < len(found):
+                upto = bisect_right(found, (found[at][0] + band, n))
+                low, high = found[at][0], found[upto - 1][0]
+                if len({place for _, place in found[at:upto]}) >= max(1, n // 8):
+                    out.append((notice, (low + high) // 2, band + (high - low + 1) // 2))
+                at = upto
         return out
 
     def agrees(self, ids: np.ndarray, notice: int, pairs: list[tuple[int, int]]) -> bool:
@@ -141,7 +143,7 @@ class NoticeIndex:
         for notice, shift, band in self.places(ids):
             name, words, decide = self.notices[notice]
             near = set(ids[max(0, shift - band) : max(0, shift + band + len(words))].tolist())
-            if not near.issuperset(words[decide].tolist()):
+            if not near.issuperset(words[decide].tolist()) or sum(w in near for w in words.tolist()) < least * len(words):
                 continue
             pairs = align(ids, words, shift, band)
             coverage = len(pairs) / len(words)

@@ -5,10 +5,12 @@ between two multinomials, one of trusted documents and one of the whole corpus,
 by their number so that length plays no part. Both hold only documents of its own language,
 so that a language with few trusted documents does not look like poor text. One half of the
 trusted documents is counted, the other half shows how good text scores that was not
-counted, which gives each language its threshold.
+counted, which gives each language its threshold. Languages with few trusted documents share one
+pair of multinomials, taken over all languages, and only their outliers fall under its threshold.
 """
 
 import math
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -17,8 +19,10 @@ from tagstream.llm.text import SPACES, bind, words
 BUCKETS = 1 << 14
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
-#: A language is judged by scores if each half of its trusted documents has so many.
+#: A language is judged by itself if each half of its trusted documents has so many.
 LEAST_TRUSTED = 10
+#: So many languages at most are judged by themselves, those with the most trusted documents.
+MOST_LANGUAGES = 32
 LEAST_WORDS = 20
 
 
@@ -78,28 +82,31 @@ def gram_buckets(tokens: Column) -> Column:
 
 
 def mean_ratio(tokens: Column, ratios: Column, number: Column) -> Column:
-    """Mean of the log ratios of all grams, for the language of this number; 0 if it has none."""
+    """Mean of the log ratios of all grams, for the language of this number; 0 without words."""
     total = F.aggregate(gram_buckets(tokens), F.lit(0.0), lambda s, b: s + F.get(ratios, number * BUCKETS + b))
-    return F.when((F.size(tokens) > 0) & (number >= 0), total / (2 * F.size(tokens))).otherwise(0.0)
+    return F.when(F.size(tokens) > 0, total / (2 * F.size(tokens))).otherwise(0.0)
 
 
 def log_ratios(marked: DataFrame, count: int) -> Column:
     """Per language and bucket, the log of its share in counted documents over that in all.
 
-    ``marked`` has ``text``, ``_number`` (of the language, below ``count``, or -1) and
-    ``_counted`` (null for other documents). The driver receives ``BUCKETS`` rows a language.
+    ``marked`` has ``text``, ``_number`` (of the language; ``count`` for all others) and
+    ``_counted`` (null for other documents). Number ``count`` gets the ratios over all languages.
+    The driver receives ``BUCKETS`` rows a language.
     """
-    grams = marked.where("_number >= 0").select("_number", "_counted", F.explode(bind(words(F.col("text")), gram_buckets)).alias("bucket"))
+    grams = marked.select("_number", "_counted", F.explode(bind(words(F.col("text")), gram_buckets)).alias("bucket"))
     found = grams.groupBy("_number", "bucket").agg(F.count("_counted").alias("good"), F.count(F.lit(1)).alias("all")).collect()
-    good, every = [0] * count, [0] * count
+    good, every = Counter(), Counter()
     for r in found:
-        good[r["_number"]] += r["good"]
-        every[r["_number"]] += r["all"]
-    ratios = [0.0] * (BUCKETS * count)
+        for n in {r["_number"], count}:
+            for key in ((n, r["bucket"]), n):
+                good[key] += r["good"]
+                every[key] += r["all"]
+    ratios = [0.0] * (BUCKETS * (count + 1))
     # One imagined gram in each bucket, dealt as the corpus is, keeps rare buckets near zero.
-    for r in found:
-        n, share = r["_number"], r["all"] / every[r["_number"]]
-        ratios[n * BUCKETS + r["bucket"]] = math.log((r["good"] + BUCKETS * share) / (good[n] + BUCKETS) / share)
+    for n, bucket in (key for key in every if isinstance(key, tuple)):
+        share = every[n, bucket] / every[n]
+        ratios[n * BUCKETS + bucket] = math.log((good[n, bucket] + BUCKETS * share) / (good[n] + BUCKETS) / share)
     return F.split(F.lit(",".join(f"{r:.4f}" for r in ratios)), ",").cast("array<double>")
 
 
@@ -111,7 +118,7 @@ def fit_quality(docs: DataFrame, trusted: DataFrame, trusted_rows: int = 20_000)
     so that copies don't stand in both. The threshold is the lower one of two scores: the one
     that 1 % of the half not counted stay under, and the median less three times its distance
     to the lowest tenth, as few documents don't show the lowest score to expect. Languages
-    with too few trusted documents have number -1 and no threshold.
+    with too few trusted documents share the last number; there all documents give the threshold.
     """
     chosen = trusted.select("doc_id").where("doc_id IS NOT NULL").distinct().orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = F.broadcast(chosen.limit(trusted_rows).withColumn("_trusted", F.lit(1)))
@@ -120,16 +127,16 @@ def fit_quality(docs: DataFrame, trusted: DataFrame, trusted_rows: int = 20_000)
     sizes = docs.join(chosen, "doc_id").groupBy(language.alias("lang")).agg(
         F.count_if(counted).alias("counted"), F.count_if(~counted & (F.size(words(F.col("text"))) >= LEAST_WORDS)).alias("held")
     )
-    names = sorted(r["lang"] for r in sizes.where(F.least("counted", "held") >= LEAST_TRUSTED).collect())
-    if not names:
-        return F.array(F.lit(0.0)), F.lit(-1), F.lit(None).cast("double")
-    number = (F.array_position(F.array(*[F.lit(n) for n in names]), language) - 1).cast("int")
+    least = F.least("counted", "held")
+    names = sorted(r["lang"] for r in sizes.where(least >= LEAST_TRUSTED).orderBy(least.desc(), "lang").limit(MOST_LANGUAGES).collect())
+    last = len(names)
+    number = (F.array_position(F.array(*[F.lit(n) for n in names], language), language) - 1).cast("int")
     marked = docs.select("doc_id", "text", number.alias("_number"))
-    ratios = log_ratios(marked.join(chosen, "doc_id", "left").withColumn("_counted", F.when(counted, F.col("_trusted"))), len(names))
-    held = marked.join(chosen, "doc_id").where(~counted & (F.col("_number") >= 0)).withColumn("_tokens", words(F.col("text")))
+    ratios = log_ratios(marked.join(chosen, "doc_id", "left").withColumn("_counted", F.when(counted, F.col("_trusted"))), last)
+    held = marked.join(chosen, "doc_id", "left").where((~counted & F.col("_trusted").isNotNull()) | (F.col("_number") == last)).withColumn("_tokens", words(F.col("text")))
     held = held.where(F.size("_tokens") >= LEAST_WORDS).select("_number", mean_ratio(F.col("_tokens"), ratios, F.col("_number")).alias("score"))
     spread = {r["_number"]: r["q"] for r in held.groupBy("_number").agg(F.percentile("score", [0.01, 0.1, 0.5]).alias("q")).collect()}
-    lowest = [min(q[0], q[2] - 3 * (q[2] - q[1])) for q in (spread[n] for n in range(len(names)))]
+    lowest = [min(q[0], q[2] - 3 * (q[2] - q[1])) for q in (spread.get(n, (0.0, 0.0, 0.0)) for n in range(last + 1))]
     return ratios, number, F.get(F.array(*[F.lit(x) for x in lowest]), number)
 
 
@@ -139,7 +146,7 @@ def score_documents(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     A document fails the plain rules with under 20 words or with over 30 % of its words in
     repeated runs; null and empty texts fail so. Of the others, those that reach the threshold
     of their language (column ``lang``) are kept. In languages with too few trusted documents
-    nothing shows how good text scores: the score is 0 and only the plain rules decide. Rows
+    nothing shows how good text scores: there at most one in a hundred falls under the threshold. Rows
     are judged one by one, so repeated rows get equal results; columns of ``docs`` with the
     new names are replaced.
     """
@@ -153,5 +160,5 @@ def score_documents(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     })
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return judged.withColumn("base_failed", failed).withColumn(
-        "kept", ~F.col("base_failed") & F.coalesce(F.col("score") >= threshold, F.lit(True))
+        "kept", ~F.col("base_failed") & (F.col("score") >= threshold)
     ).drop("_tokens", "_number")

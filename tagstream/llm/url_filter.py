@@ -27,10 +27,36 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def without_dots(path: Column) -> Column:
+    """A path with its segments ``.`` and ``..`` resolved; ``..`` at the top leads nowhere."""
+    parts = F.split(path, "/")
+    is_dot = lambda part: part.isin(".", "..")
+    up = lambda kept: F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(1)))
+    step = lambda kept, part: F.when(part == "..", up(kept)).when(part == ".", kept).otherwise(F.concat(kept, F.array(part)))
+    kept = F.aggregate(F.slice(parts, 2, F.size(parts)), F.array(F.lit("")), step)
+    resolved = F.array_join(F.concat(kept, F.when(is_dot(F.get(parts, F.size(parts) - 1)), F.array(F.lit(""))).otherwise(F.array())), "/")
+    return F.when(path.contains("/."), resolved).otherwise(path)
+
+
+def plain_text(value: Column) -> Column:
+    """An attribute's text with its entities decoded: numbers of ASCII characters, and the names that XML has."""
+    entities = F.regexp_extract_all(value, F.lit(r"(?i)&#(?:0*[1-9]\d{1,2}|x0*[1-7][0-9a-f]);"), F.lit(0))
+
+    def decode(text, entity):
+        digits = F.regexp_extract(entity, r"(?i)&#x?([0-9a-f]+);", 1)
+        code = F.when(F.lower(entity).startswith("&#x"), F.conv(digits, 16, 10)).otherwise(digits).cast("int")
+        return F.when(code < 128, F.replace(text, entity, F.char(code))).otherwise(text)
+
+    decoded = F.aggregate(F.array_distinct(entities), value, decode)
+    for name, sign in {"lt": "<", "gt": ">", "quot": '"', "apos": "'", "amp": "&"}.items():
+        decoded = F.replace(decoded, F.lit(f"&{name};"), F.lit(sign))
+    return decoded
+
+
 def address_of(url: Column) -> Column:
     """What names a resource: host, path and query without scheme or fragment; null for no url."""
     query = F.regexp_extract(url, r"(?s)^[^?#]*(\?[^#]*)", 1)
-    path = F.when(path_of(url) == "", "/").otherwise(path_of(url))
+    path = F.when(path_of(url) == "", "/").otherwise(without_dots(path_of(url)))
     return F.when(url.contains("://"), F.concat(host_of(url), path, query))
 
 
@@ -51,16 +77,17 @@ def longest_rule(rules: Sequence[Rule], host: Column, path: Column) -> Column:
 def alias_links(pages: DataFrame) -> DataFrame:
     """Redirects and canonical links stated in ``html``: addresses ``a`` (page) and ``b`` (target).
 
-    References without a scheme are resolved against the page; ``..`` is kept as written.
+    References without a scheme are resolved against the page, and entities are decoded.
     """
     tags = F.regexp_extract_all("html", F.lit(r"(?i)<(?:link|meta)\b[^>]*>"), F.lit(0))
     stated = F.filter(tags, lambda t: t.rlike(r"""(?i)\brel\s*=\s*["']?canonical|http-equiv\s*=\s*["']?refresh"""))
-    target = F.regexp_extract("tag", r"""(?i)(?:\bhref\s*=|\burl\s*=)\s*["']?([^"'\s>]+)""", 1)
+    target = plain_text(F.regexp_extract("tag", r"""(?i)(?:\bhref\s*=|\burl\s*=)\s*["']?([^"'\s>]+)""", 1))
     site = F.concat(F.lit("http://"), host_of(F.col("url")))
     full = (
         F.when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), target)
         .when(target.startswith("//"), F.concat(F.lit("http:"), target))
         .when(target.startswith("/"), F.concat(site, target))
+        .when(target.rlike("^[?#]"), F.concat(site, path_of(F.col("url")), target))
         .when(target != "", F.concat(site, F.regexp_replace(path_of(F.col("url")), "[^/]*$", ""), target))
     )
     found = pages.select("url", F.explode(stated).alias("tag")).select("url", full.alias("full"))

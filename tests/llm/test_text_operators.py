@@ -3,8 +3,9 @@
 import os
 import random
 import re
+import time
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tagstream.llm import decontaminate, language, licenses, notices, packing, quality, secrets, sharding, similar, toxicity, url_filter
 
+ORDINARY = "the of house river which under and many people walk over Monday green because little was here then with water".split()
 RULES = [("allow", "com", "/"), ("block", "bad.com", "/x/"), ("block", "net", "/")]
 
 
@@ -177,6 +179,70 @@ def test_secrets_keep_pattern_spans_and_add_learned_ones(docs):
     assert [texts[62][s.start : s.end] for s in found[63].secrets] == ["PASSWORD: 'abc12345x"]
 
 
+def test_secrets_of_new_forms_are_found_whole_and_look_alikes_left(docs):
+    # All credentials here are made up for the test.
+    rng = random.Random(9)
+    tagger = secrets.fit_tagger(docs(*[f"{' '.join(rng.choices(ORDINARY, k=30))} in {rng.randrange(3000)}." for _ in range(300)]))
+    hidden = {
+        'pwd = "QWxhZGRpbjpPcGVu" is new': "QWxhZGRpbjpPcGVu", "my password: S3cr3t!Pass#99 and more": "S3cr3t!Pass#99",
+        "secret = 'abcdefgh1!xyz#9'": "abcdefgh1!xyz#9", "the key f3a9c0d27be14a6698ab3c21de55aa was lost": "f3a9c0d27be14a6698ab3c21de55aa",
+    }
+    for text, secret in hidden.items():
+        assert secret in [text[a:b] for a, b in tagger.spans(text)], text
+    for text in ("The key is hidden: look there.", "Call +1 (974) 555-3436 at 12:30", "write to me.34@mail7.example.com", "a token economy, 20kg of it", ""):
+        assert tagger.spans(text) == [], text
+    shown = secrets.find_secrets(docs(*hidden), tagger).withColumn("clean", secrets.redact()).where("doc_id < 900")
+    assert not any(secret in r.clean for r in shown.collect() for secret in hidden.values())
+
+
+def test_viterbi_and_chances_equal_those_over_all_tag_sequences():
+    choose = np.random.default_rng(3)
+    for n in (1, 2, 5):
+        step, scores = choose.normal(size=(3, 3)), choose.normal(size=(n, 3))
+        def weight(tags):
+            path = [secrets.OUTSIDE, *tags, secrets.OUTSIDE]
+            return sum(scores[i, t] for i, t in enumerate(tags)) + sum(step[a, b] for a, b in zip(path, path[1:]))
+        every = {tags: weight(tags) for tags in product(range(3), repeat=n)}
+        assert tuple(secrets.SecretTagger(np.zeros((1, 3)), step).viterbi(scores)) == max(every, key=every.get)
+        total = sum(np.exp(w) for w in every.values())
+        single, steps = secrets.marginals(scores[None], step)
+        expected = [[sum(np.exp(w) for t, w in every.items() if t[i] == k) / total for k in range(3)] for i in range(n)]
+        assert np.allclose(single[0], expected) and np.isclose(steps.sum(), n + 1)
+
+
+def test_stated_links_are_resolved_and_decoded(spark):
+    link = '<link rel="canonical" href="{}">'
+    pages = spark.createDataFrame([
+        (1, "http://bad.com/x/a?p=1&q=2", None), (2, "http://m.org/1", link.format("https://bad.com/x/a?p=1&amp;q=2")),
+        (3, "http://m.org/2", link.format("http://bad.com/b/../x/./a?p=1&#38;q=2")), (4, "http://n.org/d/e/f", link.format("../../g/..")),
+        (5, "http://n.org/", link.format("http://bad.com/../x/")), (6, "http://k.org/y?z", link.format("http://bad.com/x&#x2F;..")),
+    ], "page_id long, url string, html string")
+    links = {(r.a, r.b) for r in url_filter.alias_links(pages).collect()}
+    assert links == {
+        ("m.org/1", "bad.com/x/a?p=1&q=2"), ("m.org/2", "bad.com/x/a?p=1&q=2"), ("n.org/d/e/f", "n.org/"),
+        ("n.org/", "bad.com/x/"), ("k.org/y?z", "bad.com/"),
+    }
+    judged = {r.page_id: r.verdict for r in url_filter.judge_pages(pages, url_filter.alias_links(pages), RULES[1:]).collect()}
+    assert judged == {1: "block", 2: "block", 3: "block", 4: "block", 5: "block", 6: "allow"}
+
+
+def test_a_phrase_repeated_many_times_is_scanned_fast():
+    text = "the gnu general public license and a word " * 4000
+    start = time.process_time()
+    assert licenses.NoticeIndex(notices.all_notices()).find(text, 0.8) == []
+    assert time.process_time() - start < 10
+
+
+def test_texts_of_languages_without_trusted_ones_are_scored_too(spark):
+    rng = random.Random(10)
+    text = lambda lang, n=80: " ".join(f"{lang}{rng.randrange(300)}" for _ in range(n))
+    rows = [(i, text("en"), "en") for i in range(200)] + [(i, text("fr"), "fr") for i in range(200, 300)]
+    trusted = spark.createDataFrame([(i,) for i in range(100)], "doc_id long")
+    found = quality.score_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string"), trusted).collect()
+    french = [r for r in found if r.lang == "fr"]
+    assert all(r.score != 0 for r in french) and np.mean([r.kept for r in french]) >= 0.98
+
+
 def test_pairs_of_terms_make_a_text_toxic(spark, docs):
     # "blarg" and "zonk" stand for an insult and a group name; only both together are toxic.
     rng = random.Random(5)
