@@ -10,6 +10,7 @@ from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from tagstream.llm.text import free_name
 from tagstream.sources.files import materialize
 
 #: Word places of the seeds for items of 13 words and more. Together they hit every 13-word window with
@@ -96,5 +97,6 @@ def find_quotes(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def remove_quoting(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without those that quote a benchmark item; all other rows and columns stay."""
-    quoting = find_quotes(docs, benchmark).select(F.col("row").alias("_row")).distinct()
-    return docs.withColumn("_row", row_key(docs)).join(quoting, "_row", "left_anti").drop("_row")
+    row = free_name(docs, "_row")
+    quoting = find_quotes(docs, benchmark).select(F.col("row").alias(row)).distinct()
+    return docs.withColumn(row, row_key(docs)).join(quoting, row, "left_anti").drop(row)

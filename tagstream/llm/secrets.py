@@ -206,7 +206,7 @@ def _made_up(choose: random.Random, words: list[str]) -> tuple[str, str]:
     return (value if bare else f"{name}{sign}{quote}{value}{quote}"), value
 
 
-def training_chains(text: str, own: int = 4, made: int = 3) -> list[tuple[list, list]]:
+def training_chains(text: str, made: int = 3, own: int = 4) -> list[tuple[list, list]]:
     """Feature slots and tags of windows of a text: ``own`` ones at most, and ``made`` with made-up phrases.
 
     Own windows with a keyword but without a pattern match could hold an unknown secret and are left out.
@@ -243,13 +243,15 @@ def fit_tagger(docs: DataFrame, max_rows: int = 2_000, steps: int = 250) -> Secr
     Executors turn them into windows of feature numbers, which are all that reaches the driver.
     Without texts the tagger finds nothing.
     """
-    pool = docs.where(F.col("text").rlike(r"\d|[=:]")).select("text")
-    share = min(1.0, max_rows / max(1, pool.count()))
+    pool = docs.where(F.col("text").rlike(r"\d|[=:]|[a-z][A-Z]")).select("text")
+    total = max(1, pool.count())
+    # Few texts get more made-up phrases each, so that there are always about as many.
+    share, made = min(1.0, max_rows / total), min(500, -(-3 * max_rows // min(total, max_rows)))
     chosen = pool.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30))).distinct()
 
     def label(batches):
         for batch in batches:
-            chains = [chain for text in batch["text"] for chain in training_chains(text)]
+            chains = [chain for text in batch["text"] for chain in training_chains(text, made)]
             packed = [(np.array(slots[:LONGEST], np.int16).tobytes(), bytes(tags[:LONGEST])) for slots, tags in chains]
             yield pd.DataFrame(packed, columns=["slots", "tags"])
 
@@ -303,8 +305,8 @@ def marginals(scores: np.ndarray, step: np.ndarray) -> tuple[np.ndarray, np.ndar
     return single, double
 
 
-def find_secrets(docs: DataFrame, tagger: SecretTagger) -> DataFrame:
-    """``docs`` with ``secrets``: kind, start and end (characters, end exclusive) of each one.
+def find_secrets(docs: DataFrame, tagger: SecretTagger, column: str = "secrets") -> DataFrame:
+    """``docs`` with ``column``: kind, start and end (characters, end exclusive) of each one.
 
     Pattern matches always stay; the tagger adds spans of kind ``learned`` that do not lie within
     one of them, so that a secret is also covered where a pattern ends too soon. Null and empty
@@ -322,7 +324,7 @@ def find_secrets(docs: DataFrame, tagger: SecretTagger) -> DataFrame:
             out.append([{"kind": k, "start": a, "end": b} for k, a, b in spans])
         return pd.Series(out, dtype=object)
 
-    return docs.withColumn("secrets", scan("text"))
+    return docs.withColumn(column, scan("text"))
 
 
 def redact(text_column: str = "text", spans_column: str = "secrets", mark: str = "[SECRET]"):

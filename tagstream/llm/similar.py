@@ -17,6 +17,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
+from tagstream.llm.text import free_name
 from tagstream.operators.components import connected_components
 from tagstream.sources.files import materialize
 
@@ -256,7 +257,8 @@ def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
     """
     groups = similar_groups(docs, size, percent)
     extra = groups.where("n_shingles > 0")
-    kept = extra.groupBy("group").agg(F.min(F.struct("doc_id", "row"))["row"].alias("_row"))
-    empty = groups.where("n_shingles = 0").select(F.col("row").alias("_row"))
-    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
-    return rows.join(kept.select("_row").unionByName(empty).distinct(), "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
+    row = free_name(docs, "_row")
+    kept = extra.groupBy("group").agg(F.min(F.struct("doc_id", "row"))["row"].alias(row))
+    empty = groups.where("n_shingles = 0").select(F.col("row").alias(row))
+    rows = docs.withColumn(row, F.xxhash64("doc_id", "text"))
+    return rows.join(kept.select(row).unionByName(empty).distinct(), row, "left_semi").dropDuplicates([row]).drop(row)

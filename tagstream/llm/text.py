@@ -2,7 +2,7 @@
 
 import string
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 #: Runs of ASCII white space, which separate words.
 SPACES = r"[\x20\x09-\x0D]+"
@@ -26,3 +26,11 @@ def bind(value: Column, use) -> Column:
 def id_remainder(doc_id: Column, parts: int) -> Column:
     """A stable part (0 to ``parts`` - 1) for each id, for splitting off held-out rows."""
     return F.coalesce(F.crc32(F.encode(doc_id.cast("string"), "UTF-8")), F.lit(0)) % parts
+
+
+def free_name(rows: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until no column of ``rows`` has it."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
