@@ -105,6 +105,21 @@ def test_good_text_of_a_language_with_few_trusted_documents_is_kept(spark):
     assert min(share(400, 600), share(640, 900)) > 0.95 and share(900, 940) == 0 and share(940, 990) == 1
 
 
+def test_large_families_fall_apart_into_similar_texts(spark, docs, monkeypatch):
+    monkeypatch.setattr(similar, "BLOCK", 2_000)
+    rng = random.Random(5)
+    texts = [" ".join(rng.choice("abcdefghijkl") * 3 + str(rng.randrange(999)) for _ in range(60)) for _ in range(30)]
+    texts.append(texts[0] + " end")
+    shingler = similar.Shingler(4)
+    sets = [shingler(text) for text in texts]
+    member = spark.createDataFrame([(key, 1, len(found)) for key, found in sets], "key long, family long, n int")
+    firsts = spark.createDataFrame([(key, i) for i, (key, _) in enumerate(sets)], "key long, row long")
+    rows = spark.createDataFrame(list(enumerate(texts)), "row long, text string")
+    left = similar.split_families(member, rows, firsts, 4, 85).collect()
+    assert {r.key for r in left} == {sets[0][0], sets[-1][0]}
+    assert len({r.family for r in left}) == 1
+
+
 @pytest.mark.parametrize("size,percent,block", [(4, 85, similar.BLOCK), (5, 80, 5_000), (1, 50, 5_000)])
 def test_similar_groups_equal_brute_force(docs, monkeypatch, size, percent, block):
     monkeypatch.setattr(similar, "BLOCK", block)
