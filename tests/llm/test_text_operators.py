@@ -120,6 +120,13 @@ def test_large_families_fall_apart_into_similar_texts(spark, docs, monkeypatch):
     assert len({r.family for r in left}) == 1
 
 
+def test_texts_stay_in_place_when_few_copies_are_dropped(spark):
+    rows = [(1, "a b c d e f"), (2, "a b c d e f"), (3, "g h i j k l"), (3, "g h i j k l"), (4, None), (4, None), (5, "")]
+    kept = similar.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3, 4, 5]
+    assert "SortMergeJoin" not in kept._jdf.queryExecution().toString()
+
+
 @pytest.mark.parametrize("size,percent,block", [(4, 85, similar.BLOCK), (5, 80, 5_000), (1, 50, 5_000)])
 def test_similar_groups_equal_brute_force(docs, monkeypatch, size, percent, block):
     monkeypatch.setattr(similar, "BLOCK", block)
