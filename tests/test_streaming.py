@@ -2,7 +2,9 @@ import glob
 import os
 import time
 from datetime import datetime, timezone
+from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from tagstream.sources import tables as TB
 from tagstream.sources import topic as TP
 from tagstream.sources.files import read_table, status_source
 from tagstream.streaming import jobs as SJ
+from tagstream.streaming import tweets
 
 ONCE = {"availableNow": True}
 BASE_MS = 1_704_067_200_000
@@ -220,6 +223,19 @@ def test_each_tweet_counts_once_in_its_latest_form(spark, scratch, monkeypatch):
         _drop_last_commit(f"{scratch}/ck")
 
 
+def test_many_tweets_are_followed_in_one_call():
+    held = SimpleNamespace(exists=False, get=None)
+    held.update = lambda value: vars(held).update(exists=True, get=value)
+
+    def follow(*rows):
+        batch = pd.DataFrame(rows, columns=["tweet_id", "timestamp", "partition", "offset", "hashtag"])
+        return {r.hashtag: r.change for out in tweets._follow((0,), iter([batch]), held) for r in out.itertuples()}
+
+    assert follow((1, 10, 0, 1, "a"), (2, 10, 0, 2, "a"), (3, 10, 0, 3, "b"), (3, 9, 0, 9, "old")) == {"a": 2, "b": 1}
+    assert follow((1, 11, 0, 4, "c"), (2, 11, 0, 5, "a"), (3, 8, 0, 1, "late")) == {"a": -1, "c": 1}
+    assert follow((2, 11, 0, 5, "a")) == {}
+
+
 def test_publishing_again_replaces_and_places_stay_unique(spark, scratch):
     lines = [
         '{"id":%d,"created_at":"2024-01-01T00:00:0%dZ","text":"t","lang":"en","user":{"id":1},"entities":{"hashtags":[{"text":"x"}]}}' % (i, i)
